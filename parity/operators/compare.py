@@ -126,7 +126,7 @@ class KeyedDiff:
 
         Columns: ``__k<i>``/``__n<i>`` (key and NULL marker), ``_s_rows``/``_t_rows``
         (rows of the key per side, NULL when absent), ``_s``/``_t`` (the first row's
-        compared cells as a struct ``c0..cn``), ``_m<i>`` (cell i equal) and ``_status``.
+        compared cells as a struct ``c0..cn``), ``_m`` (array: is cell i equal) and ``_status``.
         """
         if self._relation is None:
             p = self.pairing
@@ -135,14 +135,14 @@ class KeyedDiff:
             joined = s.join(t, on=key_columns(len(p.keys)), how="full")
             s_types = s.schema["_s"].dataType
             t_types = t.schema["_t"].dataType
-            flags = []
-            for i in range(len(p.compared)):
-                eq = cells_equal(
-                    F.col(f"_s.c{i}"), s_types[f"c{i}"].dataType, F.col(f"_t.c{i}"), t_types[f"c{i}"].dataType
-                )
-                flags.append(eq.alias(f"_m{i}"))
-            joined = joined.select("*", *flags)
-            all_equal = reduce(lambda a, b: a & b, [F.col(f"_m{i}") for i in range(len(flags))], F.lit(True))
+            flags = [
+                cells_equal(F.col(f"_s.c{i}"), s_types[f"c{i}"].dataType, F.col(f"_t.c{i}"), t_types[f"c{i}"].dataType)
+                for i in range(len(p.compared))
+            ]
+            # The flags live in one array column: a status predicate over it stays one small
+            # expression instead of a wide AND tree that the optimizer would copy into filters.
+            joined = joined.select("*", (F.array(*flags) if flags else F.array().cast("array<boolean>")).alias("_m"))
+            all_equal = ~F.array_contains(F.col("_m"), False)
             status = (
                 F.when(F.col("_t_rows").isNull(), F.lit(SOURCE_ONLY))
                 .when(F.col("_s_rows").isNull(), F.lit(TARGET_ONLY))
@@ -217,7 +217,7 @@ class KeyedDiff:
             F.coalesce(F.sum("_t_rows"), F.lit(0)).cast("bigint").alias("target_rows"),
             F.count_if(both).alias("common_rows"),
         ]
-        aggs += [F.count_if(both & ~F.col(f"_m{i}")).alias(f"x{i}") for i in range(len(p.compared))]
+        aggs += [F.count_if(both & ~F.col("_m")[i]).alias(f"x{i}") for i in range(len(p.compared))]
         one = self.relation.agg(*aggs)
         per_column = F.array(
             *[
@@ -261,7 +261,7 @@ class KeyedDiff:
                     F.lit(s).alias("column_name"),
                     as_text(F.col(f"_s.c{i}")).alias("source_value"),
                     as_text(F.col(f"_t.c{i}")).alias("target_value"),
-                    F.col(f"_m{i}").alias("eq"),
+                    F.col("_m")[i].alias("eq"),
                 )
                 for i, (s, _) in enumerate(p.compared)
             ]
@@ -309,7 +309,7 @@ class KeyedDiff:
             cols += [
                 F.col(f"_s.c{i}").alias(f"{s}_source"),
                 F.col(f"_t.c{i}").alias(f"{s}_target"),
-                F.col(f"_m{i}").alias(f"{s}_match"),
+                F.col("_m")[i].alias(f"{s}_match"),
             ]
         return self._common().select(*self.key_values(), *cols, F.col("_status").alias("status"))
 

@@ -8,7 +8,7 @@ target rank is found from those per-range totals (one row per range), and only t
 ranges are scanned for the exact value. Work per task is bounded by a range, not by a
 column, so a column dominated by one value or holding billions of values is fine.
 
-Approximate profile. Distinct counts use HyperLogLog++ and quantiles use
+Approximate profile. Distinct counts use HLL sketches and quantiles use
 ``percentile_approx``; both keep bounded state and answer in a single pass.
 
 The p-quantile is the smallest value v with at least p of the non-NULL values <= v.
@@ -130,11 +130,13 @@ def exact_quantiles(
     )
 
 
-def profile_columns(df: DataFrame, exact: bool = True, relative_error: float = 0.01) -> DataFrame:
+def profile_columns(df: DataFrame, exact: bool = True, lg_k: int = 12) -> DataFrame:
     """One profile row per column (PROFILE_SCHEMA).
 
-    ``exact=False`` swaps the distinct count for HyperLogLog++ (``relative_error`` is its
-    relative standard deviation) and the quartiles for ``percentile_approx``.
+    ``exact=False`` swaps the distinct count for an HLL sketch estimate (``2**lg_k``
+    buckets: about 1.6% relative standard error at the default) and the quartiles for
+    ``percentile_approx`` (rank error about 1/10,000 of the count). Sketches are compact
+    binary buffers merged across tasks, so the cost does not grow with the precision.
     """
     fields = df.schema.fields
     stats = _basic_stats(df)
@@ -150,14 +152,26 @@ def profile_columns(df: DataFrame, exact: bool = True, relative_error: float = 0
         else:
             q = None
     else:
-        aggs = [F.approx_count_distinct(col(f.name), relative_error).alias(f"d{i}") for i, f in enumerate(fields)]
-        accuracy = max(10000, int(1 / max(relative_error, 1e-6)) * 10)
+        aggs = [
+            F.hll_sketch_agg(_normalised_text(col(f.name), f.dataType), lg_k).alias(f"d{i}")
+            for i, f in enumerate(fields)
+            if _orderable(f.dataType)
+        ]
+        accuracy = 10000
         aggs += [
             F.percentile_approx(col(c).cast("double"), list(QUARTILES), accuracy).alias(f"q{index[c]}") for c in numeric
         ]
         one = df.agg(*aggs)
         distinct = one.select(
-            F.inline(F.array(*[F.struct(F.lit(i).alias("ci"), F.col(f"d{i}").alias("distinct_count")) for i in range(len(fields))]))
+            F.inline(
+                F.array(
+                    *[
+                        F.struct(F.lit(i).alias("ci"), F.hll_sketch_estimate(F.col(f"d{i}")).alias("distinct_count"))
+                        for i, f in enumerate(fields)
+                        if _orderable(f.dataType)
+                    ]
+                )
+            )
         )
         q = None
         if numeric:

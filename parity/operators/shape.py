@@ -98,19 +98,26 @@ def key_discovery(df: DataFrame, max_size: int = 2) -> DataFrame:
     return spark.createDataFrame(found, "key_columns array<string>, size int")
 
 
-def key_overlap_approx(source_keys: DataFrame, target_keys: DataFrame, relative_error: float = 0.005) -> DataFrame:
-    """Approximate distinct-key overlap of two key sets, in one pass with HyperLogLog++.
-
-    Each input has one column of keys; NULLs are ignored. Columns: source_keys,
-    target_keys, union_keys and common_keys (inclusion-exclusion of the three).
+def key_overlap_approx(source_keys: DataFrame, target_keys: DataFrame, lg_k: int = 14) -> DataFrame:
+    """Approximate distinct-key overlap of two key sets in one pass with HLL sketches.
+
+    Each input has one column of keys; NULLs are ignored. One HLL sketch per side
+    (``2**lg_k`` buckets, about 0.8% relative standard error at the default) is built
+    per task and merged; the union's estimate comes from merging the two sketches, so
+    no key is shuffled. Columns: source_keys, target_keys, union_keys and common_keys
+    (inclusion-exclusion of the three).
     """
-    s = source_keys.select(F.col(source_keys.columns[0]).alias("k"), F.lit(True).alias("_s"))
-    t = target_keys.select(F.col(target_keys.columns[0]).alias("k"), F.lit(False).alias("_s"))
+    s = source_keys.select(F.col(source_keys.columns[0]).cast("string").alias("k"), F.lit(True).alias("_s"))
+    t = target_keys.select(F.col(target_keys.columns[0]).cast("string").alias("k"), F.lit(False).alias("_s"))
     both = s.unionByName(t).where(F.col("k").isNotNull())
-    one = both.agg(
-        F.approx_count_distinct(F.when(F.col("_s"), F.col("k")), relative_error).alias("source_keys"),
-        F.approx_count_distinct(F.when(~F.col("_s"), F.col("k")), relative_error).alias("target_keys"),
-        F.approx_count_distinct("k", relative_error).alias("union_keys"),
+    sketches = both.agg(
+        F.hll_sketch_agg(F.when(F.col("_s"), F.col("k")), lg_k).alias("ss"),
+        F.hll_sketch_agg(F.when(~F.col("_s"), F.col("k")), lg_k).alias("ts"),
+    )
+    one = sketches.select(
+        F.hll_sketch_estimate("ss").alias("source_keys"),
+        F.hll_sketch_estimate("ts").alias("target_keys"),
+        F.hll_sketch_estimate(F.hll_union("ss", "ts")).alias("union_keys"),
     )
     return one.withColumn("common_keys", F.col("source_keys") + F.col("target_keys") - F.col("union_keys"))
 

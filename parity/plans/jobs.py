@@ -72,12 +72,12 @@ def content_check(
     check_type: str = "content",
     evidence: bool = True,
     history: bool = True,
-    sample_limit: int = 10,
 ) -> CheckResult:
     """Keyed content reconciliation with counters, verdict, evidence tables and a history row.
 
-    Evidence: mismatched rows (both values and a match flag per column), source-only
-    keys, target-only keys, the per-column summary and key samples. All come from the
+    Evidence: the mismatched rows as one row per differing cell (key, column, both
+    values; narrow however wide the table, and proportional to the differences),
+    source-only keys, target-only keys and the per-column summary. All come from the
     same keyed diff, persisted while they are written.
     """
     ctx = _ctx(spark, ctx)
@@ -88,11 +88,10 @@ def content_check(
         rows = diff.summary().collect()
         paths = {}
         if evidence:
-            paths["mismatched_rows"] = write_evidence(diff.mismatched_rows(), ctx, "mismatched_rows", case_name)
+            paths["mismatched_cells"] = write_evidence(diff.differing_cells(), ctx, "mismatched_cells", case_name)
             paths["source_only_keys"] = write_evidence(diff.one_sided_keys(SOURCE_ONLY), ctx, "source_only_keys", case_name)
             paths["target_only_keys"] = write_evidence(diff.one_sided_keys(TARGET_ONLY), ctx, "target_only_keys", case_name)
             paths["column_summary"] = write_evidence(diff.column_summary(), ctx, "column_summary", case_name)
-            paths["key_samples"] = write_evidence(diff.key_samples(sample_limit), ctx, "key_samples", case_name)
     finally:
         rel.unpersist()
     passed = bool(rows[0]["passed"])
