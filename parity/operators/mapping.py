@@ -348,18 +348,25 @@ def expected_definition(mapping: Mapping, target_layer: str = "target") -> list[
     return out
 
 
-def typed_landing(landed: DataFrame, mapping: Mapping, target_layer: str = "target", keep: list[str] = ()) -> DataFrame:
+def typed_landing(
+    landed: DataFrame, mapping: Mapping, target_layer: str = "target", keep: list[str] = (), convert_case: bool = False
+) -> DataFrame:
     """Landed text typed under the declared target types, keeping every landed row.
 
-    Each mapped column is trimmed of spaces and cast (see :func:`typed_text`); string
-    values keep their case. ``keep`` columns pass through unchanged.
+    Each mapped column is trimmed of spaces and cast (see :func:`typed_text`). String
+    values keep their case unless ``convert_case`` applies the mapping's case rules.
+    ``keep`` columns pass through unchanged.
     """
     mapping.validate(target_layer)
     cols = []
     for r in mapping.compared_rules:
         name = resolve(landed.columns, r.source_column or r.target_column)
         t_type = mapping.declared(target_layer, r.target_column).spark_type
-        cols.append(typed_text(F.trim(col(name)), t_type).alias(r.target_column))
+        c = typed_text(F.trim(col(name)), t_type)
+        case = r.convert_case or mapping.default_case
+        if convert_case and case in ("U", "L") and isinstance(t_type, T.StringType):
+            c = F.upper(c) if case == "U" else F.lower(c)
+        cols.append(c.alias(r.target_column))
     return landed.select(*cols, *[col(k) for k in keep])
 
 

@@ -522,3 +522,135 @@ def sql_preview_job(spark: SparkSession, folder: str) -> DataFrame:
     from parity.operators.preview import sql_batch_preview
 
     return sql_batch_preview(table(spark, folder, "patients"), "patients", PREVIEW_QUERIES, 3)
+
+
+# ----------------------------------------------------------------- suites
+def migration_suite(folder: str) -> dict:
+    """The migration project's suite: seven checks over the folder's tables."""
+    f = folder.rstrip("/")
+
+    def spec(name):
+        return {"format": "parquet", "path": f"{f}/{name}.parquet"}
+
+    mapping_specs = {"rules": spec("mapping_rules"), "columns": spec("mapping_columns")}
+    return {
+        "name": "migration",
+        "cases": [
+            {"name": "content_check_job", "check_type": "content", "source": spec("indicators"), "target": spec("indicators_loaded"), "keys": INDICATOR_KEY},
+            {"name": "count_check_job", "check_type": "count", "source": spec("listings_landed"), "target": spec("listings")},
+            {"name": "duplicate_check_job", "check_type": "duplicate", "source": spec("patients"), "target": spec("patients_loaded"), "keys": PATIENT_KEY},
+            {"name": "null_check_job", "check_type": "null", "source": spec("patients"), "target": spec("patients_loaded")},
+            {"name": "fingerprint_check_job", "check_type": "fingerprint", "source": spec("indicators"), "target": spec("indicators_loaded"), "keys": INDICATOR_KEY},
+            {
+                "name": "patient_mapping_job",
+                "check_type": "mapping",
+                "source": spec("patients"),
+                "target": spec("patients_loaded"),
+                "keys": PATIENT_KEY,
+                "mapping": {"mapping_id": PATIENT_MAPPING, **mapping_specs, "lookups": {"state_codes": spec("state_codes")}},
+            },
+            {
+                "name": "listing_load_mapping_job",
+                "check_type": "mapping",
+                "source": spec("listings_landed"),
+                "target": spec("listings"),
+                "keys": LISTING_KEY,
+                "mapping": {"mapping_id": LISTING_MAPPING, **mapping_specs, "text_source": True},
+            },
+        ],
+    }
+
+
+def suite_run_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The migration suite plus a case whose target table is missing; one verdict per case."""
+    from parity.plans.suite import run_suite
+
+    suite = migration_suite(folder)
+    suite["cases"].append(
+        {
+            "name": "broken_case",
+            "check_type": "count",
+            "source": {"format": "parquet", "path": f"{folder.rstrip('/')}/listings.parquet"},
+            "target": {"format": "parquet", "path": f"{folder.rstrip('/')}/no_such_table.parquet"},
+        }
+    )
+    return run_suite(spark, suite)
+
+
+# ----------------------------------------------------------------- streams
+def _stream_paths(spark, purpose):
+    from parity.session import scratch_dir
+
+    base = scratch_dir(spark, f"streams/{purpose}")
+    return base, f"{base}/out", f"{base}/checkpoint"
+
+
+def stream_landing_file_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Streaming intake of landed listing files: per file, rows, missing ids and unparseable rows."""
+    from parity.streaming import monitors
+
+    m = _mapping(spark, folder, LISTING_MAPPING)
+    path = f"{folder.rstrip('/')}/listings_landed.parquet"
+    stream = monitors.read_stream(spark, path, spark.read.parquet(path).schema)
+    base, out, checkpoint = _stream_paths(spark, "landing_file_counts")
+    monitors.run_stream(monitors.landing_file_counts_stream(stream, m), out, checkpoint)
+    monitors.run_append_stream(monitors.rejected_rows(stream, m), f"{base}/quarantine", f"{base}/quarantine_checkpoint")
+    return monitors.latest_per_key(
+        spark,
+        out,
+        ["_file_name"],
+        "_file_name string, rows bigint, null_id_rows bigint, unparseable_rows bigint, first_ingested_at timestamp, last_ingested_at timestamp",
+    )
+
+
+def stream_records_latest(spark: SparkSession, folder: str) -> DataFrame:
+    """The latest nested record per patient, kept up to date as records stream in."""
+    from parity.streaming import monitors
+
+    path = f"{folder.rstrip('/')}/patient_records.parquet"
+    stream = monitors.read_stream(spark, path, spark.read.parquet(path).schema)
+    _, out, checkpoint = _stream_paths(spark, "records_latest")
+    monitors.run_stream(monitors.records_latest_stream(stream), out, checkpoint)
+    return monitors.latest_per_key(spark, out, ["patient_id"], "patient_id string, record_id bigint, received_at timestamp, records bigint")
+
+
+def stream_history_daily(spark: SparkSession, folder: str) -> DataFrame:
+    """Streaming daily monitor of suite results with a one-week lateness limit."""
+    from parity.streaming import monitors
+
+    path = f"{folder.rstrip('/')}/run_history.parquet"
+    stream = monitors.read_stream(spark, path, spark.read.parquet(path).schema)
+    _, out, checkpoint = _stream_paths(spark, "history_daily")
+    monitors.run_stream(monitors.history_daily_stream(stream), out, checkpoint, mode="complete")
+    return monitors.latest_per_key(spark, out, ["day"], "day date, runs bigint, cases bigint, failed bigint, late_cases bigint")
+
+
+def stream_batch_reconcile(spark: SparkSession, folder: str) -> DataFrame:
+    """Each loaded patient batch reconciled against the expected rows as batches arrive."""
+    from parity.streaming import monitors
+
+    expected = monitors.first_expected_rows(patient_expected(spark, folder), "id")
+    path = f"{folder.rstrip('/')}/patients_loaded.parquet"
+    stream = monitors.read_stream(spark, path, spark.read.parquet(path).schema)
+    compared = [c for c in expected.columns if c != "id"]
+    _, out, checkpoint = _stream_paths(spark, "batch_reconcile")
+    monitors.run_stream(monitors.batch_reconcile_stream(stream, expected, compared, "id"), out, checkpoint)
+    return monitors.latest_per_key(
+        spark, out, ["batch_id"], "batch_id bigint, rows bigint, matched bigint, mismatched bigint, no_source bigint, first_load_ts timestamp"
+    )
+
+
+LISTING_COLUMNS = [
+    "id", "ad_type", "title", "property_type", "currency", "price_period", "l1", "l2", "l3", "l4", "l5", "l6",
+    "created_on", "end_date", "rooms", "bedrooms", "bathrooms", "lat", "lon", "price", "surface_total", "surface_covered",
+]
+
+
+def landed_listing_upsert_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Landed listing files merged into a typed table keyed by id, latest ingest wins."""
+    from parity.streaming.upsert import upsert_landed
+
+    m = _mapping(spark, folder, LISTING_MAPPING)
+    base, _, checkpoint = _stream_paths(spark, "listing_upsert")
+    table_df = upsert_landed(spark, f"{folder.rstrip('/')}/listings_landed.parquet", m, f"{base}/table", f"{base}/quarantine", checkpoint)
+    return table_df.select(*LISTING_COLUMNS, "_ingested_at")
