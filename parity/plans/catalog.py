@@ -654,3 +654,16 @@ def landed_listing_upsert_job(spark: SparkSession, folder: str) -> DataFrame:
     base, _, checkpoint = _stream_paths(spark, "listing_upsert")
     table_df = upsert_landed(spark, f"{folder.rstrip('/')}/listings_landed.parquet", m, f"{base}/table", f"{base}/quarantine", checkpoint)
     return table_df.select(*LISTING_COLUMNS, "_ingested_at")
+
+
+# ----------------------------------------------------------------- suggestions and forecasts
+def mapping_suggest(spark: SparkSession, folder: str) -> DataFrame:
+    """Suggested patients -> patients_loaded column mapping with name, type and value scores."""
+    from parity.operators.suggest import mapping_suggest as suggest
+
+    return suggest(table(spark, folder, "patients"), table(spark, folder, "patients_loaded"))
+
+
+def history_failure_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Per case, the predicted chance that its next run fails."""
+    return history.history_failure_forecast(_history(spark, folder))
