@@ -204,6 +204,11 @@ def _size_checked(df: DataFrame, max_rows: int) -> DataFrame:
     return df
 
 
+def declared_type_for(name: str, length: str = "", scale: str = "") -> T.DataType:
+    """The Spark type of a declared type name (see :func:`parity.functions.types.declared_type`)."""
+    return declared_type(name, length, scale)
+
+
 def typed_text(c: Column, dtype: T.DataType) -> Column:
     """Text cast to ``dtype``; '' and text that does not parse become NULL, never an error.
 

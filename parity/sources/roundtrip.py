@@ -16,18 +16,20 @@ from parity.session import scratch_dir
 from parity.sources import readers
 
 ROUND_TRIP_SCHEMA = "format string, rows_written bigint, rows_read bigint, rows_differing bigint"
-# Text that stands for NULL in delimited files written here; unquoted, so a real value
-# with the same text is written quoted and reads back as text.
-DELIMITED_NULL = "\\N"
+# What the CSV parser reports for an unquoted empty field when reading back.
+UNQUOTED_EMPTY = "\u0000null\u0000"
 
 
 def write_delimited(df: DataFrame, path: str, delimiter: str = ",") -> None:
-    """Delimited text with a header; every value quoted, NULL as an unquoted marker, blanks kept."""
+    """Delimited text with a header that keeps NULL and '' apart and keeps blanks.
+
+    NULL is written as an empty unquoted field and '' as a quoted empty field; values
+    are quoted only when they need it, so no text stands in for NULL.
+    """
     (
         df.write.option("header", "true")
         .option("sep", delimiter)
-        .option("quoteAll", "true")
-        .option("nullValue", DELIMITED_NULL)
+        .option("nullValue", "")
         .option("emptyValue", '""')
         .option("ignoreLeadingWhiteSpace", "false")
         .option("ignoreTrailingWhiteSpace", "false")
@@ -38,11 +40,16 @@ def write_delimited(df: DataFrame, path: str, delimiter: str = ",") -> None:
 
 
 def read_delimited_exact(spark, path: str, schema: T.StructType, delimiter: str = ",") -> DataFrame:
-    """Read back what ``write_delimited`` wrote, under ``schema``."""
+    """Read back what ``write_delimited`` wrote, under ``schema``.
+
+    The CSV parser reports an unquoted empty field as its null text and a quoted one as
+    its empty text; the null text is set to one no written value can take (it holds
+    NUL characters), so only unquoted empty fields read as NULL.
+    """
     return (
         spark.read.option("header", "true")
         .option("sep", delimiter)
-        .option("nullValue", DELIMITED_NULL)
+        .option("nullValue", UNQUOTED_EMPTY)
         .option("emptyValue", "")
         .option("ignoreLeadingWhiteSpace", "false")
         .option("ignoreTrailingWhiteSpace", "false")
