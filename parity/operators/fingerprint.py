@@ -105,6 +105,11 @@ def _aligned(df: DataFrame, names: list[str], other_types: list[T.DataType]) ->
     return out
 
 
+def _digest(tokens: list[Column]) -> Column:
+    """The 16-byte MD5 digest of a row's tokens (binary, half the size of its hex text)."""
+    return F.unhex(F.md5(F.concat_ws("|", *tokens)))
+
+
 def _pair_hashes(source: DataFrame, target: DataFrame, show: list[str] = ()) -> tuple[DataFrame, list[str]]:
     """Both sides as (``_side``, ``_h``, shown columns) with a whole-row hash over paired columns."""
     p = pair_columns(source, target)
@@ -116,8 +121,8 @@ def _pair_hashes(source: DataFrame, target: DataFrame, show: list[str] = ()) ->
     t_tok = _aligned(target, t_names, [s_types[a] for a in s_names])
     shown = require(source.columns, list(show), "source")
     shown_t = [dict(pairs)[s] for s in shown]
-    s = source.select(F.lit("source").alias("_side"), F.md5(F.concat_ws("|", *s_tok)).alias("_h"), *[col(a).alias(a) for a in shown])
-    t = target.select(F.lit("target").alias("_side"), F.md5(F.concat_ws("|", *t_tok)).alias("_h"), *[col(b).alias(a) for a, b in zip(shown, shown_t)])
+    s = source.select(F.lit("source").alias("_side"), _digest(s_tok).alias("_h"), *[col(a).alias(a) for a in shown])
+    t = target.select(F.lit("target").alias("_side"), _digest(t_tok).alias("_h"), *[col(b).alias(a) for a, b in zip(shown, shown_t)])
     return s.unionByName(t), shown
 
 
