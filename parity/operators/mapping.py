@@ -132,6 +132,11 @@ def load_mapping(rules: DataFrame, columns: DataFrame, mapping_id: str) -> Mappi
         )
         for r in rule_rows
     ]
+    for r in parsed:
+        # A direct copy names its column once when the name does not change.
+        if r.kind == DIRECT:
+            r.source_column = r.source_column or r.target_column
+            r.target_column = r.target_column or r.source_column
     unknown = {r.kind for r in parsed} - {DIRECT, DERIVED, LOOKUP, AUTOGENERATED, EXCLUDED}
     if unknown:
         raise ValueError(f"mapping {mapping_id}: unknown transformation type(s) {sorted(unknown)}")
