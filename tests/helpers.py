@@ -1,4 +1,7 @@
-"""Result normalisation for comparing Spark rows with DuckDB rows as multisets."""
+"""Result normalisation for comparing Spark rows with DuckDB rows as multisets.
+
+Numbers rendered as text compare by value, since engines print doubles differently.
+"""
 
 from __future__ import annotations
 
@@ -27,11 +30,21 @@ def norm_value(v):
         return v
     if isinstance(v, (list, tuple)):
         return tuple(norm_value(x) for x in v)
+    if isinstance(v, str) and any(ch in v for ch in ".eE") and _is_number(v):
+        return norm_value(float(v))
     if isinstance(v, dict):
         return tuple(sorted((k, norm_value(x)) for k, x in v.items()))
     return v
 
 
+def _is_number(text: str) -> bool:
+    try:
+        float(text)
+    except ValueError:
+        return False
+    return text.strip().lower() not in ("nan", "inf", "-inf", "infinity", "-infinity", "e")
+
+
 def norm_rows(rows) -> Counter:
     return Counter(tuple(norm_value(v) for v in r) for r in rows)
 
