@@ -347,12 +347,25 @@ def recon_content(source: DataFrame, target: DataFrame, keys, column_pairs=None)
 def recon_count(source: DataFrame, target: DataFrame) -> DataFrame:
     """Row counts of both sides (all rows, repeats included) and whether they are equal.
 
-    Each side is a single global count, which Spark answers from Parquet metadata
-    or a column-free scan; the two one-row results are joined.
+    Both sides are read without any column (Parquet answers from its row groups) and
+    counted in one aggregate over their union.
     """
-    s = source.agg(F.count(F.lit(1)).alias("source_rows"))
-    t = target.agg(F.count(F.lit(1)).alias("target_rows"))
-    return s.crossJoin(t).select("source_rows", "target_rows", (F.col("source_rows") == F.col("target_rows")).alias("passed"))
+    both = source.select(F.lit(True).alias("_s")).unionByName(target.select(F.lit(False).alias("_s")))
+    counts = both.agg(F.count_if(F.col("_s")).alias("source_rows"), F.count_if(~F.col("_s")).alias("target_rows"))
+    return counts.select("source_rows", "target_rows", (F.col("source_rows") == F.col("target_rows")).alias("passed"))
+
+
+def combine_rows(*rows: DataFrame) -> DataFrame:
+    """Merge one-row aggregates with distinct column names into a single row.
+
+    The rows are unioned (missing columns as NULL) and folded with ``max``, so the
+    result is one job over the inputs with no join.
+    """
+    names = [c for r in rows for c in r.columns]
+    stacked = rows[0]
+    for r in rows[1:]:
+        stacked = stacked.unionByName(r, allowMissingColumns=True)
+    return stacked.agg(*[F.max(c).alias(c) for c in names])
 
 
 def recon_duplicates(source: DataFrame, target: DataFrame, keys: list[str]) -> DataFrame:
@@ -432,6 +445,8 @@ def recon_nulls(source: DataFrame, target: DataFrame, by_position: bool = False)
         pairs = list(zip(source.columns, target.columns))
     else:
         pairs = pair_columns(source, target).compared
+    if not pairs:
+        return source.sparkSession.createDataFrame([], "column_name string, source_nulls bigint, target_nulls bigint, matched boolean")
     s = source.agg(*[F.count_if(col(a).isNull()).alias(f"s{i}") for i, (a, _) in enumerate(pairs)])
     t = target.agg(*[F.count_if(col(b).isNull()).alias(f"t{i}") for i, (_, b) in enumerate(pairs)])
     rows = F.array(
@@ -441,7 +456,7 @@ def recon_nulls(source: DataFrame, target: DataFrame, by_position: bool = False)
         ]
     )
     return (
-        s.crossJoin(t)
+        combine_rows(s, t)
         .select(F.inline(rows))
         .where((F.col("source_nulls") > 0) | (F.col("target_nulls") > 0))
         .withColumn("matched", F.col("source_nulls") == F.col("target_nulls"))

@@ -29,7 +29,7 @@ from pyspark.sql.window import Window
 from parity.functions.columns import col, pair_columns, require
 from parity.functions.equality import NUMERIC
 from parity.functions.hashing import row_hash, value_token
-from parity.operators.compare import _key_parts, key_columns
+from parity.operators.compare import _key_parts, combine_rows, key_columns
 
 KPI_NAMES = {
     1: "row_count",
@@ -239,7 +239,8 @@ def _key_dupes(df: DataFrame, keys: list[str]) -> DataFrame:
 
 def fp_scorecard(source: DataFrame, target: DataFrame, keys: list[str]) -> DataFrame:
     """The eight KPIs: one row per KPI with kpi, kpi_name, source_value, target_value, passed."""
-    s, t = _side_stats(source).alias("s"), _side_stats(target).alias("t")
+    s = _side_stats(source).toDF("s_rows", "s_null_columns", "s_null_rows", "s_empty")
+    t = _side_stats(target).toDF("t_rows", "t_null_columns", "t_null_rows", "t_empty")
     counts = fp_checksum_counts(source, target)
     rows = counts.agg(
         (F.sum("s_n") - F.count_if(F.col("s_n") > 0)).cast("bigint").alias("s_dup"),
@@ -250,7 +251,7 @@ def fp_scorecard(source: DataFrame, target: DataFrame, keys: list[str]) -> DataF
     sk = _key_dupes(source, keys).withColumnRenamed("dup_keys", "s_keys")
     tk = _key_dupes(target, keys).withColumnRenamed("dup_keys", "t_keys")
     n_s, n_t = len(source.columns), len(target.columns)
-    one = s.crossJoin(t).crossJoin(rows).crossJoin(sk).crossJoin(tk)
+    one = combine_rows(s, t, rows, sk, tk)
 
     def kpi(n: int, sv: Column, tv: Column, compare: bool) -> Column:
         passed = (sv == tv) if compare else ((sv == 0) & (tv == 0))
@@ -263,11 +264,11 @@ def fp_scorecard(source: DataFrame, target: DataFrame, keys: list[str]) -> DataF
         )
 
     kpis = F.array(
-        kpi(1, F.col("s.rows"), F.col("t.rows"), True),
+        kpi(1, F.col("s_rows"), F.col("t_rows"), True),
         kpi(2, F.lit(n_s), F.lit(n_t), True),
-        kpi(3, F.col("s.null_columns"), F.col("t.null_columns"), False),
-        kpi(4, F.col("s.null_rows"), F.col("t.null_rows"), False),
-        kpi(5, F.col("s.empty"), F.col("t.empty"), False),
+        kpi(3, F.col("s_null_columns"), F.col("t_null_columns"), False),
+        kpi(4, F.col("s_null_rows"), F.col("t_null_rows"), False),
+        kpi(5, F.col("s_empty"), F.col("t_empty"), False),
         kpi(6, F.col("s_dup"), F.col("t_dup"), False),
         kpi(7, F.col("s_keys"), F.col("t_keys"), False),
         kpi(8, F.col("s_only"), F.col("t_only"), False),

@@ -220,7 +220,6 @@ def profile_distribution(df: DataFrame, categories: list[str], numerics: list[st
     maximum; empty bins appear with frequency 0; if min = max everything is in bin01.
     Columns: column_name, bucket, lower, upper, frequency.
     """
-    spark = df.sparkSession
     parts = []
     cats = require(df.columns, categories, "dataset")
     if cats:
@@ -241,7 +240,7 @@ def profile_distribution(df: DataFrame, categories: list[str], numerics: list[st
         raw = F.floor((F.col("v") - F.col("lo")) / width).cast("int") + 1
         b = F.when(F.col("hi") == F.col("lo"), F.lit(1)).otherwise(F.least(F.greatest(raw, F.lit(1)), F.lit(bins)))
         counts = long.join(F.broadcast(extremes), "column_name").groupBy("column_name", b.alias("b")).agg(F.count(F.lit(1)).alias("frequency"))
-        grid = extremes.crossJoin(spark.range(1, bins + 1).select(F.col("id").cast("int").alias("b")))
+        grid = extremes.select("column_name", "lo", "hi", F.explode(F.sequence(F.lit(1), F.lit(bins))).alias("b"))
         parts.append(
             grid.join(counts, ["column_name", "b"], "left").select(
                 "column_name",

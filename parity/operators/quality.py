@@ -192,22 +192,22 @@ def evaluate_table(df: DataFrame, rules: list[QualityRule], group_by: list[str]
             aggs.append(F.count_if(unexpected(r, c)).alias(f"_u{i}"))
             if r.kind == "distinctset":
                 aggs += [F.max((c.cast("string") == v).cast("int")).alias(f"_p{i}_{j}") for j, v in enumerate(r.args["values"])]
-    base = df.groupBy(*groups).agg(*aggs) if groups else df.agg(*aggs)
+    parts = [df.groupBy(*groups).agg(*aggs) if groups else df.agg(*aggs)]
     for i, r, name in uniques:
         repeated = (
             df.where(col(name).isNotNull())
             .groupBy(*groups, col(name))
             .agg(F.count(F.lit(1)).alias("_n"))
             .where(F.col("_n") > 1)
-            .groupBy(*groups)
-            .agg(F.sum("_n").alias(f"_u{i}"))
         )
-        if groups:
-            renamed = repeated.select(*[col(g).alias(f"_g{j}") for j, g in enumerate(group_by)], f"_u{i}")
-            cond = reduce(lambda a, b: a & b, [base[g].eqNullSafe(renamed[f"_g{j}"]) for j, g in enumerate(group_by)])
-            base = base.join(renamed, cond, "left").drop(*[f"_g{j}" for j in range(len(group_by))])
-        else:
-            base = base.crossJoin(repeated)
+        parts.append(repeated.groupBy(*groups).agg(F.sum("_n").alias(f"_u{i}")) if groups else repeated.agg(F.sum("_n").alias(f"_u{i}")))
+    # The per-rule partial results share the group columns; stacking them and taking
+    # the one value each column has per group merges them without a join.
+    stacked = parts[0]
+    for p_ in parts[1:]:
+        stacked = stacked.unionByName(p_, allowMissingColumns=True)
+    values = [c for c in stacked.columns if c not in group_by]
+    base = stacked.groupBy(*groups).agg(*[F.max(c).alias(c) for c in values]) if len(parts) > 1 else parts[0]
     element = F.col("_rows")
     for i, r in enumerate(rules):
         name = resolve(cols, r.column_name)

@@ -629,12 +629,16 @@ def stream_batch_reconcile(spark: SparkSession, folder: str) -> DataFrame:
     """Each loaded patient batch reconciled against the expected rows as batches arrive."""
     from parity.streaming import monitors
 
-    expected = monitors.first_expected_rows(patient_expected(spark, folder), "id")
+    # The expected rows are the static side of every micro-batch's join: compute them once.
+    expected = monitors.first_expected_rows(patient_expected(spark, folder), "id").persist()
     path = f"{folder.rstrip('/')}/patients_loaded.parquet"
     stream = monitors.read_stream(spark, path, spark.read.parquet(path).schema)
     compared = [c for c in expected.columns if c != "id"]
     _, out, checkpoint = _stream_paths(spark, "batch_reconcile")
-    monitors.run_stream(monitors.batch_reconcile_stream(stream, expected, compared, "id"), out, checkpoint)
+    try:
+        monitors.run_stream(monitors.batch_reconcile_stream(stream, expected, compared, "id"), out, checkpoint)
+    finally:
+        expected.unpersist()
     return monitors.latest_per_key(
         spark, out, ["batch_id"], "batch_id bigint, rows bigint, matched bigint, mismatched bigint, no_source bigint, first_load_ts timestamp"
     )
