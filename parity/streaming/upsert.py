@@ -2,21 +2,28 @@
 
 Landed files are read as a stream: the file source's checkpoint logs every file
 already merged, so a restart after a stop skips committed files. Each micro-batch is
-typed under the mapping, rows without an id go to a quarantine folder, and the rest
-are merged into the table: per id the row with the latest ingest time wins (ties to
-the larger file name, then the larger row). The merge is a ``max`` over a struct, so
-the result does not depend on the order in which files arrive or on how they are
+typed under the mapping, rows without an id go to a quarantine folder, and the batch's
+winner per id (the latest ingest time, ties to the larger file name, then the larger
+row) is written as that batch's change set. The winner rule is a ``max`` over a struct,
+so the table does not depend on the order in which files arrive or on how they are
 split into runs.
 
-Table layout: each merge writes a complete new version ``v=<batch id>`` from the
-previous version and the batch's winners, and marks it committed; readers take the
-newest committed version. A replayed batch rewrites its own version. (A table format
-with MERGE support would rewrite only the touched files; the merge logic is the same.)
+Table layout (merge on read):
+
+    <table>/changes/epoch=<batch id>/   one change set per micro-batch
+    <table>/base/epoch=<batch id>/      a compacted table, valid once it holds _COMMITTED
+
+A micro-batch writes only its own rows, so ingest cost follows the batch, not the
+table; a replayed batch overwrites its own change set. Reading takes the newest
+committed base plus the change sets after it and keeps the winner per id (one
+pre-combined aggregate). ``compact`` folds the change sets into a new base; it runs
+every ``compact_every`` batches.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from parity.functions.columns import col
 from parity.operators.mapping import Mapping
@@ -31,39 +38,59 @@ def _fs(spark: SparkSession, path: str):
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jvm
 
 
-def committed_versions(spark: SparkSession, table_path: str) -> list[int]:
-    fs, jvm = _fs(spark, table_path)
-    root = jvm.org.apache.hadoop.fs.Path(table_path)
+def _epochs(spark: SparkSession, folder: str, committed: bool) -> list[int]:
+    fs, jvm = _fs(spark, folder)
+    root = jvm.org.apache.hadoop.fs.Path(folder)
     if not fs.exists(root):
         return []
     out = []
     for status in fs.listStatus(root):
         name = status.getPath().getName()
-        if name.startswith("v=") and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), COMMITTED)):
-            out.append(int(name[2:]))
+        if not name.startswith("epoch="):
+            continue
+        marker = jvm.org.apache.hadoop.fs.Path(status.getPath(), COMMITTED if committed else "_SUCCESS")
+        if fs.exists(marker):
+            out.append(int(name.split("=", 1)[1]))
     return sorted(out)
 
 
-def read_table(spark: SparkSession, table_path: str) -> DataFrame | None:
-    """The newest committed version of the table, or None before the first merge."""
-    versions = committed_versions(spark, table_path)
-    return spark.read.parquet(f"{table_path}/v={versions[-1]}") if versions else None
+def read_table(spark: SparkSession, table_path: str, upto: int | None = None) -> DataFrame | None:
+    """The table: the newest committed base plus later change sets, one winner per id."""
+    bases = [e for e in _epochs(spark, f"{table_path}/base", committed=True) if upto is None or e <= upto]
+    base_epoch = bases[-1] if bases else -1
+    changes = [e for e in _epochs(spark, f"{table_path}/changes", committed=False) if e > base_epoch and (upto is None or e <= upto)]
+    parts = []
+    if bases:
+        parts.append(spark.read.parquet(f"{table_path}/base/epoch={base_epoch}"))
+    if changes:
+        parts.append(spark.read.parquet(f"{table_path}/changes").where(F.col("epoch").isin(changes)).drop("epoch"))
+    if not parts:
+        return None
+    rows = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+    return winners(rows) if changes else rows
+
+
+def compact(spark: SparkSession, table_path: str, upto: int) -> None:
+    """Write the table as of change set ``upto`` as a new committed base."""
+    current = read_table(spark, table_path, upto)
+    if current is None:
+        return
+    target = f"{table_path}/base/epoch={upto}"
+    current.write.mode("overwrite").parquet(target)
+    fs, jvm = _fs(spark, target)
+    fs.create(jvm.org.apache.hadoop.fs.Path(target, COMMITTED), True).close()
 
 
-def _merge_batch(spark: SparkSession, mapping: Mapping, table_path: str, quarantine_path: str):
+def _merge_batch(spark: SparkSession, mapping: Mapping, table_path: str, quarantine_path: str, compact_every: int):
     def merge(batch: DataFrame, epoch: int) -> None:
         typed = typed_listing_batch(batch, mapping).persist()
-        typed.where(col("id").isNull()).write.mode("overwrite").parquet(f"{quarantine_path}/epoch={epoch}")
-        fresh = winners(typed.where(col("id").isNotNull()))
-        previous = [v for v in committed_versions(spark, table_path) if v < epoch]
-        if previous:
-            current = spark.read.parquet(f"{table_path}/v={previous[-1]}")
-            fresh = winners(current.unionByName(fresh))
-        target = f"{table_path}/v={epoch}"
-        fresh.write.mode("overwrite").parquet(target)
-        fs, jvm = _fs(spark, target)
-        fs.create(jvm.org.apache.hadoop.fs.Path(target, COMMITTED), True).close()
-        typed.unpersist()
+        try:
+            typed.where(col("id").isNull()).write.mode("overwrite").parquet(f"{quarantine_path}/epoch={epoch}")
+            winners(typed.where(col("id").isNotNull())).write.mode("overwrite").parquet(f"{table_path}/changes/epoch={epoch}")
+        finally:
+            typed.unpersist()
+        if compact_every and (epoch + 1) % compact_every == 0:
+            compact(spark, table_path, epoch)
 
     return merge
 
@@ -76,13 +103,14 @@ def upsert_landed(
     quarantine_path: str,
     checkpoint: str,
     files_per_batch: int | None = None,
+    compact_every: int = 20,
 ) -> DataFrame:
     """Merge every landed file not yet merged, then return the current table."""
     schema = spark.read.parquet(landed_path).schema
     stream = read_stream(spark, landed_path, schema, files_per_batch)
     query = (
         stream.writeStream.option("checkpointLocation", checkpoint)
-        .foreachBatch(_merge_batch(spark, mapping, table_path, quarantine_path))
+        .foreachBatch(_merge_batch(spark, mapping, table_path, quarantine_path, compact_every))
         .trigger(availableNow=True)
         .start()
     )

@@ -116,7 +116,8 @@ def test_stream_restart_does_not_double_count(spark):
     assert got == {"p1": (2, 2), "p2": (3, 1)}
 
 
-def test_upsert_latest_ingest_wins_across_runs(spark):
+@pytest.mark.parametrize("compact_every", [0, 1])
+def test_upsert_latest_ingest_wins_across_runs(spark, compact_every):
     from parity.operators.mapping import DeclaredColumn, Mapping, Rule
 
     mp = Mapping(
@@ -136,7 +137,7 @@ def test_upsert_latest_ingest_wins_across_runs(spark):
 
     t0 = dt.datetime(2025, 1, 1)
     land([(" a ", "1.0", "usd", "f1", t0), ("b", "N/A", "eur", "f1", t0), (" ", "3", "usd", "f1", t0)])
-    args = (spark, landed, mp, f"{tmp}/table", f"{tmp}/quarantine", f"{tmp}/cp")
+    args = (spark, landed, mp, f"{tmp}/table", f"{tmp}/quarantine", f"{tmp}/cp", None, compact_every)
     upsert_landed(*args)
     land([("a", "2.5", "usd", "f2", t0 + dt.timedelta(days=1)), ("b", "9", "eur", "f0", t0 - dt.timedelta(days=1))])
     table = {r["id"]: (r["price"], r["cur"]) for r in upsert_landed(*args).collect()}
