@@ -76,6 +76,18 @@ def fp_row_hash(df: DataFrame, keep: list[str] = ()) -> DataFrame:
     return df.select(*[col(k) for k in keep], row_hash(df).alias("row_hash"))
 
 
+def fp_duplicate_rows(df: DataFrame, side: str | None = None) -> DataFrame:
+    """Rows minus distinct whole rows (NULL = NULL, NaN = NaN, 0.0 = -0.0).
+
+    Rows are reduced to 16-byte digests of their length-prefixed values before the
+    ``groupBy``, so the shuffle carries digests, pre-combined per map task.
+    Columns: [side,] duplicate_rows.
+    """
+    per_row = df.select(F.unhex(row_hash(df)).alias("_h")).groupBy("_h").agg(F.count(F.lit(1)).alias("n"))
+    out = per_row.agg((F.coalesce(F.sum("n"), F.lit(0)) - F.count(F.lit(1))).cast("bigint").alias("duplicate_rows"))
+    return out.select(F.lit(side).alias("side"), "duplicate_rows") if side is not None else out
+
+
 def fp_duplicate_keys(df: DataFrame, keys: list[str], limit: int | None = None) -> DataFrame:
     """Key values found in two or more rows, with their row count (``occurrences``).
 

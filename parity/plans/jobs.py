@@ -27,6 +27,8 @@ COUNT_SCHEMA = "source_rows bigint, target_rows bigint, passed boolean"
 DUPLICATE_SCHEMA = "side string, row_count bigint, distinct_keys bigint, duplicate_rows bigint, passed boolean"
 NULL_SCHEMA = "column_name string, source_nulls bigint, target_nulls bigint, matched boolean"
 FINGERPRINT_SCHEMA = "kpi int, kpi_name string, source_value bigint, target_value bigint, passed boolean"
+# The last layer of each hop a mapping can validate.
+HOPS = {"source_to_target": "target", "source_to_stage": "stage", "stage_to_target": "target"}
 SCHEMA_SUMMARY = (
     "declared_columns bigint, actual_columns bigint, matched bigint, type_mismatch bigint, "
     "declared_only bigint, actual_only bigint, passed boolean"
@@ -184,22 +186,28 @@ def mapping_check(
     ctx=None,
     text_source: bool = False,
     history: bool = True,
+    hop: str = "source_to_target",
 ) -> CheckResult:
     """Validate that ``target`` is ``source`` transformed by ``mapping``.
 
-    The mapping is validated first (undeclared target columns are rejected). The
-    expected-row definition is written for audit, then expected and actual rows are
-    compared exactly as the content check does. Keys default to the mapping's
-    declared primary key.
+    ``hop`` names the layers compared: source_to_target, source_to_stage or
+    stage_to_target; the expected rows take the declared types of the hop's last
+    layer. The mapping is validated first (undeclared target columns are rejected).
+    The expected-row definition is written for audit, then expected and actual rows
+    are compared exactly as the content check does. Keys default to the key declared
+    for the hop's last layer.
     """
     ctx = _ctx(spark, ctx)
-    mapping.validate()
-    keys = keys or mapping.primary_keys("target")
+    if hop not in HOPS:
+        raise ValueError(f"hop must be one of {sorted(HOPS)}")
+    layer = HOPS[hop]
+    mapping.validate(layer)
+    keys = keys or mapping.primary_keys(layer)
     if not keys:
         raise ValueError(f"mapping {mapping.mapping_id} declares no key; pass keys")
-    expected = expected_target(source, mapping, lookups, text_source=text_source)
+    expected = expected_target(source, mapping, lookups, target_layer=layer, text_source=text_source)
     actual = map_target_projection(target, mapping)
-    definition = spark.createDataFrame([json.dumps(d) for d in expected_definition(mapping)], "string").toDF("definition")
+    definition = spark.createDataFrame([json.dumps(d) for d in expected_definition(mapping, layer)], "string").toDF("definition")
     write_evidence(definition, ctx, "expected_definition", case_name)
     return content_check(spark, expected, actual, keys, case_name, ctx, check_type="mapping", history=history)
 

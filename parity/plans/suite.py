@@ -21,6 +21,7 @@ A suite is a dict (or a JSON / YAML file holding one)::
           columns: {format: parquet, path: /specs/mapping_columns.parquet}
           lookups: {state_codes: {format: parquet, path: /data/state_codes.parquet}}
           text_source: false
+          hop: source_to_target      # or source_to_stage, stage_to_target
 
 Each case runs on its own: an error fails that case as 'Execution Error' (with the
 error text) and the rest go on. Every finished case is appended to the run history
@@ -141,7 +142,17 @@ def run_case(spark: SparkSession, case: dict, ctx: RunContext) -> jobs.CheckResu
     mapping = load_mapping(read(spark, _spec(m["rules"])), read(spark, _spec(m["columns"])), m["mapping_id"])
     lookups = {k: read(spark, _spec(v)) for k, v in (m.get("lookups") or {}).items()}
     return jobs.mapping_check(
-        spark, source, target, mapping, keys or None, lookups, name, ctx, text_source=bool(m.get("text_source")), history=False
+        spark,
+        source,
+        target,
+        mapping,
+        keys or None,
+        lookups,
+        name,
+        ctx,
+        text_source=bool(m.get("text_source")),
+        history=False,
+        hop=m.get("hop", "source_to_target"),
     )
 
 

@@ -21,6 +21,7 @@ from pyspark.sql import types as T
 
 from parity.functions.columns import col
 from parity.functions.equality import cells_equal
+from parity.functions.hashing import row_hash
 from parity.operators.mapping import Mapping, typed_landing, unparseable_flags
 
 
@@ -136,13 +137,14 @@ def utc_day(ts: Column) -> Column:
 def history_daily_stream(history: DataFrame, lateness: str = LATENESS) -> DataFrame:
     """Per UTC day of protocol_start: runs, cases and failures among on-time rows, and late rows.
 
-    Rows identical in every column count once (streaming de-duplication keeps the
-    distinct rows seen so far in state). A row is late when stored_at is more than the
-    lateness limit after protocol_end; late rows are left out of the counts and
-    counted in late_cases. Runs are counted from the day's set of run ids, whose state
-    is bounded by the runs of one day.
+    Rows identical in every column count once: streaming de-duplication keys its state
+    on a 16-byte digest of the whole row (NULLs marked, values length-prefixed), so the
+    state holds one small key per distinct row rather than the row itself. A row is
+    late when stored_at is more than the lateness limit after protocol_end; late rows
+    are left out of the counts and counted in late_cases. Runs are counted from the
+    day's set of run ids, whose state is bounded by the runs of one day.
     """
-    h = history.dropDuplicates()
+    h = history.withColumn("_row", F.unhex(row_hash(history))).dropDuplicates(["_row"])
     late = F.col("stored_at") > F.col("protocol_end") + F.expr(lateness)
     on_time = ~late
     return h.groupBy(utc_day(F.col("protocol_start")).alias("day")).agg(

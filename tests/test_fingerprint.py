@@ -51,3 +51,8 @@ def test_duplicate_values_cap_and_nulls(spark):
     df = spark.createDataFrame([(str(i % 60),) for i in range(120)] + [(None,), (None,)], "v string")
     rows = fingerprint.fp_duplicate_values(df, ["v"], 50).collect()
     assert len(rows) == 50 and rows[0]["value"] is None
+
+
+def test_duplicate_rows_counts_surplus(spark):
+    df = spark.createDataFrame([("a", 1.0), ("a", 1.0), ("a", -0.0), ("a", 0.0), (None, None)], "k string, v double")
+    assert fingerprint.fp_duplicate_rows(df).collect()[0]["duplicate_rows"] == 2
