@@ -128,3 +128,13 @@ def test_nan_is_not_null(spark):
     s = spark.createDataFrame([(float("nan"),)], "a double")
     assert compare.recon_nulls(s, s).count() == 0
     assert not math.isnan(0.0)
+
+
+def test_scan_count_does_not_grow_with_width(spark):
+    narrow = spark.range(50).selectExpr("cast(id as string) k", "id a")
+    wide = spark.range(50).selectExpr("cast(id as string) k", *[f"id + {i} c{i}" for i in range(60)])
+    for df in (narrow, wide):
+        plan = KeyedDiff(df, df, ["k"]).summary()._jdf.queryExecution().executedPlan().toString()
+        assert plan.count("Range (") == 2
+    wide_nulls = compare.recon_nulls(wide, wide)._jdf.queryExecution().executedPlan().toString()
+    assert wide_nulls.count("Range (") == 2
