@@ -41,3 +41,29 @@ def cells_equal(s: Column, s_type: T.DataType, t: Column, t_type: T.DataType) ->
 def as_text(c: Column) -> Column:
     """Render a cell as text for evidence; NULL stays NULL."""
     return c.cast("string")
+
+
+def orderable_sql(expr: str, dtype: T.DataType) -> str:
+    """SQL text of :func:`orderable`: maps become sorted entry arrays."""
+    if isinstance(dtype, T.MapType):
+        return f"array_sort(map_entries({expr}))"
+    return expr
+
+
+def cells_equal_sql(s: str, s_type: T.DataType, t: str, t_type: T.DataType) -> str:
+    """SQL text of :func:`cells_equal` for two SQL expressions.
+
+    Wide comparisons are built as text so the JVM parses each expression once, instead
+    of assembling it from many small ``Column`` calls.
+    """
+    if s_type == t_type:
+        return f"({orderable_sql(s, s_type)} <=> {orderable_sql(t, t_type)})"
+    if isinstance(s_type, NUMERIC) and isinstance(t_type, NUMERIC):
+        return f"(CAST({s} AS DOUBLE) <=> CAST({t} AS DOUBLE))"
+    if isinstance(s_type, T.StringType) and not isinstance(t_type, T.StringType):
+        cast = f"TRY_CAST({s} AS {t_type.simpleString()})"
+        return f"(CASE WHEN {s} IS NOT NULL AND {cast} IS NULL THEN false ELSE {cast} <=> {t} END)"
+    if isinstance(t_type, T.StringType) and not isinstance(s_type, T.StringType):
+        cast = f"TRY_CAST({t} AS {s_type.simpleString()})"
+        return f"(CASE WHEN {t} IS NOT NULL AND {cast} IS NULL THEN false ELSE {s} <=> {cast} END)"
+    return f"(CAST({s} AS STRING) <=> CAST({t} AS STRING))"

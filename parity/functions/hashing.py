@@ -38,12 +38,7 @@ def row_hash(df: DataFrame, columns: list[str] | None = None, order_by_name: boo
     Columns are taken in name order by default, so that two tables with the same
     columns in a different order hash alike.
     """
-    fields = {f.name: f.dataType for f in df.schema.fields}
-    names = list(columns) if columns is not None else list(df.columns)
-    if order_by_name:
-        names = sorted(names, key=lambda n: (n.lower(), n))
-    tokens = [value_token(col(n), fields[n]) for n in names]
-    return F.md5(F.concat_ws(SEPARATOR, *tokens))
+    return F.expr(row_hash_sql(df, columns, order_by_name))
 
 
 def plain_row_hash(df: DataFrame) -> Column:
@@ -53,3 +48,25 @@ def plain_row_hash(df: DataFrame) -> Column:
     between neighbouring columns or a value holding the separator can collide.
     """
     return F.md5(F.concat_ws("", *[col(n).cast("string") for n in df.columns]))
+
+
+def value_token_sql(expr: str, dtype: T.DataType) -> str:
+    """SQL text of :func:`value_token`."""
+    if isinstance(dtype, (T.DoubleType, T.FloatType)):
+        expr = f"(CASE WHEN {expr} = 0 THEN CAST(0.0 AS {dtype.simpleString()}) ELSE {expr} END)"
+    elif isinstance(dtype, T.MapType):
+        expr = f"array_sort(map_entries({expr}))"
+    text = f"CAST({expr} AS STRING)"
+    return f"coalesce(concat(CAST(length({text}) AS STRING), ':', {text}), '{NULL_MARKER}')"
+
+
+def row_hash_sql(df: DataFrame, columns: list[str] | None = None, order_by_name: bool = True) -> str:
+    """SQL text of :func:`row_hash`."""
+    from parity.functions.columns import quote
+
+    fields = {f.name: f.dataType for f in df.schema.fields}
+    names = list(columns) if columns is not None else list(df.columns)
+    if order_by_name:
+        names = sorted(names, key=lambda n: (n.lower(), n))
+    tokens = ", ".join(value_token_sql(quote(n), fields[n]) for n in names)
+    return f"md5(concat_ws('{SEPARATOR}', {tokens}))"

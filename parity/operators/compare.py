@@ -31,12 +31,17 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
-from parity.functions.columns import Pairing, col, pair_columns, require
-from parity.functions.equality import as_text, cells_equal, orderable
+from parity.functions.columns import Pairing, col, pair_columns, quote, require
+from parity.functions.equality import cells_equal_sql, orderable_sql
 from parity.functions.labels import key_label
 
 MATCHED, MISMATCHED, SOURCE_ONLY, TARGET_ONLY = "matched", "mismatched", "source_only", "target_only"
 
+
+def _lit(text: str) -> str:
+    """A SQL string literal."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
 CONTENT_SCHEMA = (
     "columns_shared bigint, columns_compared bigint, columns_source_only bigint, columns_target_only bigint, "
     "source_rows bigint, target_rows bigint, source_distinct_keys bigint, target_distinct_keys bigint, "
@@ -45,34 +50,41 @@ CONTENT_SCHEMA = (
 )
 
 
-def _zero(dtype: T.DataType) -> Column | None:
-    """A typed stand-in for NULL in a key, or None when the type has none."""
+def _zero_sql(dtype: T.DataType) -> str | None:
+    """SQL text of a typed stand-in for NULL in a key, or None when the type has none."""
     if isinstance(dtype, T.StringType):
-        return F.lit("")
+        return "''"
     if isinstance(dtype, (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType, T.DoubleType, T.DecimalType)):
-        return F.lit(0).cast(dtype)
+        return f"CAST(0 AS {dtype.simpleString()})"
     if isinstance(dtype, T.BooleanType):
-        return F.lit(False)
-    if isinstance(dtype, (T.DateType, T.TimestampType, T.TimestampNTZType)):
-        return F.lit("1970-01-01").cast(dtype)
+        return "false"
+    if isinstance(dtype, T.DateType):
+        return "DATE '1970-01-01'"
+    if isinstance(dtype, T.TimestampType):
+        return "TIMESTAMP '1970-01-01 00:00:00'"
+    if isinstance(dtype, T.TimestampNTZType):
+        return "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
     if isinstance(dtype, T.BinaryType):
-        return F.lit(bytearray())
+        return "X''"
     return None
 
 
-def _key_parts(df: DataFrame, keys: list[str]) -> list[Column]:
-    """Null-free key columns ``__k<i>`` plus NULL markers ``__n<i>``."""
+def _key_parts_sql(df: DataFrame, keys: list[str]) -> list[str]:
+    """SQL text of the null-free key columns ``__k<i>`` plus NULL markers ``__n<i>``."""
     types = {f.name: f.dataType for f in df.schema.fields}
     parts = []
     for i, k in enumerate(keys):
-        zero = _zero(types[k])
-        value = col(k) if zero is None else F.coalesce(col(k), zero)
-        if zero is None:
-            value = value.cast("string")
-        parts += [value.alias(f"__k{i}"), col(k).isNull().alias(f"__n{i}")]
+        zero = _zero_sql(types[k])
+        value = f"coalesce({quote(k)}, {zero})" if zero is not None else f"coalesce(CAST({quote(k)} AS STRING), '')"
+        parts += [f"{value} AS __k{i}", f"({quote(k)} IS NULL) AS __n{i}"]
     return parts
 
 
+def _key_parts(df: DataFrame, keys: list[str]) -> list[Column]:
+    """Null-free key columns ``__k<i>`` plus NULL markers ``__n<i>``."""
+    return [F.expr(e) for e in _key_parts_sql(df, keys)]
+
+
 def key_columns(n_keys: int) -> list[str]:
     return [c for i in range(n_keys) for c in (f"__k{i}", f"__n{i}")]
 
@@ -83,6 +95,9 @@ class KeyedDiff:
     ``keys`` are column names present on both sides (matched ignoring case) or
     (source, target) name pairs. ``column_pairs`` restricts the comparison to listed
     (source, target) pairs; by default every shared non-key column is compared.
+
+    Wide expressions (one per compared column) are written as Spark SQL text, so a
+    table with hundreds of columns is planned from a handful of parsed expressions.
     """
 
     def __init__(
@@ -96,6 +111,8 @@ class KeyedDiff:
             raise ValueError("a keyed comparison needs at least one key column")
         self.source, self.target = source, target
         self.pairing: Pairing = pair_columns(source, target, keys, column_pairs)
+        self._source_types = {f.name: f.dataType for f in source.schema.fields}
+        self._target_types = {f.name: f.dataType for f in target.schema.fields}
         self._relation: DataFrame | None = None
 
     # ------------------------------------------------------------------ plan
@@ -108,17 +125,20 @@ class KeyedDiff:
     def compared_names(self) -> list[tuple[str, str]]:
         return self.pairing.compared
 
-    def _reduce(self, df: DataFrame, names: list[str], key_names: list[str], tag: str) -> DataFrame:
-        types = {f.name: f.dataType for f in df.schema.fields}
+    def _reduce(self, df: DataFrame, types: dict, names: list[str], key_names: list[str], tag: str) -> DataFrame:
+        exprs = _key_parts_sql(df, key_names)
+        if names:
+            fields = ", ".join(f"{orderable_sql(quote(c), types[c])} AS c{i}" for i, c in enumerate(names))
+            exprs.append(f"struct({fields}) AS _r")
         aggs = [F.count(F.lit(1)).alias(f"_{tag}_rows")]
-        cols = _key_parts(df, key_names)
         if names:
-            cols.append(F.struct(*[orderable(col(c), types[c]).alias(f"c{i}") for i, c in enumerate(names)]).alias("_r"))
             aggs.append(F.min("_r").alias(f"_{tag}"))
-        grouped = df.select(*cols).groupBy(*key_columns(len(key_names))).agg(*aggs)
-        if not names:
-            grouped = grouped.withColumn(f"_{tag}", F.lit(None).cast("struct<>"))
-        return grouped
+        return df.selectExpr(*exprs).groupBy(*key_columns(len(key_names))).agg(*aggs)
+
+    def _field_type(self, side: str, i: int) -> T.DataType:
+        s, t = self.pairing.compared[i]
+        dtype = self._source_types[s] if side == "s" else self._target_types[t]
+        return T.ArrayType(T.StructType([T.StructField("key", dtype.keyType), T.StructField("value", dtype.valueType)])) if isinstance(dtype, T.MapType) else dtype
 
     @property
     def relation(self) -> DataFrame:
@@ -130,39 +150,38 @@ class KeyedDiff:
         """
         if self._relation is None:
             p = self.pairing
-            s = self._reduce(self.source, [a for a, _ in p.compared], [a for a, _ in p.keys], "s")
-            t = self._reduce(self.target, [b for _, b in p.compared], [b for _, b in p.keys], "t")
+            s = self._reduce(self.source, self._source_types, [a for a, _ in p.compared], [a for a, _ in p.keys], "s")
+            t = self._reduce(self.target, self._target_types, [b for _, b in p.compared], [b for _, b in p.keys], "t")
             joined = s.join(t, on=key_columns(len(p.keys)), how="full")
-            s_types = s.schema["_s"].dataType
-            t_types = t.schema["_t"].dataType
+            if not p.compared:
+                joined = joined.selectExpr("*", "CAST(NULL AS STRUCT<>) AS _s", "CAST(NULL AS STRUCT<>) AS _t")
             flags = [
-                cells_equal(F.col(f"_s.c{i}"), s_types[f"c{i}"].dataType, F.col(f"_t.c{i}"), t_types[f"c{i}"].dataType)
+                cells_equal_sql(f"_s.c{i}", self._field_type("s", i), f"_t.c{i}", self._field_type("t", i))
                 for i in range(len(p.compared))
             ]
             # The flags live in one array column: a status predicate over it stays one small
             # expression instead of a wide AND tree that the optimizer would copy into filters.
-            joined = joined.select("*", (F.array(*flags) if flags else F.array().cast("array<boolean>")).alias("_m"))
-            all_equal = ~F.array_contains(F.col("_m"), False)
+            m = f"array({', '.join(flags)})" if flags else "CAST(array() AS ARRAY<BOOLEAN>)"
             status = (
-                F.when(F.col("_t_rows").isNull(), F.lit(SOURCE_ONLY))
-                .when(F.col("_s_rows").isNull(), F.lit(TARGET_ONLY))
-                .when(all_equal, F.lit(MATCHED))
-                .otherwise(F.lit(MISMATCHED))
+                f"CASE WHEN _t_rows IS NULL THEN '{SOURCE_ONLY}' WHEN _s_rows IS NULL THEN '{TARGET_ONLY}' "
+                f"WHEN NOT array_contains(_m, false) THEN '{MATCHED}' ELSE '{MISMATCHED}' END"
             )
-            self._relation = joined.withColumn("_status", status)
+            self._relation = joined.selectExpr("*", f"{m} AS _m").selectExpr("*", f"{status} AS _status")
         return self._relation
 
-    def key_values(self) -> list[Column]:
-        """The original key values (NULL restored), named by their source spelling."""
-        types = {f.name: f.dataType for f in self.source.schema.fields}
+    def key_values_sql(self) -> list[str]:
+        """SQL text of the original key values (NULL restored), named by their source spelling."""
         out = []
         for i, k in enumerate(self.key_names):
-            value = F.col(f"__k{i}")
-            if _zero(types[k]) is None:
-                value = value.try_cast(types[k])
-            out.append(F.when(F.col(f"__n{i}"), F.lit(None).cast(types[k])).otherwise(value).alias(k))
+            dtype = self._source_types[k]
+            value = f"__k{i}" if _zero_sql(dtype) is not None else f"TRY_CAST(__k{i} AS {dtype.simpleString()})"
+            out.append(f"CASE WHEN __n{i} THEN CAST(NULL AS {dtype.simpleString()}) ELSE {value} END AS {quote(k)}")
         return out
 
+    def key_values(self) -> list[Column]:
+        """The original key values (NULL restored), named by their source spelling."""
+        return [F.expr(e) for e in self.key_values_sql()]
+
     def key_order(self) -> list[Column]:
         """Ascending key order with NULLs first."""
         return [c.asc_nulls_first() for c in self.key_values()]
@@ -211,31 +230,29 @@ class KeyedDiff:
         matched, mismatched. By default only columns with a mismatch are listed.
         """
         p = self.pairing
-        both = F.col("_s_rows").isNotNull() & F.col("_t_rows").isNotNull()
+        both = "_s_rows IS NOT NULL AND _t_rows IS NOT NULL"
         aggs = [
-            F.coalesce(F.sum("_s_rows"), F.lit(0)).cast("bigint").alias("source_rows"),
-            F.coalesce(F.sum("_t_rows"), F.lit(0)).cast("bigint").alias("target_rows"),
-            F.count_if(both).alias("common_rows"),
+            F.expr("CAST(coalesce(sum(_s_rows), 0) AS BIGINT) AS source_rows"),
+            F.expr("CAST(coalesce(sum(_t_rows), 0) AS BIGINT) AS target_rows"),
+            F.expr(f"count_if({both}) AS common_rows"),
         ]
-        aggs += [F.count_if(both & ~F.col("_m")[i]).alias(f"x{i}") for i in range(len(p.compared))]
+        aggs += [F.expr(f"count_if({both} AND NOT _m[{i}]) AS x{i}") for i in range(len(p.compared))]
         one = self.relation.agg(*aggs)
-        per_column = F.array(
-            *[
-                F.struct(
-                    F.lit(s).alias("source_column"),
-                    F.lit(t).alias("target_column"),
-                    F.col(f"x{i}").alias("mismatched"),
-                )
+        if p.compared:
+            rows = ", ".join(
+                f"struct({_lit(s)} AS source_column, {_lit(t)} AS target_column, x{i} AS mismatched)"
                 for i, (s, t) in enumerate(p.compared)
-            ]
-        ) if p.compared else F.array().cast("array<struct<source_column:string,target_column:string,mismatched:bigint>>")
-        out = one.select("source_rows", "target_rows", "common_rows", F.inline(per_column)).select(
+            )
+            per_column = f"inline(array({rows}))"
+        else:
+            per_column = "inline(CAST(array() AS ARRAY<STRUCT<source_column: STRING, target_column: STRING, mismatched: BIGINT>>))"
+        out = one.selectExpr("source_rows", "target_rows", "common_rows", per_column).selectExpr(
             "source_column",
             "target_column",
             "source_rows",
             "target_rows",
             "common_rows",
-            (F.col("common_rows") - F.col("mismatched")).alias("matched"),
+            "common_rows - mismatched AS matched",
             "mismatched",
         )
         return out.where(F.col("mismatched") > 0) if only_mismatched else out
@@ -251,26 +268,20 @@ class KeyedDiff:
         explode, so the output grows with the differences, not with the table width.
         """
         p = self.pairing
+        keys = self.key_values_sql()
         if not p.compared:
-            return self.relation.select(*self.key_values()).limit(0).select(
-                "*", *[F.lit(None).cast("string").alias(c) for c in ("column_name", "source_value", "target_value")]
+            return self.relation.selectExpr(*keys).limit(0).selectExpr(
+                "*", "CAST(NULL AS STRING) AS column_name", "CAST(NULL AS STRING) AS source_value", "CAST(NULL AS STRING) AS target_value"
             )
-        cells = F.array(
-            *[
-                F.struct(
-                    F.lit(s).alias("column_name"),
-                    as_text(F.col(f"_s.c{i}")).alias("source_value"),
-                    as_text(F.col(f"_t.c{i}")).alias("target_value"),
-                    F.col("_m")[i].alias("eq"),
-                )
-                for i, (s, _) in enumerate(p.compared)
-            ]
+        cells = ", ".join(
+            f"struct({_lit(s)} AS column_name, CAST(_s.c{i} AS STRING) AS source_value, "
+            f"CAST(_t.c{i} AS STRING) AS target_value, _m[{i}] AS eq)"
+            for i, (s, _) in enumerate(p.compared)
         )
-        differing = F.filter(cells, lambda c: ~c["eq"])
         return (
             self._common()
             .where(F.col("_status") == MISMATCHED)
-            .select(*self.key_values(), F.inline(differing))
+            .selectExpr(*keys, f"inline(filter(array({cells}), c -> NOT c.eq))")
             .drop("eq")
         )
 
@@ -306,12 +317,8 @@ class KeyedDiff:
         """Keys on both sides with each compared column's two values and match flag."""
         cols = []
         for i, (s, _) in enumerate(self.pairing.compared):
-            cols += [
-                F.col(f"_s.c{i}").alias(f"{s}_source"),
-                F.col(f"_t.c{i}").alias(f"{s}_target"),
-                F.col("_m")[i].alias(f"{s}_match"),
-            ]
-        return self._common().select(*self.key_values(), *cols, F.col("_status").alias("status"))
+            cols += [f"_s.c{i} AS {quote(s + '_source')}", f"_t.c{i} AS {quote(s + '_target')}", f"_m[{i}] AS {quote(s + '_match')}"]
+        return self._common().selectExpr(*self.key_values_sql(), *cols, "_status AS status")
 
     def mismatched_rows(self) -> DataFrame:
         """Common keys with at least one unequal compared cell."""

@@ -256,27 +256,21 @@ def profile_distribution(df: DataFrame, categories: list[str], numerics: list[st
 def profile_correlations(df: DataFrame, columns: list[str]) -> DataFrame:
     """Pearson correlation of every unordered pair, over rows where both values are non-NULL.
 
-    One aggregate for all pairs. NULL when fewer than two such rows or either side has
-    zero variance; clamped to [-1, 1] against rounding. Columns: column_a, column_b,
-    pairs, correlation.
+    One aggregate for all pairs (``corr`` skips rows where either value is NULL). NULL
+    when fewer than two such rows or either side has zero variance (where the
+    coefficient is 0/0); clamped to [-1, 1] against rounding. Columns: column_a,
+    column_b, pairs, correlation.
     """
     names = require(df.columns, columns, "dataset")
     pairs = [(a, b) for i, a in enumerate(names) for b in names[i + 1 :]]
     aggs = []
     for k, (a, b) in enumerate(pairs):
         x, y = col(a).cast("double"), col(b).cast("double")
-        both = x.isNotNull() & y.isNotNull()
-        xs, ys = F.when(both, x), F.when(both, y)
-        aggs += [
-            F.count_if(both).alias(f"n{k}"),
-            F.corr(xs, ys).alias(f"r{k}"),
-            F.var_samp(xs).alias(f"vx{k}"),
-            F.var_samp(ys).alias(f"vy{k}"),
-        ]
+        aggs += [F.count_if(x.isNotNull() & y.isNotNull()).alias(f"n{k}"), F.corr(x, y).alias(f"r{k}")]
     one = df.agg(*aggs)
     rows = []
     for k, (a, b) in enumerate(pairs):
-        ok = (F.col(f"n{k}") >= 2) & (F.col(f"vx{k}") > 0) & (F.col(f"vy{k}") > 0)
+        ok = (F.col(f"n{k}") >= 2) & ~F.isnan(F.col(f"r{k}"))
         r = F.least(F.greatest(F.col(f"r{k}"), F.lit(-1.0)), F.lit(1.0))
         rows.append(
             F.struct(
