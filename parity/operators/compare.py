@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
-from parity.functions.columns import Pairing, col, pair_columns, quote, require
+from parity.functions.columns import Pairing, col, pair_columns, quote, require, sql_literal
 from parity.functions.equality import cells_equal_sql, orderable_sql
 from parity.functions.labels import key_label
 
@@ -39,8 +39,7 @@ MATCHED, MISMATCHED, SOURCE_ONLY, TARGET_ONLY = "matched", "mismatched", "source
 
 
 def _lit(text: str) -> str:
-    """A SQL string literal."""
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    return sql_literal(text)
 
 CONTENT_SCHEMA = (
     "columns_shared bigint, columns_compared bigint, columns_source_only bigint, columns_target_only bigint, "
@@ -435,9 +434,9 @@ def recon_null_counts(df: DataFrame, side: str | None = None) -> DataFrame:
     """NULL cells per column in one aggregate pass; columns: [side,] column_name, null_count."""
     if not df.columns:
         return df.sparkSession.createDataFrame([], "column_name string, null_count bigint")
-    counts = df.agg(*[F.count_if(col(c).isNull()).alias(f"n{i}") for i, c in enumerate(df.columns)])
-    pairs = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(f"n{i}").alias("null_count")) for i, c in enumerate(df.columns)])
-    out = counts.select(F.inline(pairs))
+    counts = df.agg(*[F.expr(f"count_if({quote(c)} IS NULL) AS n{i}") for i, c in enumerate(df.columns)])
+    pairs = ", ".join(f"struct({sql_literal(c)} AS column_name, n{i} AS null_count)" for i, c in enumerate(df.columns))
+    out = counts.selectExpr(f"inline(array({pairs}))")
     return out.select(F.lit(side).alias("side"), "*") if side else out
 
 
@@ -454,17 +453,12 @@ def recon_nulls(source: DataFrame, target: DataFrame, by_position: bool = False)
         pairs = pair_columns(source, target).compared
     if not pairs:
         return source.sparkSession.createDataFrame([], "column_name string, source_nulls bigint, target_nulls bigint, matched boolean")
-    s = source.agg(*[F.count_if(col(a).isNull()).alias(f"s{i}") for i, (a, _) in enumerate(pairs)])
-    t = target.agg(*[F.count_if(col(b).isNull()).alias(f"t{i}") for i, (_, b) in enumerate(pairs)])
-    rows = F.array(
-        *[
-            F.struct(F.lit(a).alias("column_name"), F.col(f"s{i}").alias("source_nulls"), F.col(f"t{i}").alias("target_nulls"))
-            for i, (a, _) in enumerate(pairs)
-        ]
-    )
+    s = source.agg(*[F.expr(f"count_if({quote(a)} IS NULL) AS s{i}") for i, (a, _) in enumerate(pairs)])
+    t = target.agg(*[F.expr(f"count_if({quote(b)} IS NULL) AS t{i}") for i, (_, b) in enumerate(pairs)])
+    rows = ", ".join(f"struct({sql_literal(a)} AS column_name, s{i} AS source_nulls, t{i} AS target_nulls)" for i, (a, _) in enumerate(pairs))
     return (
         combine_rows(s, t)
-        .select(F.inline(rows))
+        .selectExpr(f"inline(array({rows}))")
         .where((F.col("source_nulls") > 0) | (F.col("target_nulls") > 0))
         .withColumn("matched", F.col("source_nulls") == F.col("target_nulls"))
     )

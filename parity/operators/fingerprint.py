@@ -26,9 +26,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
-from parity.functions.columns import col, pair_columns, require
+from parity.functions.columns import col, pair_columns, quote, require, sql_literal
 from parity.functions.equality import NUMERIC
-from parity.functions.hashing import row_hash, value_token
+from parity.functions.hashing import row_hash, value_token_sql
 from parity.operators.compare import _key_parts, combine_rows, key_columns
 
 KPI_NAMES = {
@@ -65,9 +65,9 @@ def fp_empty_values(df: DataFrame, side: str | None = None) -> DataFrame:
     names = string_columns(df)
     if not names:
         return df.sparkSession.createDataFrame([], "side string, column_name string, empty_count bigint")
-    one = df.agg(*[F.count_if(_empty(col(c))).alias(f"e{i}") for i, c in enumerate(names)])
-    rows = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(f"e{i}").alias("empty_count")) for i, c in enumerate(names)])
-    out = one.select(F.lit(side).cast("string").alias("side"), F.inline(rows)).where(F.col("empty_count") > 0)
+    one = df.agg(*[F.expr(f"count_if(trim({quote(c)}) = '') AS e{i}") for i, c in enumerate(names)])
+    rows = ", ".join(f"struct({sql_literal(c)} AS column_name, e{i} AS empty_count)" for i, c in enumerate(names))
+    out = one.select(F.lit(side).cast("string").alias("side"), F.expr(f"inline(array({rows}))")).where(F.col("empty_count") > 0)
     return out if side is not None else out.drop("side")
 
 
@@ -101,25 +101,25 @@ def fp_duplicate_keys(df: DataFrame, keys: list[str], limit: int | None = None)
     return out
 
 
-def _aligned(df: DataFrame, names: list[str], other_types: list[T.DataType]) -> list[Column]:
-    """Columns of one side made comparable with the other side's types, as text tokens."""
+def _aligned(df: DataFrame, names: list[str], other_types: list[T.DataType]) -> list[str]:
+    """SQL text of one side's columns made comparable with the other side's types, as tokens."""
     types = {f.name: f.dataType for f in df.schema.fields}
     out = []
     for n, other in zip(names, other_types):
         mine = types[n]
-        c = col(n)
+        expr = quote(n)
         if mine != other:
             if isinstance(mine, NUMERIC) and isinstance(other, NUMERIC):
-                c, mine = c.cast("double"), T.DoubleType()
+                expr, mine = f"CAST({expr} AS DOUBLE)", T.DoubleType()
             else:
-                c, mine = c.cast("string"), T.StringType()
-        out.append(value_token(c, mine))
+                expr, mine = f"CAST({expr} AS STRING)", T.StringType()
+        out.append(value_token_sql(expr, mine))
     return out
 
 
-def _digest(tokens: list[Column]) -> Column:
+def _digest(tokens: list[str]) -> Column:
     """The 16-byte MD5 digest of a row's tokens (binary, half the size of its hex text)."""
-    return F.unhex(F.md5(F.concat_ws("|", *tokens)))
+    return F.expr(f"unhex(md5(concat_ws('|', {', '.join(tokens)})))")
 
 
 def _pair_hashes(source: DataFrame, target: DataFrame, show: list[str] = ()) -> tuple[DataFrame, list[str]]:
@@ -172,11 +172,11 @@ def _long_values(df: DataFrame, names: list[str], column_label=lambda c: c) -> D
     types = {f.name: f.dataType for f in df.schema.fields}
     cells = []
     for n in names:
-        c = col(n)
+        expr = quote(n)
         if isinstance(types[n], (T.DoubleType, T.FloatType)):
-            c = F.when(c == 0, F.lit(0.0).cast(types[n])).otherwise(c)
-        cells.append(F.struct(F.lit(column_label(n)).alias("column_name"), c.cast("string").alias("value")))
-    return df.select(F.inline(F.array(*cells)))
+            expr = f"CASE WHEN {expr} = 0 THEN CAST(0.0 AS {types[n].simpleString()}) ELSE {expr} END"
+        cells.append(f"struct({sql_literal(column_label(n))} AS column_name, CAST({expr} AS STRING) AS value)")
+    return df.selectExpr(f"inline(array({', '.join(cells)}))")
 
 
 def fp_duplicate_columns(df: DataFrame) -> DataFrame:
@@ -232,15 +232,16 @@ def fp_duplicate_values_diff(source: DataFrame, target: DataFrame, columns: list
 def _side_stats(df: DataFrame) -> DataFrame:
     """KPIs 1, 3, 4 and 5 of one side from one aggregate."""
     strings = string_columns(df)
-    aggs = [
+    cols = [quote(c) for c in df.columns]
+    all_null = " AND ".join(f"{c} IS NULL" for c in cols) or "false"
+    empties = " + ".join(f"count_if(trim({quote(c)}) = '')" for c in strings) or "0"
+    has_null = " + ".join(f"CAST(max(CAST({c} IS NULL AS INT)) AS BIGINT)" for c in cols) or "0"
+    return df.agg(
         F.count(F.lit(1)).alias("rows"),
-        fp_null_rows(df).alias("null_rows") if df.columns else F.lit(0).alias("null_rows"),
-        (reduce(lambda a, b: a + b, [F.count_if(_empty(col(c))) for c in strings]) if strings else F.lit(0)).alias("empty"),
-    ]
-    aggs += [F.max(col(c).isNull().cast("int")).alias(f"n{i}") for i, c in enumerate(df.columns)]
-    one = df.agg(*aggs)
-    with_nulls = reduce(lambda a, b: a + b, [F.coalesce(F.col(f"n{i}"), F.lit(0)) for i in range(len(df.columns))], F.lit(0))
-    return one.select("rows", with_nulls.cast("bigint").alias("null_columns"), "null_rows", F.col("empty").cast("bigint").alias("empty"))
+        F.expr(f"coalesce({has_null}, 0) AS null_columns"),
+        F.expr(f"count_if({all_null}) AS null_rows"),
+        F.expr(f"CAST({empties} AS BIGINT) AS empty"),
+    )
 
 
 def _key_dupes(df: DataFrame, keys: list[str]) -> DataFrame:

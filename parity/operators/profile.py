@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
-from parity.functions.columns import col, require
+from parity.functions.columns import col, quote, require, sql_literal
 from parity.functions.equality import NUMERIC
 
 PROFILE_SCHEMA = (
@@ -47,47 +47,42 @@ def _normalised_text(c: Column, dtype: T.DataType) -> Column:
     return c.cast("string")
 
 
+def _normalised_text_sql(name: str, dtype: T.DataType) -> str:
+    """SQL text of a value as text, with -0.0 folded into 0.0."""
+    c = quote(name)
+    if isinstance(dtype, (T.DoubleType, T.FloatType)):
+        c = f"CASE WHEN {c} = 0 THEN CAST(0.0 AS {dtype.simpleString()}) ELSE {c} END"
+    return f"CAST({c} AS STRING)"
+
+
 def _basic_stats(df: DataFrame) -> DataFrame:
     """Per column: rows, NULLs, min, max, mean and sample deviation, from one aggregate."""
     fields = df.schema.fields
     aggs = [F.count(F.lit(1)).alias("_rows")]
+    rows = []
     for i, f in enumerate(fields):
-        c = col(f.name)
-        aggs.append(F.count_if(c.isNull()).alias(f"n{i}"))
+        c = quote(f.name)
+        aggs.append(F.expr(f"count_if({c} IS NULL) AS n{i}"))
+        lo = hi = mean = sd = None
         if _orderable(f.dataType):
-            aggs += [F.min(c).cast("string").alias(f"lo{i}"), F.max(c).cast("string").alias(f"hi{i}")]
+            aggs += [F.expr(f"CAST(min({c}) AS STRING) AS lo{i}"), F.expr(f"CAST(max({c}) AS STRING) AS hi{i}")]
+            lo, hi = f"lo{i}", f"hi{i}"
         if _numeric(f.dataType):
-            aggs += [F.avg(c.cast("double")).alias(f"m{i}"), F.stddev_samp(c.cast("double")).alias(f"s{i}")]
-    one = df.agg(*aggs)
-    rows = []
-    for i, f in enumerate(fields):
-        lo = F.col(f"lo{i}") if _orderable(f.dataType) else F.lit(None).cast("string")
-        hi = F.col(f"hi{i}") if _orderable(f.dataType) else F.lit(None).cast("string")
-        mean = F.col(f"m{i}") if _numeric(f.dataType) else F.lit(None).cast("double")
-        sd = F.col(f"s{i}") if _numeric(f.dataType) else F.lit(None).cast("double")
+            aggs += [F.expr(f"avg(CAST({c} AS DOUBLE)) AS m{i}"), F.expr(f"stddev_samp(CAST({c} AS DOUBLE)) AS s{i}")]
+            mean, sd = f"m{i}", f"s{i}"
         rows.append(
-            F.struct(
-                F.lit(i).alias("ci"),
-                F.lit(f.name).alias("column_name"),
-                F.lit(f.dataType.simpleString()).alias("data_type"),
-                F.col("_rows").alias("row_count"),
-                F.col(f"n{i}").alias("null_count"),
-                lo.alias("min_value"),
-                hi.alias("max_value"),
-                mean.alias("mean"),
-                sd.alias("stddev"),
-            )
+            f"struct({i} AS ci, {sql_literal(f.name)} AS column_name, {sql_literal(f.dataType.simpleString())} AS data_type, "
+            f"_rows AS row_count, n{i} AS null_count, {lo or 'CAST(NULL AS STRING)'} AS min_value, "
+            f"{hi or 'CAST(NULL AS STRING)'} AS max_value, {mean or 'CAST(NULL AS DOUBLE)'} AS mean, "
+            f"{sd or 'CAST(NULL AS DOUBLE)'} AS stddev)"
         )
-    return one.select(F.inline(F.array(*rows)))
+    return df.agg(*aggs).selectExpr(f"inline(array({', '.join(rows)}))")
 
 
 def distinct_counts(df: DataFrame) -> DataFrame:
     """Exact distinct non-NULL values per column: (ci, distinct_count)."""
-    cells = [
-        F.struct(F.lit(i).alias("ci"), _normalised_text(col(f.name), f.dataType).alias("v"))
-        for i, f in enumerate(df.schema.fields)
-    ]
-    long = df.select(F.inline(F.array(*cells))).where(F.col("v").isNotNull())
+    cells = ", ".join(f"struct({i} AS ci, {_normalised_text_sql(f.name, f.dataType)} AS v)" for i, f in enumerate(df.schema.fields))
+    long = df.selectExpr(f"inline(array({cells}))").where(F.col("v").isNotNull())
     return long.distinct().groupBy("ci").agg(F.count(F.lit(1)).alias("distinct_count"))
 
 
@@ -102,9 +97,9 @@ def exact_quantiles(
     spark = df.sparkSession
     ranges = ranges or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ids = ids if ids is not None else list(range(len(columns)))
-    cells = [F.struct(F.lit(i).alias("ci"), col(c).cast("double").alias("v")) for i, c in zip(ids, columns)]
+    cells = ", ".join(f"struct({i} AS ci, CAST({quote(c)} AS DOUBLE) AS v)" for i, c in zip(ids, columns))
     counts = (
-        df.select(F.inline(F.array(*cells)))
+        df.selectExpr(f"inline(array({cells}))")
         .where(F.col("v").isNotNull())
         .groupBy("ci", "v")
         .agg(F.count(F.lit(1)).alias("n"))
@@ -265,22 +260,15 @@ def profile_correlations(df: DataFrame, columns: list[str]) -> DataFrame:
     pairs = [(a, b) for i, a in enumerate(names) for b in names[i + 1 :]]
     aggs = []
     for k, (a, b) in enumerate(pairs):
-        x, y = col(a).cast("double"), col(b).cast("double")
-        aggs += [F.count_if(x.isNotNull() & y.isNotNull()).alias(f"n{k}"), F.corr(x, y).alias(f"r{k}")]
+        x, y = f"CAST({quote(a)} AS DOUBLE)", f"CAST({quote(b)} AS DOUBLE)"
+        aggs += [F.expr(f"count_if({x} IS NOT NULL AND {y} IS NOT NULL) AS n{k}"), F.expr(f"corr({x}, {y}) AS r{k}")]
     one = df.agg(*aggs)
-    rows = []
-    for k, (a, b) in enumerate(pairs):
-        ok = (F.col(f"n{k}") >= 2) & ~F.isnan(F.col(f"r{k}"))
-        r = F.least(F.greatest(F.col(f"r{k}"), F.lit(-1.0)), F.lit(1.0))
-        rows.append(
-            F.struct(
-                F.lit(a).alias("column_a"),
-                F.lit(b).alias("column_b"),
-                F.col(f"n{k}").alias("pairs"),
-                F.when(ok, r).alias("correlation"),
-            )
-        )
-    return one.select(F.inline(F.array(*rows)))
+    rows = ", ".join(
+        f"struct({sql_literal(a)} AS column_a, {sql_literal(b)} AS column_b, n{k} AS pairs, "
+        f"CASE WHEN n{k} >= 2 AND NOT isnan(r{k}) THEN least(greatest(r{k}, -1.0D), 1.0D) END AS correlation)"
+        for k, (a, b) in enumerate(pairs)
+    )
+    return one.selectExpr(f"inline(array({rows}))")
 
 
 def profile_anomalies(df: DataFrame, iqr_factor: float = 1.5) -> DataFrame:
