@@ -23,8 +23,8 @@ A suite is a dict (or a JSON / YAML file holding one)::
           text_source: false
           hop: source_to_target      # or source_to_stage, stage_to_target
 
-Each case runs on its own: an error fails that case as 'Execution Error' (with the
-error text) and the rest go on. Every finished case is appended to the run history
+Each case runs on its own, several at a time: an error fails that case as 'Execution
+Error' (with the error text) and the rest go on. Every finished case is appended to the run history
 at once, so a stopped run resumes with the same run id and skips the cases already
 recorded. The case summaries are the only data that reach the driver.
 
@@ -39,6 +39,7 @@ import argparse
 import datetime as dt
 import json
 import time
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -180,11 +181,14 @@ def run_suite(
     names: list[str] | None = None,
     run_id: int | None = None,
     ctx: RunContext | None = None,
+    parallel: int = 4,
 ) -> DataFrame:
     """Run a suite; one row per selected case: case_name, check_type, status, reason, seconds.
 
-    With the ``run_id`` of a stopped run, cases already recorded for it are not run
-    again; their recorded verdict is reported.
+    Cases are independent, so up to ``parallel`` of them run at once, each in its own
+    session (shared cluster, separate temporary views), and Spark schedules their jobs
+    side by side. With the ``run_id`` of a stopped run, cases already recorded for it
+    are not run again; their recorded verdict is reported.
     """
     data = load_suite(suite)
     ctx = ctx or RunContext.for_session(spark, run_id)
@@ -192,22 +196,25 @@ def run_suite(
         ctx.run_id = run_id
     done = _recorded(spark, ctx) if run_id is not None else {}
     started = dt.datetime.now(dt.timezone.utc)
-    out = []
-    for case in select_cases(data, check_type, names):
+
+    def one(case: dict) -> tuple:
         name, kind = case["name"], case["check_type"]
         if name in done:
             result, runtime, _ = done[name]
-            out.append((name, kind, result, "recorded earlier in this run", _seconds(runtime)))
-            continue
+            return (name, kind, result, "recorded earlier in this run", _seconds(runtime))
         t0 = time.monotonic()
         try:
-            r = run_case(spark, case, ctx)
+            r = run_case(spark.newSession(), case, ctx)
             status, reason = (PASSED if r.passed else FAILED), None
         except Exception as e:
             status, reason = ERROR, (str(e).strip().splitlines() or [type(e).__name__])[0][:2000]
         seconds = time.monotonic() - t0
         append_history(spark, ctx, [history_row(ctx, name, status, seconds, kind, protocol_start=started)])
-        out.append((name, kind, status, reason, seconds))
+        return (name, kind, status, reason, seconds)
+
+    cases = select_cases(data, check_type, names)
+    with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
+        out = list(pool.map(one, cases))
     return spark.createDataFrame(out, RESULT_SCHEMA)
 
 

@@ -1,13 +1,14 @@
 """Sinks: evidence tables, the run history and sample extracts.
 
-Evidence and history are Parquet tables appended to by every run and partitioned
-for trend analysis: evidence by run and case, history by run date. A run writes
-its own partitions only, so concurrent runs never collide.
+Evidence and history are Parquet tables partitioned for trend analysis: evidence by
+run and case, history by run date. Each case writes its own evidence partition, so
+concurrent runs and cases never collide.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import threading
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -55,16 +56,20 @@ class RunContext:
         return f"{self.root}/evidence/{kind}"
 
 
+def partition_value(value) -> str:
+    """A value escaped for a ``name=value`` partition folder (as Spark's partition discovery reads it)."""
+    return "".join(ch if ch.isalnum() or ch in "_-." else f"%{ord(ch):02X}" for ch in str(value))
+
+
 def write_evidence(df: DataFrame, ctx: RunContext, kind: str, case_name: str) -> str:
-    """Append ``df`` to the ``kind`` evidence table under this run's and case's partition."""
+    """Write ``df`` as this run's and case's partition of the ``kind`` evidence table.
+
+    The rows go straight into their own ``run_id=/case_name=`` folder, overwriting it:
+    a retried case replaces its evidence instead of adding to it, and cases of one run
+    may write at the same time without sharing a folder.
+    """
     path = ctx.evidence_path(kind)
-    (
-        df.withColumn("run_id", F.lit(ctx.run_id).cast("bigint"))
-        .withColumn("case_name", F.lit(case_name))
-        .write.mode("append")
-        .partitionBy("run_id", "case_name")
-        .parquet(path)
-    )
+    df.write.mode("overwrite").parquet(f"{path}/run_id={ctx.run_id}/case_name={partition_value(case_name)}")
     return path
 
 
@@ -95,13 +100,18 @@ def history_row(
     }
 
 
+# Appends to one folder must not overlap: their commits share the folder's staging area.
+_HISTORY_LOCK = threading.Lock()
+
+
 def append_history(spark: SparkSession, ctx: RunContext, rows: list[dict]) -> None:
     """Append case rows to the run history, partitioned by run date."""
     if not rows:
         return
-    spark.createDataFrame(rows, HISTORY_SCHEMA).coalesce(1).write.mode("append").partitionBy("run_date").parquet(
-        ctx.history_path
-    )
+    with _HISTORY_LOCK:
+        spark.createDataFrame(rows, HISTORY_SCHEMA).coalesce(1).write.mode("append").partitionBy("run_date").parquet(
+            ctx.history_path
+        )
 
 
 def read_history(spark: SparkSession, ctx: RunContext) -> DataFrame:
