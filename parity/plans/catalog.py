@@ -35,7 +35,8 @@ from parity.operators.mapping import (
     unparseable_flags,
 )
 from parity.plans import jobs
-from parity.sources.readers import exclude_columns, sql_dataset as run_sql_dataset
+from parity.sources.readers import exclude_columns, read, sql_dataset as run_sql_dataset
+from parity.sources.spec import DatasetSpec
 from parity.sources.sinks import RunContext, sample_extract, write_evidence
 
 PATIENT_KEY = ["id"]
@@ -51,6 +52,16 @@ def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
+def table_spec(folder: str, name: str, **options) -> DatasetSpec:
+    """The spec of one table of the folder, as a suite case would give it."""
+    return DatasetSpec(format="parquet", path=f"{folder.rstrip('/')}/{name}.parquet", **options)
+
+
+def side(spark: SparkSession, folder: str, name: str, **options) -> DataFrame:
+    """One side of a check, read by its spec (format, path, exclusions, filter)."""
+    return read(spark, table_spec(folder, name, **options))
+
+
 def _mapping(spark, folder, mapping_id):
     return load_mapping(table(spark, folder, "mapping_rules"), table(spark, folder, "mapping_columns"), mapping_id)
 
@@ -119,13 +130,13 @@ def latest_batch_reconcile(spark: SparkSession, folder: str) -> DataFrame:
 def duplicate_check_job(spark: SparkSession, folder: str) -> DataFrame:
     """Duplicate ids in patients and patients_loaded, each side judged by itself."""
     return jobs.duplicate_check(
-        spark, table(spark, folder, "patients"), table(spark, folder, "patients_loaded"), PATIENT_KEY, "duplicate_check_job"
+        spark, side(spark, folder, "patients"), side(spark, folder, "patients_loaded"), PATIENT_KEY, "duplicate_check_job"
     ).result
 
 
 def null_check_job(spark: SparkSession, folder: str) -> DataFrame:
     """Per-column NULL counts of patients and patients_loaded, paired by name."""
-    return jobs.null_check(spark, table(spark, folder, "patients"), table(spark, folder, "patients_loaded"), "null_check_job").result
+    return jobs.null_check(spark, side(spark, folder, "patients"), side(spark, folder, "patients_loaded"), "null_check_job").result
 
 
 def recon_column_overlap(spark: SparkSession, folder: str) -> DataFrame:
@@ -291,7 +302,7 @@ def format_round_trip(spark: SparkSession, folder: str) -> DataFrame:
 
 # ----------------------------------------------------------------- indicators
 def _indicators(spark, folder):
-    return table(spark, folder, "indicators"), table(spark, folder, "indicators_loaded")
+    return side(spark, folder, "indicators"), side(spark, folder, "indicators_loaded")
 
 
 def content_check_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -385,7 +396,7 @@ def recon_content_by_region(spark: SparkSession, folder: str) -> DataFrame:
 
 def count_check_job(spark: SparkSession, folder: str) -> DataFrame:
     """Row counts of listings_landed against listings, recorded in run history."""
-    return jobs.count_check(spark, table(spark, folder, "listings_landed"), table(spark, folder, "listings"), "count_check_job").result
+    return jobs.count_check(spark, side(spark, folder, "listings_landed"), side(spark, folder, "listings"), "count_check_job").result
 
 
 def apply_declared_schema(spark: SparkSession, folder: str) -> DataFrame:
