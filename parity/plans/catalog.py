@@ -682,3 +682,44 @@ def mapping_suggest(spark: SparkSession, folder: str) -> DataFrame:
 def history_failure_forecast(spark: SparkSession, folder: str) -> DataFrame:
     """Per case, the predicted chance that its next run fails."""
     return history.history_failure_forecast(_history(spark, folder))
+
+
+# ----------------------------------------------------------------- operator-level checks
+def recon_content(spark: SparkSession, folder: str) -> DataFrame:
+    """The content counters of indicators against indicators_loaded, lazily, with no side outputs."""
+    s, t = _indicators(spark, folder)
+    return compare.recon_content(s, t, INDICATOR_KEY)
+
+
+def recon_common_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Indicators keys on both sides with both values and a match flag for every compared column."""
+    s, t = _indicators(spark, folder)
+    return KeyedDiff(s, t, INDICATOR_KEY).common_rows()
+
+
+def recon_mismatched_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Indicators keys on both sides with at least one differing compared cell."""
+    s, t = _indicators(spark, folder)
+    return KeyedDiff(s, t, INDICATOR_KEY).mismatched_rows()
+
+
+def recon_null_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """NULL cells per column of patients and of patients_loaded, every column listed."""
+    return compare.recon_null_counts(table(spark, folder, "patients"), "source").unionByName(
+        compare.recon_null_counts(table(spark, folder, "patients_loaded"), "target")
+    )
+
+
+def fp_null_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows of patients and of patients_loaded in which every column is NULL."""
+    p, l = table(spark, folder, "patients"), table(spark, folder, "patients_loaded")
+    return p.agg(fingerprint.fp_null_rows(p).alias("null_rows")).select(F.lit("source").alias("side"), "null_rows").unionByName(
+        l.agg(fingerprint.fp_null_rows(l).alias("null_rows")).select(F.lit("target").alias("side"), "null_rows")
+    )
+
+
+def fp_duplicate_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows minus distinct whole rows of patients and of patients_loaded."""
+    return fingerprint.fp_duplicate_rows(table(spark, folder, "patients"), "source").unionByName(
+        fingerprint.fp_duplicate_rows(table(spark, folder, "patients_loaded"), "target")
+    )
