@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from parity.functions.runtime import runtime_seconds
+from parity.session import cut_lineage
 
 PASSED = "Passed"
 # Runtime buckets: label and lower bound in seconds; each bucket runs to the next bound.
@@ -131,14 +132,17 @@ def history_case_runtime_quantiles(history: DataFrame, accuracy: int = 10000) ->
 def with_next(df: DataFrame, key: str, order: list[str], value: str, ranges: int | None = None) -> DataFrame:
     """Add ``next_<value>``: the value of the key's next row in ``order`` (NULL for its last row).
 
-    Rows are range-partitioned on (key, order), so one key may span several ranges and
-    no task holds a whole key. ``lead`` works inside each (key, range); the last row of
+    Rows are range-partitioned on (key, order) and checkpointed, so one key may span
+    several ranges and no task holds a whole key. ``lead`` works inside each (key, range); the last row of
     a range takes the first value of the key's next range from a table with one row
     per (key, range).
     """
     spark = df.sparkSession
     ranges = ranges or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(ranges, key, *order).withColumn("_pid", F.spark_partition_id())
+    # The ranged rows feed both the in-range lookups and the per-range table; a reliable
+    # checkpoint fixes each row's range once, so both read the same assignment, also
+    # after an executor is lost.
+    ranged = cut_lineage(df.repartitionByRange(ranges, key, *order).withColumn("_pid", F.spark_partition_id()))
     w = Window.partitionBy(key, "_pid").orderBy(*order)
     inner = ranged.withColumn("_next", F.lead(value).over(w)).withColumn("_has_next", F.lead(F.lit(1)).over(w).isNotNull())
     first = F.struct(*[F.col(o) for o in order], F.col(value).alias("_v"))
