@@ -25,6 +25,7 @@ from pyspark.sql.window import Window
 
 from parity.functions.columns import col, quote, require, sql_literal
 from parity.functions.equality import NUMERIC
+from parity.session import cut_lineage
 
 PROFILE_SCHEMA = (
     "column_name string, data_type string, row_count bigint, null_count bigint, distinct_count bigint, "
@@ -104,7 +105,9 @@ def exact_quantiles(
         .groupBy("ci", "v")
         .agg(F.count(F.lit(1)).alias("n"))
     )
-    ranged = counts.repartitionByRange(ranges, "ci", "v").withColumn("pid", F.spark_partition_id())
+    # Both the per-range totals and the final scan read the ranges: a reliable checkpoint
+    # fixes each value's range once (and survives the loss of an executor).
+    ranged = cut_lineage(counts.repartitionByRange(ranges, "ci", "v").withColumn("pid", F.spark_partition_id()))
     blocks = ranged.groupBy("ci", "pid").agg(F.sum("n").alias("bn"), F.min("v").alias("bmin"))
     w = Window.partitionBy("ci").orderBy("bmin").rowsBetween(Window.unboundedPreceding, -1)
     blocks = blocks.withColumn("before", F.coalesce(F.sum("bn").over(w), F.lit(0)))
