@@ -400,10 +400,16 @@ def count_check_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def apply_declared_schema(spark: SparkSession, folder: str) -> DataFrame:
-    """listings_landed text typed under LST_L2W's declared target types, every row kept."""
+    """listings_landed text typed under LST_L2W's declared target types, every row kept.
+
+    Unknown declared type names are rejected before anything runs; the per-column
+    count of values that failed to parse is written as evidence of the run.
+    """
     m = _mapping(spark, folder, LISTING_MAPPING)
     landed = table(spark, folder, "listings_landed")
-    return typed_landing(landed, m, keep=["_file_name", "_ingested_at"])
+    typed = typed_landing(landed, m, keep=["_file_name", "_ingested_at"])
+    write_evidence(apply_declared_schema_failures(spark, folder), RunContext.for_session(spark), "parse_failures", "apply_declared_schema")
+    return typed
 
 
 def apply_declared_schema_failures(spark: SparkSession, folder: str) -> DataFrame:

@@ -18,6 +18,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from parity.functions.columns import resolve
 from parity.operators import compare, fingerprint, profile, quality, schema
 from parity.operators.compare import CONTENT_SCHEMA, SOURCE_ONLY, TARGET_ONLY, KeyedDiff
 from parity.operators.mapping import Mapping, expected_definition, expected_target, map_target_projection
@@ -159,8 +160,10 @@ def null_check(
         _record(spark, ctx, case_name, "null", None, t0, history)
         raise
     passed = all(r["matched"] for r in rows)
+    result = spark.createDataFrame(rows, NULL_SCHEMA)
+    write_evidence(result, ctx, "null_counts", case_name)
     seconds = _record(spark, ctx, case_name, "null", passed, t0, history)
-    return CheckResult(case_name, "null", passed, seconds, spark.createDataFrame(rows, NULL_SCHEMA), {})
+    return CheckResult(case_name, "null", passed, seconds, result, {})
 
 
 def fingerprint_check(
@@ -205,6 +208,10 @@ def mapping_check(
     keys = keys or mapping.primary_keys(layer)
     if not keys:
         raise ValueError(f"mapping {mapping.mapping_id} declares no key; pass keys")
+    if text_source and mapping.layers.get("stage"):
+        undeclared = [c.name for c in mapping.layers["stage"] if resolve(source.columns, c.name) is None]
+        if undeclared:
+            raise ValueError(f"landed data lacks declared stage column(s) {undeclared}")
     expected = expected_target(source, mapping, lookups, target_layer=layer, text_source=text_source)
     actual = map_target_projection(target, mapping)
     definition = spark.createDataFrame([json.dumps(d) for d in expected_definition(mapping, layer)], "string").toDF("definition")
@@ -245,6 +252,8 @@ def quality_suite(
     result = spark.createDataFrame(rows, quality.RESULT_SCHEMA)
     write_evidence(result.withColumn("evaluated_at", F.lit(dt.datetime.now(dt.timezone.utc))), ctx, "quality_results", case_name)
     passed = all(r["passed"] for r in rows)
+    totals = [(len(rows), sum(1 for r in rows if r["passed"]), sum(1 for r in rows if not r["passed"]))]
+    write_evidence(spark.createDataFrame(totals, "rules bigint, passed bigint, failed bigint"), ctx, "quality_totals", case_name)
     seconds = _record(spark, ctx, case_name, "quality", passed, t0, history)
     return CheckResult(case_name, "quality", passed, seconds, result, {})
 

@@ -26,7 +26,8 @@ A suite is a dict (or a JSON / YAML file holding one)::
 Each case runs on its own, several at a time: an error fails that case as 'Execution
 Error' (with the error text) and the rest go on. Every finished case is appended to the run history
 at once, so a stopped run resumes with the same run id and skips the cases already
-recorded. The case summaries are the only data that reach the driver.
+recorded. A finished run also appends its start, end, duration and totals to the
+suite table. The case summaries are the only data that reach the driver.
 
 Command line (``spark-submit -m parity.plans.suite`` or ``python -m parity.plans.suite``)::
 
@@ -48,7 +49,7 @@ from pyspark.sql import functions as F
 from parity.operators.mapping import load_mapping
 from parity.plans import jobs
 from parity.sources.readers import read
-from parity.sources.sinks import ERROR, FAILED, PASSED, RunContext, append_history, history_row, read_history
+from parity.sources.sinks import ERROR, FAILED, PASSED, RunContext, append_history, append_suite_record, history_row, read_history
 from parity.sources.spec import DatasetSpec
 
 CHECK_TYPES = ("content", "count", "duplicate", "null", "fingerprint", "mapping")
@@ -215,6 +216,7 @@ def run_suite(
     cases = select_cases(data, check_type, names)
     with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
         out = list(pool.map(one, cases))
+    append_suite_record(spark, ctx, data.get("name", "suite"), started, [row[2] for row in out])
     return spark.createDataFrame(out, RESULT_SCHEMA)
 
 

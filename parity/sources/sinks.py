@@ -114,6 +114,21 @@ def append_history(spark: SparkSession, ctx: RunContext, rows: list[dict]) -> No
         )
 
 
+SUITE_SCHEMA = (
+    "run_id bigint, suite_name string, protocol_start timestamp, protocol_end timestamp, protocol_runtime string, "
+    "total bigint, passed bigint, failed bigint, run_date date"
+)
+
+
+def append_suite_record(spark: SparkSession, ctx: RunContext, suite_name: str, start: dt.datetime, statuses: list[str]) -> None:
+    """Append one row per finished suite run: its start, end, duration and case totals."""
+    end = dt.datetime.now(dt.timezone.utc)
+    passed = sum(1 for s in statuses if s == PASSED)
+    row = (ctx.run_id, suite_name, start, end, format_runtime((end - start).total_seconds()), len(statuses), passed, len(statuses) - passed, start.date())
+    with _HISTORY_LOCK:
+        spark.createDataFrame([row], SUITE_SCHEMA).coalesce(1).write.mode("append").partitionBy("run_date").parquet(f"{ctx.root}/suites")
+
+
 def read_history(spark: SparkSession, ctx: RunContext) -> DataFrame:
     return spark.read.schema(HISTORY_SCHEMA).parquet(ctx.history_path)
 
