@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from parity.functions.columns import col, require
+from parity.functions.columns import col, quote, require
 
 PAIR_BASE = 1 << 16
 
@@ -36,12 +36,14 @@ def flatten_nested(df: DataFrame) -> DataFrame:
         df = df.select(*cols)
 
 
-def _cell_text(c, dtype: T.DataType):
+def _cell_text_sql(name: str, dtype: T.DataType) -> str:
+    """SQL text of a cell as text: -0.0 folded into 0.0, maps as sorted entries."""
+    c = quote(name)
     if isinstance(dtype, (T.DoubleType, T.FloatType)):
-        c = F.when(c == 0, F.lit(0.0).cast(dtype)).otherwise(c)
+        c = f"CASE WHEN {c} = 0 THEN CAST(0.0 AS {dtype.simpleString()}) ELSE {c} END"
     if isinstance(dtype, T.MapType):
-        c = F.array_sort(F.map_entries(c))
-    return c.cast("string")
+        c = f"array_sort(map_entries({c}))"
+    return f"CAST({c} AS STRING)"
 
 
 def key_discovery(df: DataFrame, max_size: int = 2) -> DataFrame:
@@ -58,8 +60,8 @@ def key_discovery(df: DataFrame, max_size: int = 2) -> DataFrame:
         raise ValueError("key discovery supports sets of one or two columns")
     spark = df.sparkSession
     fields = df.schema.fields
-    texts = {f.name: _cell_text(col(f.name), f.dataType) for f in fields}
-    singles = df.select(F.inline(F.array(*[F.struct(F.lit(i).alias("ci"), texts[f.name].alias("v")) for i, f in enumerate(fields)])))
+    texts = {f.name: _cell_text_sql(f.name, f.dataType) for f in fields}
+    singles = df.selectExpr(f"inline(array({', '.join(f'struct({i} AS ci, {texts[f.name]} AS v)' for i, f in enumerate(fields))}))")
     per_value = singles.groupBy("ci", "v").agg(F.count(F.lit(1)).alias("n"))
     stats = per_value.groupBy("ci").agg(F.count(F.lit(1)).alias("distinct"), F.max("n").alias("most")).collect()
     rows_total = df.count()
@@ -74,8 +76,8 @@ def key_discovery(df: DataFrame, max_size: int = 2) -> DataFrame:
         if pairs:
             # Pair k of columns (a, b) is coded as a * PAIR_BASE + b; the code array folds to
             # one literal, and one transform emits each row's (pair, a value, b value) cells.
-            values = df.select(F.array(*[texts[f.name] for f in fields]).alias("_v"))
-            codes = F.array(*[F.lit(a * PAIR_BASE + b) for a, b in pairs])
+            values = df.selectExpr(f"array({', '.join(texts[f.name] for f in fields)}) AS _v")
+            codes = F.expr(f"array({', '.join(str(a * PAIR_BASE + b) for a, b in pairs)})")
             cells = F.transform(
                 codes,
                 lambda code: F.struct(
