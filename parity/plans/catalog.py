@@ -610,14 +610,8 @@ def stream_landing_file_counts(spark: SparkSession, folder: str) -> DataFrame:
     path = f"{folder.rstrip('/')}/listings_landed.parquet"
     stream = monitors.read_stream(spark, path, spark.read.parquet(path).schema)
     base, out, checkpoint = _stream_paths(spark, "landing_file_counts")
-    monitors.run_stream(monitors.landing_file_counts_stream(stream, m), out, checkpoint)
-    monitors.run_append_stream(monitors.rejected_rows(stream, m), f"{base}/quarantine", f"{base}/quarantine_checkpoint")
-    return monitors.latest_per_key(
-        spark,
-        out,
-        ["_file_name"],
-        "_file_name string, rows bigint, null_id_rows bigint, unparseable_rows bigint, first_ingested_at timestamp, last_ingested_at timestamp",
-    )
+    monitors.run_landing_intake(stream, m, out, f"{base}/quarantine", checkpoint)
+    return monitors.landing_file_counts(spark, out)
 
 
 def stream_records_latest(spark: SparkSession, folder: str) -> DataFrame:

@@ -2,11 +2,12 @@
 
 Every stream here reads a table's files with the file source, whose checkpoint logs
 the files already taken: a restart with the same checkpoint neither loses nor repeats
-a file. Aggregating streams keep their per-key state in the state store and emit
-changed keys in update mode; ``foreachBatch`` writes each micro-batch's output under a
-folder named by its batch id with overwrite, so a batch replayed after a failure
-rewrites the same folder instead of adding to it. The current result is the latest
-row per key across those folders (see :func:`latest_per_key`).
+a file. ``foreachBatch`` writes each micro-batch's output under a folder named by its
+batch id with overwrite, so a batch replayed after a failure rewrites the same folder
+instead of adding to it. Aggregating streams either keep per-key state in the state
+store and emit changed keys in update mode (the current result is then the latest row
+per key across the folders, see :func:`latest_per_key`), or stay stateless and write
+per-batch partial aggregates that merge exactly on read (the landing intake).
 
 ``run_stream`` drives a stream to the end of the available data
 (``trigger(availableNow=True)``) and returns when it is done, which is how scheduled
@@ -66,19 +67,6 @@ def run_stream(stream: DataFrame, output: str, checkpoint: str, mode: str = "upd
         raise RuntimeError(str(query.exception()))
 
 
-def run_append_stream(stream: DataFrame, output: str, checkpoint: str) -> None:
-    """Run a stateless stream into a Parquet file sink (exactly-once through its own log)."""
-    query = (
-        stream.writeStream.format("parquet")
-        .option("path", output)
-        .option("checkpointLocation", checkpoint)
-        .outputMode("append")
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
-
-
 def latest_per_key(spark: SparkSession, output: str, keys: list[str], schema: str) -> DataFrame:
     """The latest emitted row per key across the epoch folders of an update-mode stream."""
     try:
@@ -92,7 +80,10 @@ def latest_per_key(spark: SparkSession, output: str, keys: list[str], schema: st
 
 # ----------------------------------------------------------------- landed files
 def landing_file_counts_stream(landed: DataFrame, mapping: Mapping) -> DataFrame:
-    """Per landed file: rows, missing ids, rows with unparseable values, first and last ingest."""
+    """Per landed file: rows, missing ids, rows with unparseable values, first and last ingest.
+
+    Works on a whole table, a micro-batch or a stream alike.
+    """
     trimmed_id = F.trim(col("id"))
     null_id = trimmed_id.isNull() | (trimmed_id == "")
     flags = [f for _, f in unparseable_flags(landed, mapping)]
@@ -108,6 +99,41 @@ def landing_file_counts_stream(landed: DataFrame, mapping: Mapping) -> DataFrame
     )
 
 
+def run_landing_intake(landed: DataFrame, mapping: Mapping, output: str, quarantine: str, checkpoint: str) -> None:
+    """One stateless stream over landed files: per-batch file counts and rejected rows.
+
+    Each micro-batch writes its per-file partial counts under ``output/epoch=<id>`` and
+    its rejected rows under ``quarantine/epoch=<id>`` (overwrite, so a replay rewrites
+    them). No state is kept between batches; :func:`landing_file_counts` merges the
+    partial counts, which sum and take extremes exactly however the files were batched.
+    """
+
+    def write(batch: DataFrame, epoch: int) -> None:
+        batch = batch.persist()
+        try:
+            landing_file_counts_stream(batch, mapping).write.mode("overwrite").parquet(f"{output}/epoch={epoch}")
+            rejected_rows(batch, mapping).write.mode("overwrite").parquet(f"{quarantine}/epoch={epoch}")
+        finally:
+            batch.unpersist()
+
+    query = landed.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write).trigger(availableNow=True).start()
+    query.awaitTermination()
+    if query.exception() is not None:
+        raise RuntimeError(str(query.exception()))
+
+
+def landing_file_counts(spark: SparkSession, output: str) -> DataFrame:
+    """Per landed file, the partial counts of all batches merged."""
+    partials = spark.read.parquet(output)
+    return partials.groupBy("_file_name").agg(
+        F.sum("rows").cast("bigint").alias("rows"),
+        F.sum("null_id_rows").cast("bigint").alias("null_id_rows"),
+        F.sum("unparseable_rows").cast("bigint").alias("unparseable_rows"),
+        F.min("first_ingested_at").alias("first_ingested_at"),
+        F.max("last_ingested_at").alias("last_ingested_at"),
+    )
+
+
 def rejected_rows(landed: DataFrame, mapping: Mapping) -> DataFrame:
     """Landed rows with a missing id or a value that fails its declared type, with the reason."""
     trimmed_id = F.trim(col("id"))

@@ -143,3 +143,28 @@ def test_upsert_latest_ingest_wins_across_runs(spark, compact_every):
     table = {r["id"]: (r["price"], r["cur"]) for r in upsert_landed(*args).collect()}
     assert table == {"a": (2.5, "USD"), "b": (None, "EUR")}
     assert spark.read.parquet(f"{tmp}/quarantine").count() == 1
+
+
+def test_landing_intake_merges_batches_exactly(spark):
+    from parity.operators.mapping import DeclaredColumn, Mapping, Rule
+
+    mp = Mapping(
+        "M",
+        [Rule(1, "id", "id", "direct"), Rule(2, "rooms", "rooms", "direct")],
+        {"target": [DeclaredColumn("id", "string"), DeclaredColumn("rooms", "integer")]},
+    )
+    tmp = scratch()
+    landed = f"{tmp}/landed"
+    import datetime as dt
+
+    t0 = dt.datetime(2025, 1, 1)
+    schema = "id string, rooms string, _file_name string, _ingested_at timestamp"
+    spark.createDataFrame([("a", "1", "f1", t0), (" ", "2", "f1", t0), ("b", "N/A", "f2", t0)], schema).write.mode("append").parquet(landed)
+    args = (mp, f"{tmp}/out", f"{tmp}/quarantine", f"{tmp}/cp")
+    monitors.run_landing_intake(monitors.read_stream(spark, landed, spark.read.parquet(landed).schema), *args)
+    # a second file of f1 rows arrives; the restarted stream takes only the new file
+    spark.createDataFrame([(None, "", "f1", t0 + dt.timedelta(hours=1))], schema).write.mode("append").parquet(landed)
+    monitors.run_landing_intake(monitors.read_stream(spark, landed, spark.read.parquet(landed).schema), *args)
+    got = {r["_file_name"]: (r["rows"], r["null_id_rows"], r["unparseable_rows"]) for r in monitors.landing_file_counts(spark, f"{tmp}/out").collect()}
+    assert got == {"f1": (3, 2, 0), "f2": (1, 0, 1)}
+    assert spark.read.parquet(f"{tmp}/quarantine").count() == 3
