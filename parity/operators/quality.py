@@ -28,7 +28,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from parity.functions.columns import col, resolve
+from parity.functions.columns import col, quote, resolve, sql_literal
 
 ROW_CHECKS = ("length", "null", "notbenull", "unique", "distinctset", "regexp", "regexplist")
 TABLE_CHECKS = ("columncount", "columnorder", "sum")
@@ -153,16 +153,33 @@ def unexpected(rule: QualityRule, c: Column) -> Column:
     raise ValueError(f"{rule.dq_check} is not a row-level condition")
 
 
-def _rule_row(rule: QualityRule, element: Column, unexpected_n: Column | None, observed: Column, passed: Column) -> Column:
-    return F.struct(
-        F.lit(rule.rule_id).cast("int").alias("rule_id"),
-        F.lit(rule.table_name).alias("table_name"),
-        F.lit(rule.dq_check).alias("dq_check"),
-        F.lit(rule.column_name).alias("column_name"),
-        element.cast("bigint").alias("element_count"),
-        (unexpected_n if unexpected_n is not None else F.lit(None)).cast("bigint").alias("unexpected_count"),
-        observed.cast("string").alias("observed"),
-        passed.alias("passed"),
+def unexpected_sql(rule: QualityRule, c: str) -> str:
+    """SQL text of :func:`unexpected` for the column expression ``c``."""
+    k = rule.kind
+    if k == "null":
+        return f"{c} IS NOT NULL"
+    if k == "notbenull":
+        return f"{c} IS NULL"
+    if k == "length":
+        return f"({c} IS NOT NULL AND NOT (length({c}) BETWEEN {rule.args['lo']} AND {rule.args['hi']}))"
+    if k == "regexp":
+        return f"({c} IS NOT NULL AND NOT ({c} RLIKE {sql_literal(rule.args['pattern'])}))"
+    if k == "regexplist":
+        any_match = " OR ".join(f"{c} RLIKE {sql_literal(p)}" for p in rule.args["patterns"])
+        return f"({c} IS NOT NULL AND NOT ({any_match}))"
+    if k == "distinctset":
+        values = ", ".join(sql_literal(v) for v in rule.args["values"]) or "NULL"
+        return f"({c} IS NOT NULL AND NOT (CAST({c} AS STRING) IN ({values})))"
+    raise ValueError(f"{rule.dq_check} is not a row-level condition")
+
+
+def _row_sql(rule: QualityRule, unexpected_n: str | None, observed: str, passed: str) -> str:
+    """SQL text of one result row as a struct."""
+    return (
+        f"struct(CAST({rule.rule_id} AS INT) AS rule_id, {sql_literal(rule.table_name)} AS table_name, "
+        f"{sql_literal(rule.dq_check)} AS dq_check, {sql_literal(rule.column_name)} AS column_name, "
+        f"CAST(_rows AS BIGINT) AS element_count, CAST({unexpected_n or 'NULL'} AS BIGINT) AS unexpected_count, "
+        f"CAST({observed} AS STRING) AS observed, {passed} AS passed)"
     )
 
 
@@ -176,22 +193,25 @@ def evaluate_table(df: DataFrame, rules: list[QualityRule], group_by: list[str]
     cols = df.columns
     aggs: list[Column] = [F.count(F.lit(1)).alias("_rows")]
     uniques: list[tuple[int, QualityRule, str]] = []
-    rows: list = []
+    rows: list[str] = []
     for i, r in enumerate(rules):
         if r.kind in ("columncount", "columnorder"):
             continue
         name = resolve(cols, r.column_name)
         if name is None:
             continue
-        c = col(name)
+        c = quote(name)
         if r.kind == "unique":
             uniques.append((i, r, name))
         elif r.kind == "sum":
-            aggs.append(F.sum(c).alias(f"_v{i}"))
+            aggs.append(F.expr(f"sum({c}) AS _v{i}"))
         else:
-            aggs.append(F.count_if(unexpected(r, c)).alias(f"_u{i}"))
+            aggs.append(F.expr(f"count_if({unexpected_sql(r, c)}) AS _u{i}"))
             if r.kind == "distinctset":
-                aggs += [F.max((c.cast("string") == v).cast("int")).alias(f"_p{i}_{j}") for j, v in enumerate(r.args["values"])]
+                aggs += [
+                    F.expr(f"max(CAST(CAST({c} AS STRING) = {sql_literal(v)} AS INT)) AS _p{i}_{j}")
+                    for j, v in enumerate(r.args["values"])
+                ]
     parts = [df.groupBy(*groups).agg(*aggs) if groups else df.agg(*aggs)]
     for i, r, name in uniques:
         repeated = (
@@ -208,29 +228,27 @@ def evaluate_table(df: DataFrame, rules: list[QualityRule], group_by: list[str]
         stacked = stacked.unionByName(p_, allowMissingColumns=True)
     values = [c for c in stacked.columns if c not in group_by]
     base = stacked.groupBy(*groups).agg(*[F.max(c).alias(c) for c in values]) if len(parts) > 1 else parts[0]
-    element = F.col("_rows")
     for i, r in enumerate(rules):
         name = resolve(cols, r.column_name)
         if r.kind == "columncount":
             n = len(cols)
-            rows.append(_rule_row(r, element, None, F.lit(str(n)), F.lit(n == r.args["n"])))
+            rows.append(_row_sql(r, None, sql_literal(str(n)), "true" if n == r.args["n"] else "false"))
         elif r.kind == "columnorder":
-            rows.append(_rule_row(r, element, None, F.lit(",".join(cols)), F.lit(cols == r.args["names"])))
+            rows.append(_row_sql(r, None, sql_literal(",".join(cols)), "true" if cols == r.args["names"] else "false"))
         elif name is None:
-            rows.append(_rule_row(r, element, None, F.lit(NOT_FOUND), F.lit(False)))
+            rows.append(_row_sql(r, None, sql_literal(NOT_FOUND), "false"))
         elif r.kind == "sum":
-            s = F.col(f"_v{i}")
-            rows.append(_rule_row(r, element, None, s, F.coalesce(s.between(r.args["lo"], r.args["hi"]), F.lit(False))))
+            rows.append(_row_sql(r, None, f"_v{i}", f"coalesce(_v{i} BETWEEN {r.args['lo']!r} AND {r.args['hi']!r}, false)"))
         else:
-            u = F.coalesce(F.col(f"_u{i}"), F.lit(0))
-            passed = u == 0
+            u = f"coalesce(_u{i}, 0)"
+            passed = f"({u} = 0)"
             if r.kind == "distinctset" and r.args["values"]:
-                present = reduce(lambda a, b: a & b, [F.coalesce(F.col(f"_p{i}_{j}"), F.lit(0)) == 1 for j in range(len(r.args["values"]))])
-                passed = passed & present
-            rows.append(_rule_row(r, element, u, F.lit(None), passed))
+                present = " AND ".join(f"coalesce(_p{i}_{j}, 0) = 1" for j in range(len(r.args["values"])))
+                passed = f"({passed} AND {present})"
+            rows.append(_row_sql(r, u, "NULL", passed))
     if not rows:
         raise ValueError("no rules to evaluate")
-    return base.select(*groups, F.inline(F.array(*rows)))
+    return base.select(*groups, F.expr(f"inline(array({', '.join(rows)}))"))
 
 
 def evaluate_suite(tables: dict[str, DataFrame], rules: list[QualityRule]) -> DataFrame:
@@ -274,12 +292,12 @@ def violation_samples(df: DataFrame, rules: list[QualityRule], limit: int = 10)
         if r.kind == "unique":
             uniques.append((r, name))
             continue
-        c = col(name)
-        cells.append(F.struct(F.lit(r.rule_id).alias("rule_id"), c.cast("string").alias("value"), unexpected(r, c).alias("bad")))
+        c = quote(name)
+        cells.append(f"struct({r.rule_id} AS rule_id, CAST({c} AS STRING) AS value, {unexpected_sql(r, c)} AS bad)")
     parts = []
     if cells:
         parts.append(
-            df.select(F.inline(F.filter(F.array(*cells), lambda x: x["bad"])))
+            df.selectExpr(f"inline(filter(array({', '.join(cells)}), x -> x.bad))")
             .groupBy("rule_id", "value")
             .agg(F.count(F.lit(1)).alias("occurrences"))
         )
