@@ -69,3 +69,23 @@ def test_suite_reports_every_case(spark, sf001):
     assert len(out) == 8 and out["broken_case"]["status"] == "Execution Error"
     assert out["content_check_job"]["check_type"] == "content"
     assert all(r["status"] in ("Passed", "Failed") for n, r in out.items() if n != "broken_case")
+
+
+def test_runtime_quantiles_within_rank_tolerance(spark, sf001):
+    import math
+
+    from parity.functions.runtime import runtime_seconds
+
+    hist = catalog.table(spark, sf001, "run_history").dropDuplicates()
+    parsed = hist.select("case_name", runtime_seconds(F.col("runtime")).alias("s")).where(F.col("s").isNotNull())
+    values = {}
+    for r in parsed.collect():
+        values.setdefault(r["case_name"], []).append(r["s"])
+    for r in catalog.history_case_runtime_quantiles(spark, sf001).collect():
+        v = sorted(values[r["case_name"]])
+        assert r["runs"] == len(v)
+        slack = max(1, math.ceil(0.01 * len(v)))
+        for p, got in ((0.5, r["p50_seconds"]), (0.95, r["p95_seconds"])):
+            exact_rank = max(1, math.ceil(p * len(v)))
+            ranks = [i + 1 for i, x in enumerate(v) if x == got]
+            assert ranks and min(abs(k - exact_rank) for k in ranks) <= slack
