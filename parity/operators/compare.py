@@ -24,7 +24,6 @@ Equality. Cells are equal when both are NULL or equal exactly, with NaN equal to
 
 from __future__ import annotations
 
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -399,22 +398,29 @@ def recon_duplicates(source: DataFrame, target: DataFrame, keys: list[str]) -> D
     )
 
 
-def _null_safe_condition(left: DataFrame, right: DataFrame, pairs: list[tuple[str, str]]) -> Column:
-    return reduce(lambda a, b: a & b, [left[s].eqNullSafe(right[t]) for s, t in pairs])
+def _one_sided_rows(left: DataFrame, right: DataFrame, left_keys: list[str], right_keys: list[str]) -> DataFrame:
+    """Rows of ``left`` whose key (compared null-safely) occurs in no row of ``right``.
+
+    Both sides carry the same null-free key columns the keyed diff uses, so the
+    distinct right-hand keys are already partitioned the way the anti join needs and
+    only the left rows are shuffled.
+    """
+    names = key_columns(len(left_keys))
+    keys = right.selectExpr(*_key_parts_sql(right, right_keys)).distinct()
+    rows = left.selectExpr("*", *_key_parts_sql(left, left_keys))
+    return rows.join(keys, on=names, how="left_anti").drop(*names)
 
 
 def recon_source_only(source: DataFrame, target: DataFrame, keys) -> DataFrame:
     """Every source row (all repeats) whose key occurs in no target row; keys null-safe."""
     p = pair_columns(source, target, keys)
-    t_keys = target.select(*[col(t) for _, t in p.keys]).distinct()
-    return source.join(t_keys, _null_safe_condition(source, t_keys, p.keys), "left_anti")
+    return _one_sided_rows(source, target, [s for s, _ in p.keys], [t for _, t in p.keys])
 
 
 def recon_target_only(source: DataFrame, target: DataFrame, keys) -> DataFrame:
     """Every target row (all repeats) whose key occurs in no source row; keys null-safe."""
     p = pair_columns(source, target, keys)
-    s_keys = source.select(*[col(s) for s, _ in p.keys]).distinct()
-    return target.join(s_keys, _null_safe_condition(target, s_keys, [(t, s) for s, t in p.keys]), "left_anti")
+    return _one_sided_rows(target, source, [t for _, t in p.keys], [s for s, _ in p.keys])
 
 
 def recon_column_overlap(source: DataFrame, target: DataFrame, keys) -> DataFrame:
