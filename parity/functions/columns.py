@@ -13,9 +13,21 @@ def quote(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def _escapes_processed() -> bool:
+    """Whether the active session reads backslashes in SQL string literals as escapes."""
+    from pyspark.sql import SparkSession
+
+    spark = SparkSession.getActiveSession()
+    if spark is None:
+        return True
+    return spark.conf.get("spark.sql.parser.escapedStringLiterals", "false").lower() != "true"
+
+
 def sql_literal(text: str) -> str:
-    """A Spark SQL string literal holding ``text``."""
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    """A Spark SQL string literal holding ``text``, under the session's literal rules."""
+    if "\\" in text and _escapes_processed():
+        text = text.replace("\\", "\\\\")
+    return "'" + text.replace("'", "\\'") + "'"
 
 
 def col(name: str) -> Column:
