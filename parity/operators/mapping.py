@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from parity.functions.columns import col, resolve
+from parity.functions.columns import col, quote, resolve, sql_literal
 from parity.functions.types import declared_type, sized_type_text
 
 DIRECT, DERIVED, LOOKUP, AUTOGENERATED, EXCLUDED = "direct", "derived", "lookup", "autogenerated", "excluded"
@@ -228,12 +228,26 @@ def typed_text(c: Column, dtype: T.DataType) -> Column:
     return c.try_cast(dtype)
 
 
-def _cast(c: Column, s_type: T.DataType, t_type: T.DataType, text_source: bool) -> Column:
+# Text a landed date must match before it is cast: ISO year-month-day.
+ISO_DATE_PATTERN = r"^\d{4}-\d{2}-\d{2}$"
+
+
+def typed_text_sql(expr: str, dtype: T.DataType) -> str:
+    """SQL text of :func:`typed_text` for the (already trimmed) text expression ``expr``."""
+    present = f"NULLIF({expr}, '')"
+    if isinstance(dtype, T.StringType):
+        return present
+    if isinstance(dtype, T.DateType):
+        return f"CASE WHEN {expr} RLIKE {sql_literal(ISO_DATE_PATTERN)} THEN TRY_CAST({expr} AS DATE) END"
+    return f"TRY_CAST({present} AS {dtype.simpleString()})"
+
+
+def _cast_sql(expr: str, s_type: T.DataType, t_type: T.DataType, text_source: bool) -> str:
     if text_source and isinstance(s_type, T.StringType):
-        return typed_text(c, t_type)
+        return typed_text_sql(expr, t_type)
     if s_type == t_type:
-        return c
-    return c.try_cast(t_type)
+        return expr
+    return f"TRY_CAST({expr} AS {t_type.simpleString()})"
 
 
 def expected_target(
@@ -302,23 +316,20 @@ def expected_target(
         right = _size_checked(lk.select(col(lk_join).alias(f"__lk{j}"), *returns), LOOKUP_BROADCAST_ROWS)
         df = df.join(right, F.col(f"__j{j}") == F.col(f"__lk{j}"), "left")
 
+    types = {f.name: f.dataType for f in df.schema.fields}
     out = []
     for i, r in enumerate(rules):
-        target = mapping.declared(target_layer, r.target_column)
-        t_type = target.spark_type
-        if r.kind == DIRECT:
-            s_type = src_types[resolve(src_cols, r.source_column)]
-        else:
-            s_type = df.schema[f"__e{i}"].dataType
-        c = F.col(f"__e{i}")
+        t_type = mapping.declared(target_layer, r.target_column).spark_type
+        s_type = src_types[resolve(src_cols, r.source_column)] if r.kind == DIRECT else types[f"__e{i}"]
+        c = f"__e{i}"
         if mapping.trim_strings and isinstance(s_type, T.StringType) and (isinstance(t_type, T.StringType) or text_source):
-            c = F.trim(c)
-        c = _cast(c, s_type, t_type, text_source)
+            c = f"trim({c})"
+        c = _cast_sql(c, s_type, t_type, text_source)
         case = r.convert_case or mapping.default_case
         if case in ("U", "L") and isinstance(t_type, T.StringType):
-            c = F.upper(c) if case == "U" else F.lower(c)
-        out.append(c.alias(r.target_column))
-    return df.select(*out)
+            c = f"{'upper' if case == 'U' else 'lower'}({c})"
+        out.append(f"{c} AS {quote(r.target_column)}")
+    return df.selectExpr(*out)
 
 
 def map_target_projection(target: DataFrame, mapping: Mapping) -> DataFrame:
@@ -372,12 +383,12 @@ def typed_landing(
     for r in mapping.compared_rules:
         name = resolve(landed.columns, r.source_column or r.target_column)
         t_type = mapping.declared(target_layer, r.target_column).spark_type
-        c = typed_text(F.trim(col(name)), t_type)
+        c = typed_text_sql(f"trim({quote(name)})", t_type)
         case = r.convert_case or mapping.default_case
         if convert_case and case in ("U", "L") and isinstance(t_type, T.StringType):
-            c = F.upper(c) if case == "U" else F.lower(c)
-        cols.append(c.alias(r.target_column))
-    return landed.select(*cols, *[col(k) for k in keep])
+            c = f"{'upper' if case == 'U' else 'lower'}({c})"
+        cols.append(f"{c} AS {quote(r.target_column)}")
+    return landed.selectExpr(*cols, *[quote(k) for k in keep])
 
 
 def unparseable_flags(landed: DataFrame, mapping: Mapping, target_layer: str = "target") -> list[tuple[str, Column]]:
@@ -389,7 +400,7 @@ def unparseable_flags(landed: DataFrame, mapping: Mapping, target_layer: str = "
     for r in mapping.compared_rules:
         name = resolve(landed.columns, r.source_column or r.target_column)
         t_type = mapping.declared(target_layer, r.target_column).spark_type
-        trimmed = F.trim(col(name))
-        present = trimmed.isNotNull() & (trimmed != "")
-        out.append((r.target_column, present & typed_text(trimmed, t_type).isNull()))
+        trimmed = f"trim({quote(name)})"
+        flag = f"(NULLIF({trimmed}, '') IS NOT NULL AND {typed_text_sql(trimmed, t_type)} IS NULL)"
+        out.append((r.target_column, F.expr(flag)))
     return out
