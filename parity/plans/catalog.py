@@ -621,8 +621,8 @@ def stream_records_latest(spark: SparkSession, folder: str) -> DataFrame:
     path = f"{folder.rstrip('/')}/patient_records.parquet"
     stream = monitors.read_stream(spark, path, spark.read.parquet(path).schema)
     _, out, checkpoint = _stream_paths(spark, "records_latest")
-    monitors.run_stream(monitors.records_latest_stream(stream), out, checkpoint)
-    return monitors.latest_per_key(spark, out, ["patient_id"], "patient_id string, record_id bigint, received_at timestamp, records bigint")
+    monitors.run_partial_stream(stream, monitors.records_latest_stream, out, checkpoint)
+    return monitors.records_latest(spark, out)
 
 
 def stream_history_daily(spark: SparkSession, folder: str) -> DataFrame:
@@ -647,12 +647,10 @@ def stream_batch_reconcile(spark: SparkSession, folder: str) -> DataFrame:
     compared = [c for c in expected.columns if c != "id"]
     _, out, checkpoint = _stream_paths(spark, "batch_reconcile")
     try:
-        monitors.run_stream(monitors.batch_reconcile_stream(stream, expected, compared, "id"), out, checkpoint)
+        monitors.run_partial_stream(stream, lambda batch: monitors.batch_reconcile_stream(batch, expected, compared, "id"), out, checkpoint)
     finally:
         expected.unpersist()
-    return monitors.latest_per_key(
-        spark, out, ["batch_id"], "batch_id bigint, rows bigint, matched bigint, mismatched bigint, no_source bigint, first_load_ts timestamp"
-    )
+    return monitors.batch_reconcile(spark, out)
 
 
 LISTING_COLUMNS = [

@@ -122,6 +122,40 @@ def run_landing_intake(landed: DataFrame, mapping: Mapping, output: str, quarant
         raise RuntimeError(str(query.exception()))
 
 
+def run_partial_stream(stream: DataFrame, partial, output: str, checkpoint: str) -> None:
+    """Run a stateless stream that writes ``partial(batch)`` under ``output/epoch=<id>``.
+
+    ``partial`` turns one micro-batch into per-key partial aggregates that merge exactly
+    (sums, counts, extremes); a replayed batch overwrites its own folder.
+    """
+
+    def write(batch: DataFrame, epoch: int) -> None:
+        partial(batch).write.mode("overwrite").parquet(f"{output}/epoch={epoch}")
+
+    query = stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write).trigger(availableNow=True).start()
+    query.awaitTermination()
+    if query.exception() is not None:
+        raise RuntimeError(str(query.exception()))
+
+
+def records_latest(spark: SparkSession, output: str) -> DataFrame:
+    """Merge the per-batch partials of :func:`records_latest_stream`."""
+    parts = spark.read.parquet(output)
+    latest = F.max(F.struct("received_at", "record_id")).alias("_latest")
+    return parts.groupBy("patient_id").agg(latest, F.sum("records").cast("bigint").alias("records")).select(
+        "patient_id", F.col("_latest.record_id").alias("record_id"), F.col("_latest.received_at").alias("received_at"), "records"
+    )
+
+
+def batch_reconcile(spark: SparkSession, output: str) -> DataFrame:
+    """Merge the per-batch partials of :func:`batch_reconcile_stream`."""
+    parts = spark.read.parquet(output)
+    return parts.groupBy("batch_id").agg(
+        *[F.sum(c).cast("bigint").alias(c) for c in ("rows", "matched", "mismatched", "no_source")],
+        F.min("first_load_ts").alias("first_load_ts"),
+    )
+
+
 def landing_file_counts(spark: SparkSession, output: str) -> DataFrame:
     """Per landed file, the partial counts of all batches merged."""
     partials = spark.read.parquet(output)
@@ -145,7 +179,11 @@ def rejected_rows(landed: DataFrame, mapping: Mapping) -> DataFrame:
 
 # ----------------------------------------------------------------- nested records
 def records_latest_stream(records: DataFrame) -> DataFrame:
-    """Per patient: the latest record (largest received_at, ties by larger record_id) and the count."""
+    """Per patient: the latest record (largest received_at, ties by larger record_id) and the count.
+
+    Works on a stream with state, or on one micro-batch as a partial that
+    :func:`records_latest` merges.
+    """
     return records.groupBy("patient_id").agg(
         F.max(F.struct("received_at", "record_id")).alias("_latest"), F.count(F.lit(1)).alias("records")
     ).select("patient_id", F.col("_latest.record_id").alias("record_id"), F.col("_latest.received_at").alias("received_at"), "records")
@@ -192,10 +230,10 @@ def first_expected_rows(expected: DataFrame, key: str = "id") -> DataFrame:
 def batch_reconcile_stream(loaded: DataFrame, expected: DataFrame, compared: list[str], key: str = "id") -> DataFrame:
     """Per loaded batch: rows, matched, mismatched and no_source against the expected rows.
 
-    ``expected`` holds one row per key. The stream is joined to it (a stream-static
-    left join: Spark broadcasts or shuffles the static side by its measured size), each
-    row's compared columns are tested with cell equality, and the counts are kept per
-    batch_id in the state store.
+    ``expected`` holds one row per key. Each micro-batch is joined to it (Spark
+    broadcasts or shuffles the static side by its measured size), each row's compared
+    columns are tested with cell equality, and the counts per batch_id are written as
+    partials that :func:`batch_reconcile` merges.
     """
     e = expected.select(col(key).alias("_ek"), *[col(c).alias(f"_e_{c}") for c in compared], F.lit(True).alias("_has"))
     joined = loaded.join(e, col(key) == F.col("_ek"), "left")

@@ -108,12 +108,17 @@ def test_stream_restart_does_not_double_count(spark):
     df.where("record_id < 3").write.mode("append").parquet(src)
     schema = df.schema
     out, cp = f"{tmp}/out", f"{tmp}/cp"
-    monitors.run_stream(monitors.records_latest_stream(monitors.read_stream(spark, src, schema)), out, cp)
+    monitors.run_partial_stream(monitors.read_stream(spark, src, schema), monitors.records_latest_stream, out, cp)
     # a late record arrives in a new file; the restarted stream takes only that file
     df.where("record_id = 3").write.mode("append").parquet(src)
-    monitors.run_stream(monitors.records_latest_stream(monitors.read_stream(spark, src, schema)), out, cp)
-    got = {r["patient_id"]: (r["record_id"], r["records"]) for r in monitors.latest_per_key(spark, out, ["patient_id"], "patient_id string").collect()}
+    monitors.run_partial_stream(monitors.read_stream(spark, src, schema), monitors.records_latest_stream, out, cp)
+    got = {r["patient_id"]: (r["record_id"], r["records"]) for r in monitors.records_latest(spark, out).collect()}
     assert got == {"p1": (2, 2), "p2": (3, 1)}
+    # the stateful form over the same files gives the same answer
+    out2, cp2 = f"{tmp}/out2", f"{tmp}/cp2"
+    monitors.run_stream(monitors.records_latest_stream(monitors.read_stream(spark, src, schema)), out2, cp2)
+    got2 = {r["patient_id"]: (r["record_id"], r["records"]) for r in monitors.latest_per_key(spark, out2, ["patient_id"], "patient_id string").collect()}
+    assert got2 == got
 
 
 @pytest.mark.parametrize("compact_every", [0, 1])
