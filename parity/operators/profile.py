@@ -18,7 +18,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.window import Window
@@ -42,12 +42,6 @@ def _orderable(dtype: T.DataType) -> bool:
     return not isinstance(dtype, (T.MapType, T.ArrayType, T.StructType, T.BinaryType))
 
 
-def _normalised_text(c: Column, dtype: T.DataType) -> Column:
-    if isinstance(dtype, (T.DoubleType, T.FloatType)):
-        c = F.when(c == 0, F.lit(0.0).cast(dtype)).otherwise(c)
-    return c.cast("string")
-
-
 def _normalised_text_sql(name: str, dtype: T.DataType) -> str:
     """SQL text of a value as text, with -0.0 folded into 0.0."""
     c = quote(name)
@@ -151,13 +145,14 @@ def profile_columns(df: DataFrame, exact: bool = True, lg_k: int = 12) -> DataFr
             q = None
     else:
         aggs = [
-            F.hll_sketch_agg(_normalised_text(col(f.name), f.dataType), lg_k).alias(f"d{i}")
+            F.expr(f"hll_sketch_agg({_normalised_text_sql(f.name, f.dataType)}, {lg_k}) AS d{i}")
             for i, f in enumerate(fields)
             if _orderable(f.dataType)
         ]
         accuracy = 10000
+        quartiles = ", ".join(str(q) for q in QUARTILES)
         aggs += [
-            F.percentile_approx(col(c).cast("double"), list(QUARTILES), accuracy).alias(f"q{index[c]}") for c in numeric
+            F.expr(f"percentile_approx(CAST({quote(c)} AS DOUBLE), array({quartiles}), {accuracy}) AS q{index[c]}") for c in numeric
         ]
         one = df.agg(*aggs)
         distinct = one.select(

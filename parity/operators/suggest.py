@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
-from parity.functions.columns import col
+from parity.functions.columns import quote
 from parity.functions.equality import NUMERIC
 
 WEIGHTS = {"name": 0.5, "type": 0.2, "value": 0.3}
@@ -51,8 +51,8 @@ def name_similarity(a: str, b: str) -> float:
 
 def _sketches(df: DataFrame, lg_k: int) -> DataFrame:
     fields = df.schema.fields
-    one = df.agg(*[F.hll_sketch_agg(col(f.name).cast("string"), lg_k).alias(f"h{i}") for i, f in enumerate(fields)])
-    return one.select(F.inline(F.array(*[F.struct(F.lit(i).alias("idx"), F.col(f"h{i}").alias("sketch")) for i in range(len(fields))])))
+    one = df.agg(*[F.expr(f"hll_sketch_agg(CAST({quote(f.name)} AS STRING), {lg_k}) AS h{i}") for i, f in enumerate(fields)])
+    return one.selectExpr(f"inline(array({', '.join(f'struct({i} AS idx, h{i} AS sketch)' for i in range(len(fields)))}))")
 
 
 def mapping_suggest(source: DataFrame, target: DataFrame, lg_k: int = 12, min_score: float = 0.0) -> DataFrame:
