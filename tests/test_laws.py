@@ -89,3 +89,14 @@ def test_runtime_quantiles_within_rank_tolerance(spark, sf001):
             exact_rank = max(1, math.ceil(p * len(v)))
             ranks = [i + 1 for i, x in enumerate(v) if x == got]
             assert ranks and min(abs(k - exact_rank) for k in ranks) <= slack
+
+
+def test_flatten_row_count_per_record(spark, sf001):
+    records = catalog.table(spark, sf001, "patient_records").select("record_id", "addresses", "telecom").collect()
+    want = {}
+    for r in records:
+        addresses = r["addresses"] or []
+        per_address = sum(max(1, len(a["line"] or [])) if a is not None else 1 for a in addresses) if addresses else 1
+        want[r["record_id"]] = per_address * max(1, len(r["telecom"] or []))
+    got = {r["record_id"]: r["n"] for r in catalog.flatten_nested(spark, sf001).groupBy("record_id").agg(F.count(F.lit(1)).alias("n")).collect()}
+    assert got == want
