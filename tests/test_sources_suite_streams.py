@@ -173,3 +173,18 @@ def test_landing_intake_merges_batches_exactly(spark):
     got = {r["_file_name"]: (r["rows"], r["null_id_rows"], r["unparseable_rows"]) for r in monitors.landing_file_counts(spark, f"{tmp}/out").collect()}
     assert got == {"f1": (3, 2, 0), "f2": (1, 0, 1)}
     assert spark.read.parquet(f"{tmp}/quarantine").count() == 3
+
+
+def test_suite_command_line(spark, capsys):
+    from parity.plans.suite import main
+
+    tmp = scratch()
+    suite = suite_for(tmp, spark)
+    import yaml
+
+    path = f"{tmp}/suite.yaml"
+    with open(path, "w") as f:
+        yaml.safe_dump(suite, f)
+    main(["--suite", path, "--check-type", "content"])
+    lines = [json.loads(x) for x in capsys.readouterr().out.strip().splitlines()]
+    assert sorted(r["case_name"] for r in lines) == ["diff", "same"]
