@@ -26,6 +26,8 @@ SIMILARITY_PERCENT = 80
 #: A prime, so that an affine step through the registers is a permutation of them.
 REGISTERS = 127
 BANDS, BAND_ROWS = 25, 5
+#: Most documents and shingles in one block of a family whose groups are compared.
+BLOCK_DOCUMENTS, BLOCK_SHINGLES = 128, 200_000
 
 _EMPTY = np.uint64(0xFFFFFFFFFFFFFFFF)
 _STEP = np.random.default_rng(7).integers(1 << 62, 1 << 63, REGISTERS, dtype=np.uint64) | np.uint64(1)
@@ -125,14 +127,61 @@ def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return both.where(shared * 100 >= (sizes - shared) * percent).select("a", "b")
 
 
+def _links_between_groups(placed: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links (a, b) that join groups which share bands but have not met.
+
+    ``placed`` has (band, id, n, component). Groups that share bands form a family, say the
+    pages of one template: most of them are too different, which only a comparison shows.
+    A family is dealt out in blocks and every two blocks meet in one task, which counts the
+    shared shingles of all its documents by matrix products and returns only what joins
+    groups, at most one row per document.
+    """
+    ends = placed.groupBy("band").agg(F.min("component").alias("a"), F.max("component").alias("z")).where("a < z").select(_own_exchange("band").alias("key"), "a")
+    met = placed.join(ends, F.col("band") == F.col("key")).select("a", F.col("component").alias("b")).distinct()
+    families = connected_components(met).select(F.col("node").alias("component"), F.col("component").alias("family"))
+    members = placed.select("id", "n", "component").distinct().join(families, "component").select("id", "n", "component", "family")
+    members = stored(members, "near-duplicates")
+    blocks = F.ceil(F.greatest(F.count("*") / BLOCK_DOCUMENTS, F.sum("n") / BLOCK_SHINGLES)).cast("int")
+    sizes = members.groupBy("family").agg(blocks.alias("blocks")).select(_own_exchange("family").alias("key"), "blocks")
+    own = F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")
+    dealt = members.join(sizes, F.col("family") == F.col("key")).withColumn("own", own).withColumn("other", F.explode(F.expr("sequence(0, blocks - 1)")))
+    dealt = dealt.select("id", "component", "family", F.least("own", "other").alias("x"), F.greatest("own", "other").alias("y"))
+
+    def link(rows: pa.Table) -> pa.Table:
+        lists = rows.column("shingles").combine_chunks()
+        size = np.diff(lists.offsets.to_numpy())
+        _, column, count = np.unique(lists.flatten().to_numpy(), return_inverse=True, return_counts=True)
+        row, common = np.repeat(np.arange(len(size)), size), count > 1
+        row, column = row[common[column]], (np.cumsum(common) - 1)[column[common[column]]]
+        order = np.argsort(column, kind="stable")
+        row, column = row[order], column[order]
+        shared = np.zeros((len(size), len(size)))
+        for lo in range(0, int(common.sum()), 4096):
+            part = slice(*np.searchsorted(column, (lo, lo + 4096)))
+            has = np.zeros((len(size), 4096), dtype=np.float32)
+            has[row[part], column[part] - lo] = 1
+            shared += has @ has.T
+        ids, group = rows.column("id").to_numpy(), rows.column("component").to_numpy().copy()
+        close = shared * 100 >= (size[:, None] + size[None] - shared) * percent
+        found = []
+        for i, j in zip(*np.nonzero(np.triu(close, 1)), strict=True):
+            if group[i] != group[j]:
+                found.append((ids[i], ids[j]))
+                group[group == group[i]] = group[j]
+        return pa.table({k: pa.array([f[i] for f in found], pa.int64()) for i, k in enumerate("ab")})
+
+    whole = dealt.join(sets, "id").select("id", "component", "family", "x", "y", "shingles")
+    return whole.groupBy("family", "x", "y").applyInArrow(link, "a long, b long")
+
+
 def near_duplicate_groups(docs: DataFrame, words: int = SHINGLE_WORDS, percent: int = SIMILARITY_PERCENT) -> DataFrame:
     """(doc_id, n_shingles, component_id, kept) for each row of ``docs`` (doc_id, text).
 
     Two documents are linked if 100 times the shingles they share are at least ``percent``
     times the shingles of both. ``component_id`` is the least doc_id reachable over links.
     Texts with equal shingle sets are grouped first and compared as one. Of the others,
-    those sharing a band are compared with the band's most typical member, and then only
-    where groups have not met yet with each other, so large groups are never paired off.
+    those sharing a band are compared with the band's most typical member; then the groups
+    that share bands but were not joined are compared with each other in blocks.
     A NULL or empty text has no shingles and no links. Rows with the same doc_id are one
     document; a NULL doc_id is in no group and kept.
     """
@@ -155,12 +204,7 @@ def near_duplicate_groups(docs: DataFrame, words: int = SHINGLE_WORDS, percent:
     groups = connected_components(links)
 
     placed = weighted.join(groups, F.col("id") == F.col("node"), "left").select("band", "id", "n", F.coalesce("component", "id").alias("component"))
-    split = placed.groupBy("band").agg(F.min("component").alias("lo"), F.max("component").alias("hi")).where("lo < hi").select(_own_exchange("band").alias("key"))
-    apart = stored(placed.join(split, F.col("band") == F.col("key")).select("band", "id", "n", "component"), "near-duplicates")
-    other = apart.select(_own_exchange("band").alias("key"), F.col("id").alias("b"), F.col("n").alias("m"), F.col("component").alias("with"))
-    close = (F.col("component") < F.col("with")) & (F.least("n", "m") * 100 >= F.greatest("n", "m") * percent)
-    rest = apart.join(other, (F.col("band") == F.col("key")) & close).select(F.col("id").alias("a"), "b").distinct()
-    more = _linked(stored(rest, "near-duplicates"), sets, percent)
+    more = _links_between_groups(stored(placed, "near-duplicates"), sets, percent)
     groups = connected_components(links.union(more))
 
     same = texts.select("set_a", "set_b", F.col("one.doc_id").alias("id")).join(groups, F.col("id") == F.col("node"), "left")
