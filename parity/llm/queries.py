@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from parity.llm import contamination, language, near_duplicates, source_mix, token_files
+from parity.llm import contamination, language, near_duplicates, quality, similar_vectors, source_mix, token_files, toxicity, url_policy
 from parity.session import scratch_dir
 
 
@@ -52,3 +52,41 @@ def mixed_sources(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of each document a mix of all sources takes."""
     mixed = source_mix.mix_sources(_table(spark, folder, "documents").select("doc_id", "text", "source"))
     return mixed.select("row.doc_id", "size", "source_size", "target", "taken", "finish").orderBy("finish")
+
+
+#: Which addresses may be crawled, by host and path; subdomains are included.
+URL_RULES = [
+    url_policy.Rule("allow", "org", "/"),
+    url_policy.Rule("block", "example.org", "/es/"),
+    url_policy.Rule("block", "example.org", "/en/1"),
+    url_policy.Rule("allow", "com", "/fr/"),
+    url_policy.Rule("block", "com", "/de/"),
+]
+
+
+def page_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each page may be used, by the rules above and the links between aliases."""
+    pages = _table(spark, folder, "pages")
+    judged = url_policy.judge_urls(pages.select("page_id", "url"), url_policy.page_links(pages), URL_RULES)
+    return judged.select("row.page_id", "host", "path", "rule", "verdict")
+
+
+def similar_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Links and groups of all embeddings with a cosine of 0.9 or more."""
+    return similar_vectors.similar_vectors(_table(spark, folder, "embeddings"))
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely each whole text is good, learned from four fifths of the labels."""
+    docs = _table(spark, folder, "documents")
+    model = quality.fit_quality(docs, _table(spark, folder, "labels"), ~_held_out(5, 0))
+    scored = quality.score_quality(docs.select("doc_id", "text"), model)
+    return scored.select("row.doc_id", _held_out(5, 0).alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely each whole text is toxic, learned from four fifths of the labels."""
+    docs = _table(spark, folder, "documents")
+    model = toxicity.fit_toxicity(docs, _table(spark, folder, "labels"), ~_held_out(5, 0))
+    scored = toxicity.score_toxicity(docs.select("doc_id", "text"), model)
+    return scored.select("row.doc_id", _held_out(5, 0).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
