@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from parity.llm import contamination, language, near_duplicates, quality, similar_vectors, source_mix, token_files, toxicity, url_policy
+from parity.llm import contamination, language, near_duplicates, personal_data, quality, similar_vectors, source_mix, token_files, toxicity, url_policy
 from parity.session import scratch_dir
 
 
@@ -90,3 +90,13 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     model = toxicity.fit_toxicity(docs, _table(spark, folder, "labels"), ~_held_out(5, 0))
     scored = toxicity.score_toxicity(docs.select("doc_id", "text"), model)
     return scored.select("row.doc_id", _held_out(5, 0).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def document_personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each whole text has personal data, by kind, and a digest of the pattern matches."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    found = personal_data.find_personal_data(docs, personal_data.train_span_classifier(docs))
+    base = personal_data.KINDS[:4]
+    counts = [personal_data.count_kind(F.col("spans"), k).alias(f"n_{k}") for k in base]
+    matched = F.filter("spans", lambda s: s["kind"] < len(base))
+    return found.select("row.doc_id", *counts, F.sha2(personal_data.listed(matched), 256).alias("base_sha256"), personal_data.listed(F.col("spans")).alias("spans"))

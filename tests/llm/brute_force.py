@@ -72,3 +72,21 @@ def near_duplicates(docs, size, percent=80):
 
     groups = components(list(sets), linked)
     return {doc: (len(sets[doc]), groups[doc]) for doc in sets}
+
+
+def personal_data(text):
+    """(kind, start, end) of each pattern match that passes its check, by start and kind."""
+    text, found = text or "", []
+    for m in re.finditer(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", text):
+        found.append((m.start(), 0, "email", m.end()))
+    for m in re.finditer(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", text):
+        if all(int(p) <= 255 for p in m[0].split(".")):
+            found.append((m.start(), 1, "ip", m.end()))
+    for m in re.finditer(r"[0-9]([\x20-]?[0-9])+", text):
+        digits = [int(c) for c in reversed(m[0]) if c.isdigit()]
+        if 14 <= len(digits) <= 19 and sum(d if i % 2 == 0 else d * 2 - 9 * (d > 4) for i, d in enumerate(digits)) % 10 == 0:
+            found.append((m.start(), 2, "card", m.end()))
+    for m in re.finditer(r"\+[0-9][\x20().0-9-]+[0-9]", text):
+        if 10 <= sum(c.isdigit() for c in m[0]) <= 15:
+            found.append((m.start(), 3, "phone", m.end()))
+    return [(k, s, e) for s, _, k, e in sorted(found)]
