@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from parity.llm.storage import stored
 
 
-def _own_exchange(key: str) -> F.Column:
+def own_exchange(key: str) -> F.Column:
     """``key``, unchanged, in a form whose partitioning the planner does not derive.
 
     The join then shuffles this side for itself, and adaptive execution may split a hot
@@ -36,11 +36,11 @@ def connected_components(links: DataFrame, a: str = "a", b: str = "b") -> DataFr
     state, before = _state(links), None
     while state[0] and state != before:
         both = links.union(links.select("v", "u").toDF("u", "v"))
-        least = both.groupBy("u").agg(F.min("v").alias("m")).select(_own_exchange("u").alias("k"), F.least("u", "m").alias("m"))
+        least = both.groupBy("u").agg(F.min("v").alias("m")).select(own_exchange("u").alias("k"), F.least("u", "m").alias("m"))
         large = both.join(least, F.col("u") == F.col("k")).where("v > u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
         large = stored(large, "components")
         least = large.groupBy("u").agg(F.min("v").alias("m"))
-        keyed = least.select(_own_exchange("u").alias("k"), "m")
+        keyed = least.select(own_exchange("u").alias("k"), "m")
         moved = large.join(keyed, F.col("u") == F.col("k")).where("v > m").select(F.col("v").alias("u"), F.col("m").alias("v"))
         links = stored(moved.union(least.select("u", F.col("m").alias("v"))).distinct(), "components")
         before, state = state, _state(links)

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from parity.llm.components import _own_exchange, connected_components
+from parity.llm.components import own_exchange, connected_components
 from parity.llm.storage import stored
 from parity.llm.words import cut_words, mix, row_sums, run_hashes, text_chunks
 
@@ -136,13 +136,13 @@ def _links_between_groups(placed: DataFrame, sets: DataFrame, percent: int) -> D
     shared shingles of all its documents by matrix products and returns only what joins
     groups, at most one row per document.
     """
-    ends = placed.groupBy("band").agg(F.min("component").alias("a"), F.max("component").alias("z")).where("a < z").select(_own_exchange("band").alias("key"), "a")
+    ends = placed.groupBy("band").agg(F.min("component").alias("a"), F.max("component").alias("z")).where("a < z").select(own_exchange("band").alias("key"), "a")
     met = placed.join(ends, F.col("band") == F.col("key")).select("a", F.col("component").alias("b")).distinct()
     families = connected_components(met).select(F.col("node").alias("component"), F.col("component").alias("family"))
     members = placed.select("id", "n", "component").distinct().join(families, "component").select("id", "n", "component", "family")
     members = stored(members, "near-duplicates")
     blocks = F.ceil(F.greatest(F.count("*") / BLOCK_DOCUMENTS, F.sum("n") / BLOCK_SHINGLES)).cast("int")
-    sizes = members.groupBy("family").agg(blocks.alias("blocks")).select(_own_exchange("family").alias("key"), "blocks")
+    sizes = members.groupBy("family").agg(blocks.alias("blocks")).select(own_exchange("family").alias("key"), "blocks")
     own = F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")
     dealt = members.join(sizes, F.col("family") == F.col("key")).withColumn("own", own).withColumn("other", F.explode(F.expr("sequence(0, blocks - 1)")))
     dealt = dealt.select("id", "component", "family", F.least("own", "other").alias("x"), F.greatest("own", "other").alias("y"))
@@ -190,7 +190,7 @@ def near_duplicate_groups(docs: DataFrame, words: int = SHINGLE_WORDS, percent:
     texts = filled.groupBy("set_a", "set_b").agg(F.min(F.struct("doc_id", "n_shingles", "bands")).alias("one"))
     banded = texts.select(F.col("one.doc_id").alias("id"), F.col("one.n_shingles").alias("n"), F.explode("one.bands").alias("band"))
     banded = stored(banded, "near-duplicates")
-    shared = banded.groupBy("band").agg(F.count("*").alias("members")).where("members > 1").select(_own_exchange("band").alias("key"), "members")
+    shared = banded.groupBy("band").agg(F.count("*").alias("members")).where("members > 1").select(own_exchange("band").alias("key"), "members")
     members = stored(banded.join(shared, F.col("band") == F.col("key")).select("band", "id", "n", "members"), "near-duplicates")
     ids = members.select("id").distinct()
     sets = stored(_full_sets(docs, ids, words), "near-duplicates")
@@ -198,7 +198,7 @@ def near_duplicate_groups(docs: DataFrame, words: int = SHINGLE_WORDS, percent:
     typical = members.groupBy("id").agg(F.sum("members").alias("weight"))
     weighted = stored(members.join(typical, "id").select("band", "id", "n", "weight"), "near-duplicates")
     hubs = weighted.groupBy("band").agg(F.max(F.struct("weight", -F.col("id"))).alias("hub"))
-    hubs = hubs.select(_own_exchange("band").alias("key"), (-F.col("hub.col2")).alias("b"))
+    hubs = hubs.select(own_exchange("band").alias("key"), (-F.col("hub.col2")).alias("b"))
     pairs = weighted.join(hubs, F.col("band") == F.col("key")).where("id != b").select(F.col("id").alias("a"), "b").distinct()
     links = stored(_linked(stored(pairs, "near-duplicates"), sets, percent), "near-duplicates")
     groups = connected_components(links)

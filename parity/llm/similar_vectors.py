@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from parity.llm.components import _own_exchange, connected_components
+from parity.llm.components import own_exchange, connected_components
 from parity.llm.storage import stored
 from parity.llm.words import mix
 
@@ -90,26 +90,30 @@ def similar_vectors(vectors: DataFrame, cosine: float = COSINE) -> DataFrame:
     placed = stored(placed, "similar-vectors")
     each = placed.select("id", F.posexplode("cells").alias("block", "cell"))
     parts = F.ceil(F.count("*") / CELL_VECTORS).cast("int")
-    sizes = each.groupBy("cell").agg(parts.alias("parts"), F.count("*").alias("n")).where("n > 1").select(_own_exchange("cell").alias("key"), "parts")
+    sizes = each.groupBy("cell").agg(parts.alias("parts"), F.count("*").alias("n")).where("n > 1").select(own_exchange("cell").alias("key"), "parts")
     own = F.pmod(F.xxhash64("id"), F.col("parts")).cast("int")
     dealt = placed.select("id", "embedding", "copies", F.posexplode("cells").alias("block", "cell")).join(sizes, F.col("cell") == F.col("key"))
     dealt = dealt.withColumn("own", own).withColumn("other", F.explode(F.expr("sequence(0, parts - 1)")))
     dealt = dealt.select("id", "embedding", "copies", "block", "cell", "own", F.least("own", "other").alias("x"), F.greatest("own", "other").alias("y"))
 
+    nothing = pa.table({k: pa.array([], pa.int64()) for k in ("id", "links", "hub")})
+
     def compare(rows: pa.Table) -> pa.Table:
-        ids, copies, own = (rows.column(c).to_numpy() for c in ("id", "copies", "own"))
-        unit, block = _matrix(rows.column("embedding")), rows.column("block")[0].as_py()
+        unit = _matrix(rows.column("embedding"))
         close = unit @ unit.T >= cosine
         if rows.column("x")[0] != rows.column("y")[0]:
+            own = rows.column("own").to_numpy()
             close &= own[:, None] != own[None]  # pairs within one part have a task of their own
         np.fill_diagonal(close, False)
         some = np.flatnonzero(close.any(axis=1))
-        close, ids, copies = close[np.ix_(some, some)], ids[some], copies[some]
+        if not len(some):
+            return nothing
+        close, ids, copies = close[np.ix_(some, some)], rows.column("id").to_numpy()[some], rows.column("copies").to_numpy()[some]
         hub, before = ids.copy(), None
         while before is None or (hub != before).any():
             before = hub
             hub = np.minimum(hub, np.where(close, hub[None], np.iinfo(np.int64).max).min(axis=1, initial=np.iinfo(np.int64).max))
-        for earlier in cells(unit[some], cosine)[:, :block].T:  # each pair counts in the first block it shares
+        for earlier in cells(unit[some], cosine)[:, : rows.column("block")[0].as_py()].T:  # each pair counts in the first block it shares
             close &= earlier[:, None] != earlier[None]
         return pa.table({"id": ids, "links": close.astype(np.int64) @ copies, "hub": hub})
 

@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from parity.llm.components import connected_components
+from parity.llm.components import own_exchange, connected_components
 from parity.llm.storage import stored
 
 
@@ -99,7 +99,8 @@ def judge_urls(pages: DataFrame, links: DataFrame, rules: list[Rule], default: s
     ruled = urls.select(node.alias("of"), _fitting_rule(host_of(F.col("url")), path_of(F.col("url")), rules)["verdict"].alias("verdict")).where("verdict IS NOT NULL")
     # 'allow' sorts before 'block', so the least verdict of a group is the one that counts
     decided = ruled.join(groups, F.col("of") == F.col("node")).groupBy("component").agg(F.min("verdict").alias("shared"))
-    inherited = stored(groups.join(decided, "component").select("node", "shared"), "url-verdicts")
+    decided = decided.select(own_exchange("component").alias("key"), "shared")
+    inherited = stored(groups.join(decided, F.col("component") == F.col("key")).select("node", "shared"), "url-verdicts")
 
     url = F.col("url")
     rows = pages.select(F.struct(*[F.col(f"`{c}`") for c in pages.columns]).alias("row"), node.alias("of"), host_of(url).alias("host"), path_of(url).alias("path"))
