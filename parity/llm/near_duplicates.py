@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from parity.llm.components import own_exchange, connected_components
+from parity.llm.components import connected_components, own_exchange
 from parity.llm.storage import stored
 from parity.llm.words import cut_words, mix, row_sums, run_hashes, text_chunks
 

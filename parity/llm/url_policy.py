@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from parity.llm.components import own_exchange, connected_components
+from parity.llm.components import connected_components, own_exchange
 from parity.llm.storage import stored
 
 
