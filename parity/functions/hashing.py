@@ -23,6 +23,8 @@ SEPARATOR = "|"
 def _normalised(c: Column, dtype: T.DataType) -> Column:
     if isinstance(dtype, (T.DoubleType, T.FloatType)):
         return F.when(c == 0, F.lit(0.0).cast(dtype)).otherwise(c)
+    if isinstance(dtype, T.TimestampType):  # as text, two instants of a clock change can look alike
+        return F.unix_micros(c)
     return orderable(c, dtype)
 
 
@@ -54,6 +56,8 @@ def value_token_sql(expr: str, dtype: T.DataType) -> str:
     """SQL text of :func:`value_token`."""
     if isinstance(dtype, (T.DoubleType, T.FloatType)):
         expr = f"(CASE WHEN {expr} = 0 THEN CAST(0.0 AS {dtype.simpleString()}) ELSE {expr} END)"
+    elif isinstance(dtype, T.TimestampType):
+        expr = f"unix_micros({expr})"
     elif isinstance(dtype, T.MapType):
         expr = f"array_sort(map_entries({expr}))"
     text = f"CAST({expr} AS STRING)"

@@ -83,6 +83,25 @@ def _key_parts(df: DataFrame, keys: list[str]) -> list[Column]:
     return [F.expr(e) for e in _key_parts_sql(df, keys)]
 
 
+def align_key_types(source: DataFrame, target: DataFrame, keys: list[tuple[str, str]]) -> tuple[DataFrame, DataFrame]:
+    """Both sides with key pairs of text and another type brought to text.
+
+    Text that parses as the other side's type takes that value's spelling, so '007' meets 7;
+    other text stays a key of its own.
+    """
+    sides = [source, target]
+    for pair in keys:
+        types = [side.schema[name].dataType for side, name in zip(sides, pair, strict=True)]
+        if [isinstance(t, T.StringType) for t in types].count(True) != 1:
+            continue
+        text = 0 if isinstance(types[0], T.StringType) else 1
+        value, other = quote(pair[text]), quote(pair[1 - text])
+        spelled = f"coalesce(CAST(TRY_CAST(trim({value}) AS {types[1 - text].simpleString()}) AS STRING), {value})"
+        sides[text] = sides[text].withColumn(pair[text], F.expr(spelled))
+        sides[1 - text] = sides[1 - text].withColumn(pair[1 - text], F.expr(f"CAST({other} AS STRING)"))
+    return sides[0], sides[1]
+
+
 def key_columns(n_keys: int) -> list[str]:
     return [c for i in range(n_keys) for c in (f"__k{i}", f"__n{i}")]
 
@@ -107,8 +126,9 @@ class KeyedDiff:
     ):
         if not keys:
             raise ValueError("a keyed comparison needs at least one key column")
-        self.source, self.target = source, target
         self.pairing: Pairing = pair_columns(source, target, keys, column_pairs)
+        source, target = align_key_types(source, target, self.pairing.keys)
+        self.source, self.target = source, target
         self._source_types = {f.name: f.dataType for f in source.schema.fields}
         self._target_types = {f.name: f.dataType for f in target.schema.fields}
         self._relation: DataFrame | None = None
@@ -406,8 +426,12 @@ def _one_sided_rows(left: DataFrame, right: DataFrame, left_keys: list[str], rig
     only the left rows are shuffled.
     """
     names = key_columns(len(left_keys))
-    keys = right.selectExpr(*_key_parts_sql(right, right_keys)).distinct()
-    rows = left.selectExpr("*", *_key_parts_sql(left, left_keys))
+    pairs = [(f"__left{i}", f"__right{i}") for i in range(len(left_keys))]
+    own = left.select("*", *[col(k).alias(a) for k, (a, _) in zip(left_keys, pairs, strict=True)])
+    other = right.select(*[col(k).alias(b) for k, (_, b) in zip(right_keys, pairs, strict=True)])
+    own, other = align_key_types(own, other, pairs)
+    keys = other.selectExpr(*_key_parts_sql(other, [b for _, b in pairs])).distinct()
+    rows = own.selectExpr("*", *_key_parts_sql(own, [a for a, _ in pairs])).drop(*[a for a, _ in pairs])
     return rows.join(keys, on=names, how="left_anti").drop(*names)
 
 

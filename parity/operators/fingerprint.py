@@ -256,15 +256,14 @@ def fp_scorecard(source: DataFrame, target: DataFrame, keys: list[str]) -> DataF
     t = _side_stats(target).toDF("t_rows", "t_null_columns", "t_null_rows", "t_empty")
     counts = fp_checksum_counts(source, target)
     rows = counts.agg(
-        (F.sum("s_n") - F.count_if(F.col("s_n") > 0)).cast("bigint").alias("s_dup"),
-        (F.sum("t_n") - F.count_if(F.col("t_n") > 0)).cast("bigint").alias("t_dup"),
         F.count_if((F.col("s_n") > 0) & (F.col("t_n") == 0)).alias("s_only"),
         F.count_if((F.col("t_n") > 0) & (F.col("s_n") == 0)).alias("t_only"),
     )
+    sd, td = fp_duplicate_rows(source).toDF("s_dup"), fp_duplicate_rows(target).toDF("t_dup")
     sk = _key_dupes(source, keys).withColumnRenamed("dup_keys", "s_keys")
     tk = _key_dupes(target, keys).withColumnRenamed("dup_keys", "t_keys")
     n_s, n_t = len(source.columns), len(target.columns)
-    one = combine_rows(s, t, rows, sk, tk)
+    one = combine_rows(s, t, rows, sd, td, sk, tk)
 
     def kpi(n: int, sv: Column, tv: Column, compare: bool) -> Column:
         passed = (sv == tv) if compare else ((sv == 0) & (tv == 0))

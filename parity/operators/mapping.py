@@ -29,9 +29,6 @@ from parity.functions.types import declared_type, sized_type_text
 
 DIRECT, DERIVED, LOOKUP, AUTOGENERATED, EXCLUDED = "direct", "derived", "lookup", "autogenerated", "excluded"
 
-# Lookup tables at or below this many rows are broadcast; larger ones are left to Spark's planner.
-LOOKUP_BROADCAST_ROWS = 1_000_000
-
 
 @dataclass
 class Rule:
@@ -202,13 +199,6 @@ def map_resolve_types(rules: DataFrame, columns: DataFrame) -> DataFrame:
     )
 
 
-def _size_checked(df: DataFrame, max_rows: int) -> DataFrame:
-    """Broadcast ``df`` only if it provably has at most ``max_rows`` rows."""
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
-
-
 def declared_type_for(name: str, length: str = "", scale: str = "") -> T.DataType:
     """The Spark type of a declared type name (see :func:`parity.functions.types.declared_type`)."""
     return declared_type(name, length, scale)
@@ -300,7 +290,7 @@ def expected_target(
                 base_cols.append(col(name).alias(f"__j{joins[signature]}"))
     df = df.select(*base_cols)
 
-    for (table, join_col, _), j in joins.items():
+    for (table, join_col, source_name), j in joins.items():
         matches = [k for k in lookups if k.lower() == table]
         if not matches:
             raise ValueError(f"lookup table {table!r} was not supplied")
@@ -311,9 +301,9 @@ def expected_target(
         returns = [
             F.expr(r.lookup_return).alias(f"__e{i}")
             for i, r in enumerate(rules)
-            if r.kind == LOOKUP and (r.lookup_table.lower(), r.lookup_join_column.lower()) == (table, join_col)
+            if r.kind == LOOKUP and (r.lookup_table.lower(), r.lookup_join_column.lower(), resolve(src_cols, r.source_column)) == (table, join_col, source_name)
         ]
-        right = _size_checked(lk.select(col(lk_join).alias(f"__lk{j}"), *returns), LOOKUP_BROADCAST_ROWS)
+        right = lk.select(col(lk_join).alias(f"__lk{j}"), *returns)
         df = df.join(right, F.col(f"__j{j}") == F.col(f"__lk{j}"), "left")
 
     types = {f.name: f.dataType for f in df.schema.fields}

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,19 +15,19 @@ def sql_batch_preview(df: DataFrame, view: str, queries: list[tuple[str, str]],
     """Run each (query_id, sql) against ``df`` registered as ``view``; keep ``limit`` rows each.
 
     Each result is ordered by all its columns ascending, NULLs first, and planned as a
-    top-k. A query that fails to analyse gives one row with its error text and the
-    others still run. Columns: query_id, position, row_json, error.
+    top-k, and fetched at once. A query that fails, while planned or while it runs, gives
+    one row with its error text and the others still run. Columns: query_id, position,
+    row_json, error.
     """
     spark = df.sparkSession
     df.createOrReplaceTempView(view)
-    parts = []
+    out = []
     for qid, sql in queries:
         try:
             result = spark.sql(sql)
             top = first_rows(result, [], limit)
             row = F.to_json(F.struct(*[col(c) for c in result.columns]))
-            parts.append(top.select(F.lit(qid).alias("query_id"), "position", row.alias("row_json"), F.lit(None).cast("string").alias("error")))
+            out += [(qid, r[0], r[1], None) for r in top.select("position", row).collect()]
         except Exception as e:
-            message = str(e).strip().splitlines()[0] if str(e).strip() else type(e).__name__
-            parts.append(spark.createDataFrame([(qid, None, None, message)], PREVIEW_SCHEMA))
-    return reduce(lambda a, b: a.unionByName(b), parts)
+            out.append((qid, None, None, str(e).strip() or type(e).__name__))
+    return spark.createDataFrame(out, PREVIEW_SCHEMA)

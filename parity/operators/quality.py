@@ -242,7 +242,7 @@ def evaluate_table(df: DataFrame, rules: list[QualityRule], group_by: list[str]
         else:
             u = f"coalesce(_u{i}, 0)"
             passed = f"({u} = 0)"
-            if r.kind == "distinctset" and r.args["values"]:
+            if r.kind == "distinctset" and r.args["values"] and not group_by:  # a group need not hold every value
                 present = " AND ".join(f"coalesce(_p{i}_{j}, 0) = 1" for j in range(len(r.args["values"])))
                 passed = f"({passed} AND {present})"
             rows.append(_row_sql(r, u, "NULL", passed))

@@ -6,7 +6,7 @@ SELECT rule_id, l2, element_count, unexpected_count, passed FROM (SELECT l2, 17
 UNION ALL
 SELECT rule_id, l2, element_count, unexpected_count, passed FROM (SELECT l2, 18 AS rule_id, count(*) AS element_count, count(*) FILTER (WHERE "price" IS NULL) AS unexpected_count, count(*) FILTER (WHERE "price" IS NULL) = 0 AS passed FROM listings GROUP BY l2)
 UNION ALL
-SELECT rule_id, l2, element_count, unexpected_count, passed FROM (SELECT l2, 19 AS rule_id, count(*) AS element_count, count(*) FILTER (WHERE "currency" IS NOT NULL AND CAST("currency" AS VARCHAR) NOT IN ('USD', 'NVC', 'EUR')) AS unexpected_count, coalesce(count(*) FILTER (WHERE "currency" IS NOT NULL AND CAST("currency" AS VARCHAR) NOT IN ('USD', 'NVC', 'EUR')) = 0 AND bool_or(CAST("currency" AS VARCHAR) = 'USD') AND bool_or(CAST("currency" AS VARCHAR) = 'NVC') AND bool_or(CAST("currency" AS VARCHAR) = 'EUR'), FALSE) AS passed FROM listings GROUP BY l2)
+SELECT rule_id, l2, element_count, unexpected_count, passed FROM (SELECT l2, 19 AS rule_id, count(*) AS element_count, count(*) FILTER (WHERE "currency" IS NOT NULL AND CAST("currency" AS VARCHAR) NOT IN ('USD', 'NVC', 'EUR')) AS unexpected_count, count(*) FILTER (WHERE "currency" IS NOT NULL AND CAST("currency" AS VARCHAR) NOT IN ('USD', 'NVC', 'EUR')) = 0 AS passed FROM listings GROUP BY l2)
 UNION ALL
 SELECT rule_id, l2, element_count, unexpected_count, passed FROM (SELECT l2, 20 AS rule_id, count(*) AS element_count, count(*) FILTER (WHERE "id" IS NOT NULL AND NOT (length("id") BETWEEN 22 AND 22)) AS unexpected_count, count(*) FILTER (WHERE "id" IS NOT NULL AND NOT (length("id") BETWEEN 22 AND 22)) = 0 AS passed FROM listings GROUP BY l2)
 UNION ALL

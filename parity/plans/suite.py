@@ -49,6 +49,7 @@ from pyspark.sql import functions as F
 from parity.operators.mapping import load_mapping
 from parity.plans import jobs
 from parity.sources.readers import read
+from parity.session import path_exists
 from parity.sources.sinks import ERROR, FAILED, PASSED, RunContext, append_history, append_suite_record, history_row, read_history
 from parity.sources.spec import DatasetSpec
 
@@ -160,13 +161,21 @@ def run_case(spark: SparkSession, case: dict, ctx: RunContext) -> jobs.CheckResu
 
 def _recorded(spark: SparkSession, ctx: RunContext) -> dict[str, tuple]:
     """Cases of this run already in the history: name -> (result, runtime, check type)."""
-    try:
-        rows = read_history(spark, ctx).where(F.col("run_id") == ctx.run_id).collect()
-    except Exception:
+    if not path_exists(spark, ctx.history_path):
         return {}
+    rows = read_history(spark, ctx).where(F.col("run_id") == ctx.run_id).collect()
     return {r["case_name"]: (r["test_result"], r["runtime"], r["check_type"]) for r in rows}
 
 
+def _own_session(spark: SparkSession) -> SparkSession:
+    """A session with views of its own and the settings that ``spark`` has now."""
+    session = spark.newSession()
+    for key, value in spark.conf.getAll.items():
+        if spark.conf.isModifiable(key):
+            session.conf.set(key, value)
+    return session
+
+
 def _seconds(runtime: str | None) -> float | None:
     try:
         h, m, s = (runtime or "").split(":")
@@ -205,10 +214,10 @@ def run_suite(
             return (name, kind, result, "recorded earlier in this run", _seconds(runtime))
         t0 = time.monotonic()
         try:
-            r = run_case(spark.newSession(), case, ctx)
+            r = run_case(_own_session(spark), case, ctx)
             status, reason = (PASSED if r.passed else FAILED), None
         except Exception as e:
-            status, reason = ERROR, (str(e).strip().splitlines() or [type(e).__name__])[0][:2000]
+            status, reason = ERROR, str(e).strip() or type(e).__name__
         seconds = time.monotonic() - t0
         append_history(spark, ctx, [history_row(ctx, name, status, seconds, kind, protocol_start=started)])
         return (name, kind, status, reason, seconds)

@@ -48,6 +48,12 @@ def work_dir(spark: SparkSession) -> str:
     return checkpoint_dir(spark) + "/parity"
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists in the file system it names."""
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(target)
+
+
 def new_run_id() -> int:
     """A run id unique across concurrent runs: microseconds since the epoch."""
     return time.time_ns() // 1000

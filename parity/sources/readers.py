@@ -11,6 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from parity.functions.columns import col, resolve
 from parity.sources.spec import DatasetSpec
 
+# What the CSV parser reports for an unquoted empty field; no written value can hold it.
+UNQUOTED_EMPTY = "\u0000null\u0000"
+
 # The Avro source's class name; the short name "avro" needs the external module registered.
 AVRO_FORMAT = "org.apache.spark.sql.avro.AvroFileFormat"
 
@@ -24,11 +27,14 @@ def read_delimited(
 ) -> DataFrame:
     """Delimited text with a header. Without a schema every column is a string.
 
-    Quoted empty fields read back as empty strings and unquoted ones as NULL, so a
-    file written with ``write_delimited`` round-trips both.
+    Quoted fields may hold the delimiter, doubled quotes and line breaks. Quoted empty
+    fields read back as empty strings and unquoted ones as NULL, so a file written with
+    ``write_delimited`` comes back as it was. Where no field holds a line break, the option
+    ``multiLine="false"`` lets Spark split large files.
     """
     reader = spark.read.option("header", str(header).lower()).option("sep", delimiter)
-    reader = reader.option("emptyValue", "").option("nullValue", None)
+    reader = reader.option("emptyValue", "").option("nullValue", UNQUOTED_EMPTY).option("escape", '"').option("multiLine", "true")
+    reader = reader.option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
     if schema is not None:
         reader = reader.schema(schema)
     return reader.options(**options).csv(path)

@@ -16,8 +16,6 @@ from parity.session import scratch_dir
 from parity.sources import readers
 
 ROUND_TRIP_SCHEMA = "format string, rows_written bigint, rows_read bigint, rows_differing bigint"
-# What the CSV parser reports for an unquoted empty field when reading back.
-UNQUOTED_EMPTY = "\u0000null\u0000"
 
 
 def write_delimited(df: DataFrame, path: str, delimiter: str = ",") -> None:
@@ -39,27 +37,6 @@ def write_delimited(df: DataFrame, path: str, delimiter: str = ",") -> None:
     )
 
 
-def read_delimited_exact(spark, path: str, schema: T.StructType, delimiter: str = ",") -> DataFrame:
-    """Read back what ``write_delimited`` wrote, under ``schema``.
-
-    The CSV parser reports an unquoted empty field as its null text and a quoted one as
-    its empty text; the null text is set to one no written value can take (it holds
-    NUL characters), so only unquoted empty fields read as NULL.
-    """
-    return (
-        spark.read.option("header", "true")
-        .option("sep", delimiter)
-        .option("nullValue", UNQUOTED_EMPTY)
-        .option("emptyValue", "")
-        .option("ignoreLeadingWhiteSpace", "false")
-        .option("ignoreTrailingWhiteSpace", "false")
-        .option("escape", '"')
-        .option("multiLine", "true")
-        .schema(schema)
-        .csv(path)
-    )
-
-
 def multiset_difference(a: DataFrame, b: DataFrame) -> DataFrame:
     """Rows of a and b counted by how far their multiplicities differ, as one count."""
     names = a.columns
@@ -79,7 +56,7 @@ def round_trip(df: DataFrame) -> DataFrame:
         path = f"{base}/{fmt}"
         if fmt == "delimited":
             write_delimited(df, path)
-            back = read_delimited_exact(spark, path, schema)
+            back = readers.read_delimited(spark, path, schema)
         elif fmt == "json":
             df.write.mode("overwrite").option("ignoreNullFields", "false").json(path)
             back = spark.read.schema(schema).json(path)

@@ -8,7 +8,7 @@ concurrent runs and cases never collide.
 from __future__ import annotations
 
 import datetime as dt
-import threading
+import uuid
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -100,18 +100,20 @@ def history_row(
     }
 
 
-# Appends to one folder must not overlap: their commits share the folder's staging area.
-_HISTORY_LOCK = threading.Lock()
+def _append(spark: SparkSession, path: str, rows: list, schema: str, day: dt.date) -> None:
+    """Write ``rows`` to a folder of their own under their day.
+
+    Spark stages a write inside its target folder, so applications that share one can lose
+    each other's rows; a folder per append cannot be shared.
+    """
+    out = spark.createDataFrame(rows, schema).drop("run_date").coalesce(1)
+    out.write.parquet(f"{path}/run_date={day}/entry={uuid.uuid4().hex}")
 
 
 def append_history(spark: SparkSession, ctx: RunContext, rows: list[dict]) -> None:
     """Append case rows to the run history, partitioned by run date."""
-    if not rows:
-        return
-    with _HISTORY_LOCK:
-        spark.createDataFrame(rows, HISTORY_SCHEMA).coalesce(1).write.mode("append").partitionBy("run_date").parquet(
-            ctx.history_path
-        )
+    for day in sorted({r["run_date"] for r in rows}):
+        _append(spark, ctx.history_path, [r for r in rows if r["run_date"] == day], HISTORY_SCHEMA, day)
 
 
 SUITE_SCHEMA = (
@@ -125,12 +127,11 @@ def append_suite_record(spark: SparkSession, ctx: RunContext, suite_name: str, s
     end = dt.datetime.now(dt.timezone.utc)
     passed = sum(1 for s in statuses if s == PASSED)
     row = (ctx.run_id, suite_name, start, end, format_runtime((end - start).total_seconds()), len(statuses), passed, len(statuses) - passed, start.date())
-    with _HISTORY_LOCK:
-        spark.createDataFrame([row], SUITE_SCHEMA).coalesce(1).write.mode("append").partitionBy("run_date").parquet(f"{ctx.root}/suites")
+    _append(spark, f"{ctx.root}/suites", [row], SUITE_SCHEMA, start.date())
 
 
 def read_history(spark: SparkSession, ctx: RunContext) -> DataFrame:
-    return spark.read.schema(HISTORY_SCHEMA).parquet(ctx.history_path)
+    return spark.read.schema(HISTORY_SCHEMA).parquet(ctx.history_path).drop("entry")
 
 
 def first_rows(df: DataFrame, keys: list[str], limit: int = 10) -> DataFrame:

@@ -24,6 +24,7 @@ from parity.functions.columns import col
 from parity.functions.equality import cells_equal
 from parity.functions.hashing import row_hash
 from parity.operators.mapping import Mapping, typed_landing, unparseable_flags
+from parity.session import path_exists
 
 
 def _is_directory(spark: SparkSession, path: str) -> bool:
@@ -68,11 +69,13 @@ def run_stream(stream: DataFrame, output: str, checkpoint: str, mode: str = "upd
 
 
 def latest_per_key(spark: SparkSession, output: str, keys: list[str], schema: str) -> DataFrame:
-    """The latest emitted row per key across the epoch folders of an update-mode stream."""
-    try:
-        changes = spark.read.parquet(output)
-    except Exception:
+    """The latest emitted row per key across the epoch folders of an update-mode stream.
+
+    Before the first batch there is no folder and no row; a folder that cannot be read is an error.
+    """
+    if not path_exists(spark, output):
         return spark.createDataFrame([], schema)
+    changes = spark.read.parquet(output)
     names = [c for c in changes.columns if c != "epoch" and c not in keys]
     best = changes.groupBy(*[col(k) for k in keys]).agg(F.max_by(F.struct(*[col(c) for c in names]), F.col("epoch")).alias("_r"))
     return best.select(*[col(k) for k in keys], *[F.col("_r")[c].alias(c) for c in names])

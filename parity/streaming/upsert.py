@@ -71,7 +71,12 @@ def read_table(spark: SparkSession, table_path: str, upto: int | None = None) ->
 
 
 def compact(spark: SparkSession, table_path: str, upto: int) -> None:
-    """Write the table as of change set ``upto`` as a new committed base."""
+    """Write the table as of change set ``upto`` as a new committed base.
+
+    A replayed batch finds its base committed and leaves it alone.
+    """
+    if upto in _epochs(spark, f"{table_path}/base", committed=True):
+        return
     current = read_table(spark, table_path, upto)
     if current is None:
         return
