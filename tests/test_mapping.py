@@ -69,3 +69,16 @@ def test_typed_text_rejects_malformed_values(spark):
     assert str(out[0]["d"]) == "2024-01-31" and out[0]["i"] == 3 and out[0]["x"] == 1.5
     assert out[1]["d"] is None and out[1]["i"] is None and out[1]["x"] is None
     assert out[2]["d"] is None and out[2]["i"] is None and out[2]["x"] == 7.0
+
+
+def test_one_lookup_table_serves_two_source_columns(spark):
+    names = spark.createDataFrame([("a", "Alpha"), ("b", "Beta")], "code string, name string")
+    rules = [
+        (1, "M", "x", "x_name", "Lookup", None, "names", "code", "name", None, None, None),
+        (2, "M", "y", "y_name", "Lookup", None, "names", "code", "name", None, None, None),
+    ]
+    columns = [("M", "target", c, "string", "", "", "N") for c in ("x_name", "y_name")]
+    mapping = spec(spark, rules, columns)
+    source = spark.createDataFrame([("a", "b"), ("b", None)], "x string, y string")
+    found = m.expected_target(source, mapping, {"names": names}).collect()
+    assert sorted(map(tuple, found), key=str) == [("Alpha", "Beta"), ("Beta", None)]
