@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from parity.llm.components import connected_components, own_exchange
 from parity.llm.storage import stored
-from parity.llm.words import cut_words, mix, row_sums, run_hashes, text_chunks
+from parity.llm.words import cut_words, mix, run_hashes, text_chunks
 
 SHINGLE_WORDS = 5
 SIMILARITY_PERCENT = 80
