@@ -25,7 +25,7 @@ Equality. Cells are equal when both are NULL or equal exactly, with NaN equal to
 from __future__ import annotations
 
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.window import Window
@@ -132,6 +132,7 @@ class KeyedDiff:
         self._source_types = {f.name: f.dataType for f in source.schema.fields}
         self._target_types = {f.name: f.dataType for f in target.schema.fields}
         self._relation: DataFrame | None = None
+        self._counts: DataFrame | None = None
 
     # ------------------------------------------------------------------ plan
     @property
@@ -205,15 +206,9 @@ class KeyedDiff:
         return [c.asc_nulls_first() for c in self.key_values()]
 
     # --------------------------------------------------------------- outputs
-    def summary(self) -> DataFrame:
-        """The 15 content counters and the verdict, as one row.
-
-        ``passed`` is true exactly when no key is mismatched or one-sided; extra
-        columns and duplicate rows are reported but never fail the check.
-        """
-        p = self.pairing
+    def _row_counters(self) -> list[Column]:
         st = F.col("_status")
-        counts = self.relation.agg(
+        return [
             F.coalesce(F.sum("_s_rows"), F.lit(0)).cast("bigint").alias("source_rows"),
             F.coalesce(F.sum("_t_rows"), F.lit(0)).cast("bigint").alias("target_rows"),
             F.count("_s_rows").alias("source_distinct_keys"),
@@ -222,7 +217,35 @@ class KeyedDiff:
             F.count_if(st == MISMATCHED).alias("rows_mismatched"),
             F.count_if(st == SOURCE_ONLY).alias("rows_source_only"),
             F.count_if(st == TARGET_ONLY).alias("rows_target_only"),
-        )
+        ]
+
+    def _column_counters(self) -> list[Column]:
+        both = "_s_rows IS NOT NULL AND _t_rows IS NOT NULL"
+        cells = [F.expr(f"count_if({both} AND NOT _m[{i}]) AS x{i}") for i in range(len(self.pairing.compared))]
+        return [F.expr(f"count_if({both}) AS common_rows"), *cells]
+
+    def store_differences(self, path: str) -> None:
+        """Write the keys that differ to ``path`` and count everything in the same pass.
+
+        Later outputs read the written rows and counters, so the two sides are read and
+        joined once, and matched rows are never stored.
+        """
+        spark, seen = self.source.sparkSession, Observation()
+        differing = self.relation.observe(seen, *self._row_counters(), *self._column_counters()).where(F.col("_status") != MATCHED)
+        if not self.pairing.compared:
+            differing = differing.drop("_s", "_t")
+        differing.write.mode("overwrite").parquet(path)
+        self._counts = spark.createDataFrame([tuple(seen.get.values())], ", ".join(f"{c} bigint" for c in seen.get))
+        self._relation = spark.read.parquet(path)
+
+    def summary(self) -> DataFrame:
+        """The 15 content counters and the verdict, as one row.
+
+        ``passed`` is true exactly when no key is mismatched or one-sided; extra
+        columns and duplicate rows are reported but never fail the check.
+        """
+        p = self.pairing
+        counts = self._counts or self.relation.agg(*self._row_counters())
         return counts.select(
             F.lit(p.shared).cast("bigint").alias("columns_shared"),
             F.lit(len(p.compared)).cast("bigint").alias("columns_compared"),
@@ -248,14 +271,7 @@ class KeyedDiff:
         matched, mismatched. By default only columns with a mismatch are listed.
         """
         p = self.pairing
-        both = "_s_rows IS NOT NULL AND _t_rows IS NOT NULL"
-        aggs = [
-            F.expr("CAST(coalesce(sum(_s_rows), 0) AS BIGINT) AS source_rows"),
-            F.expr("CAST(coalesce(sum(_t_rows), 0) AS BIGINT) AS target_rows"),
-            F.expr(f"count_if({both}) AS common_rows"),
-        ]
-        aggs += [F.expr(f"count_if({both} AND NOT _m[{i}]) AS x{i}") for i in range(len(p.compared))]
-        one = self.relation.agg(*aggs)
+        one = self._counts or self.relation.agg(*self._row_counters(), *self._column_counters())
         if p.compared:
             rows = ", ".join(
                 f"struct({_lit(s)} AS source_column, {_lit(t)} AS target_column, x{i} AS mismatched)"
@@ -303,6 +319,19 @@ class KeyedDiff:
             .drop("eq")
         )
 
+    def changes(self) -> DataFrame:
+        """What brings the target to the source: one row per key to insert, update or delete.
+
+        Columns: action, changed_columns (the differing columns of an update, else empty), the
+        keys, and the source's row (NULL for a delete).
+        """
+        names = [s for s, _ in self.pairing.compared]
+        action = f"CASE _status WHEN '{SOURCE_ONLY}' THEN 'insert' WHEN '{TARGET_ONLY}' THEN 'delete' ELSE 'update' END AS action"
+        cells = ", ".join(f"CASE WHEN _status = '{MISMATCHED}' AND NOT _m[{i}] THEN {_lit(n)} END" for i, n in enumerate(names))
+        changed = f"filter(CAST(array({cells}) AS ARRAY<STRING>), c -> c IS NOT NULL) AS changed_columns"
+        row = [f"_s.c{i} AS {quote(n)}" for i, n in enumerate(names)]
+        return self.relation.where(F.col("_status") != MATCHED).selectExpr(action, changed, *self.key_values_sql(), *row)
+
     def cell_diffs(self, limit: int = 10) -> DataFrame:
         """Up to ``limit`` differing cells per compared column, the lowest keys first.
 

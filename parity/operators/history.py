@@ -7,6 +7,8 @@ rows, so every analysis first drops rows identical in every column. Runtimes are
 
 from __future__ import annotations
 
+import warnings
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -129,9 +131,11 @@ def history_case_runtime_quantiles(history: DataFrame, accuracy: int = 10000) ->
     ).select("case_name", "runs", F.col("q")[0].alias("p50_seconds"), F.col("q")[1].alias("p95_seconds"))
 
 
-def with_next(df: DataFrame, key: str, order: list[str], value: str, ranges: int | None = None) -> DataFrame:
+def with_next(df: DataFrame, key: str, order: list[str], value: str, running: tuple[str, ...] = (), ranges: int | None = None) -> DataFrame:
     """Add ``next_<value>``: the value of the key's next row in ``order`` (NULL for its last row).
 
+    Each column in ``running`` gets ``<column>_so_far``, its sum over the key's rows up to this one.
+
     Rows are range-partitioned on (key, order) and checkpointed, so one key may span
     several ranges and no task holds a whole key. ``lead`` works inside each (key, range); the last row of
     a range takes the first value of the key's next range from a table with one row
@@ -145,54 +149,58 @@ def with_next(df: DataFrame, key: str, order: list[str], value: str, ranges: int
     ranged = cut_lineage(df.repartitionByRange(ranges, key, *order).withColumn("_pid", F.spark_partition_id()))
     w = Window.partitionBy(key, "_pid").orderBy(*order)
     inner = ranged.withColumn("_next", F.lead(value).over(w)).withColumn("_has_next", F.lead(F.lit(1)).over(w).isNotNull())
+    for c in running:
+        inner = inner.withColumn(f"_own_{c}", F.sum(c).over(w.rowsBetween(Window.unboundedPreceding, 0)))
     first = F.struct(*[F.col(o) for o in order], F.col(value).alias("_v"))
-    blocks = ranged.groupBy(key, "_pid").agg(F.min(first).alias("_first"))
+    blocks = ranged.groupBy(key, "_pid").agg(F.min(first).alias("_first"), *[F.sum(c).alias(c) for c in running])
     wb = Window.partitionBy(key).orderBy("_first")
-    blocks = blocks.select(key, "_pid", F.lead(F.col("_first._v")).over(wb).alias("_block_next"))
+    before = [F.coalesce(F.sum(c).over(wb.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias(f"_before_{c}") for c in running]
+    blocks = blocks.select(key, "_pid", F.lead(F.col("_first._v")).over(wb).alias("_block_next"), *before)
     out = inner.join(blocks, [key, "_pid"], "left")
     nxt = F.when(F.col("_has_next"), F.col("_next")).otherwise(F.col("_block_next"))
+    for c in running:
+        out = out.withColumn(f"{c}_so_far", F.col(f"_own_{c}") + F.col(f"_before_{c}")).drop(f"_own_{c}", f"_before_{c}")
     return out.withColumn(f"next_{value}", nxt).drop("_pid", "_next", "_has_next", "_block_next")
 
 
+#: Most steps of the forecast's fit.
+FIT_STEPS = 200
+
+
 def history_failure_forecast(history: DataFrame) -> DataFrame:
     """Per case, the chance that its next run fails, from a model of past transitions.
 
     Every run that has a next run is a training example: features are whether the run
     failed or errored, its runtime (log seconds; 0 when unparsed) and the case's share
-    of failed runs; the label is whether the next run did not pass. A logistic
+    of failed runs up to then; the label is whether the next run did not pass. A logistic
     regression is fitted on all examples (distributed L-BFGS) and applied to each
     case's latest run. Columns: case_name, runs, failure_rate, last_result,
     next_failure_probability.
     """
     from pyspark.ml.classification import LogisticRegression
     from pyspark.ml.feature import VectorAssembler
-    from pyspark.ml.functions import vector_to_array
 
     h = distinct_history(history).select(
         "case_name", "protocol_start", "run_id", "test_result", runtime_seconds(F.col("runtime")).alias("seconds")
     )
-    rates = h.groupBy("case_name").agg(
-        F.count(F.lit(1)).alias("runs"), F.avg((F.col("test_result") != PASSED).cast("double")).alias("failure_rate")
-    )
-    rows = with_next(h, "case_name", ["protocol_start", "run_id"], "test_result").join(rates, "case_name")
+    h = h.withColumn("run", F.lit(1)).withColumn("bad", (~F.col("test_result").eqNullSafe(PASSED)).cast("int"))
+    rows = with_next(h, "case_name", ["protocol_start", "run_id"], "test_result", ("run", "bad"))
+    rows = rows.withColumnRenamed("run_so_far", "runs").withColumn("failure_rate", F.col("bad_so_far") / F.col("runs"))
     rows = rows.select(
         "*",
         (F.col("test_result") == "Failed").cast("double").alias("f_failed"),
         (~F.col("test_result").isin(PASSED, "Failed")).cast("double").alias("f_error"),
         F.log1p(F.coalesce(F.col("seconds"), F.lit(0.0))).alias("f_runtime"),
     )
-    features = VectorAssembler(inputCols=["f_failed", "f_error", "f_runtime", "failure_rate"], outputCol="features")
-    train = features.transform(rows.where(F.col("next_test_result").isNotNull())).withColumn(
-        "label", (F.col("next_test_result") != PASSED).cast("double")
-    )
-    model = LogisticRegression(maxIter=50, regParam=0.01).fit(train)
+    names = ["f_failed", "f_error", "f_runtime", "failure_rate"]
+    train = rows.where(F.col("next_test_result").isNotNull()).withColumn("label", (F.col("next_test_result") != PASSED).cast("double"))
+    fit = LogisticRegression(maxIter=FIT_STEPS, regParam=0.01).fit(VectorAssembler(inputCols=names, outputCol="features").transform(train))
+    if fit.summary.totalIterations >= FIT_STEPS:
+        warnings.warn(f"the forecast's fit stopped after {FIT_STEPS} steps without converging", stacklevel=2)
     latest_key = F.struct("protocol_start", "run_id")
     last = rows.groupBy("case_name").agg(F.max(F.struct(latest_key.alias("k"), F.struct("*").alias("r"))).alias("_l")).select("_l.r.*")
-    scored = model.transform(features.transform(last))
-    return scored.select(
-        "case_name",
-        "runs",
-        "failure_rate",
-        F.col("test_result").alias("last_result"),
-        vector_to_array("probability")[1].alias("next_failure_probability"),
-    )
+    score = F.lit(float(fit.intercept))
+    for name, weight in zip(names, fit.coefficients, strict=True):
+        score = score + F.col(name) * float(weight)
+    chance = 1 / (1 + F.exp(-score))
+    return last.select("case_name", "runs", "failure_rate", F.col("test_result").alias("last_result"), chance.alias("next_failure_probability"))

@@ -18,7 +18,7 @@ collected to build the plan. The data itself never leaves the executors.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -86,6 +86,12 @@ class Mapping:
     def compared_rules(self) -> list[Rule]:
         return [r for r in self.rules if r.kind not in (AUTOGENERATED, EXCLUDED)]
 
+    def without(self, source_columns=(), target_columns=()) -> "Mapping":
+        """The mapping without the rules that fill or copy the named columns."""
+        s, t = {c.lower() for c in source_columns}, {c.lower() for c in target_columns}
+        kept = [r for r in self.rules if (r.target_column or "").lower() not in t and not (r.kind == DIRECT and (r.source_column or "").lower() in s)]
+        return replace(self, rules=kept)
+
     def validate(self, target_layer: str = "target") -> None:
         """Reject undeclared target columns and unknown type names."""
         for layer in self.layers.values():
@@ -252,7 +258,9 @@ def expected_target(
     ``lookups`` maps lookup table names to DataFrames. Identical lookup joins (same
     table, join column and source column) are made once and shared by their rules.
     ``text_source`` treats the source as landed text: '' counts as missing and casts
-    accept only well-formed text (see :func:`typed_text`).
+    accept only well-formed text (see :func:`typed_text`). Values are filtered, trimmed,
+    cast and re-cased only on their way into the target layer; other layers hold them as
+    they came.
     Output columns: the target names of all non-autogenerated, non-excluded rules, in
     rule order.
     """
@@ -263,8 +271,9 @@ def expected_target(
     rules = mapping.compared_rules
 
     df = source
+    cleaned = target_layer == "target"
     for r in mapping.rules:
-        if r.filter_nulls and r.source_column:
+        if cleaned and r.filter_nulls and r.source_column:
             name = resolve(src_cols, r.source_column)
             if name is None:
                 raise ValueError(f"null filter column {r.source_column!r} is missing from the source")
@@ -307,6 +316,8 @@ def expected_target(
         df = df.join(right, F.col(f"__j{j}") == F.col(f"__lk{j}"), "left")
 
     types = {f.name: f.dataType for f in df.schema.fields}
+    if not cleaned:
+        return df.selectExpr(*[f"__e{i} AS {quote(r.target_column)}" for i, r in enumerate(rules)])
     out = []
     for i, r in enumerate(rules):
         t_type = mapping.declared(target_layer, r.target_column).spark_type

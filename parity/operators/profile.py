@@ -25,6 +25,7 @@ from pyspark.sql.window import Window
 
 from parity.functions.columns import col, quote, require, sql_literal
 from parity.functions.equality import NUMERIC
+from parity.operators.shape import cell_text_sql
 from parity.session import cut_lineage
 
 PROFILE_SCHEMA = (
@@ -269,6 +270,17 @@ def profile_correlations(df: DataFrame, columns: list[str]) -> DataFrame:
     return one.selectExpr(f"inline(array({rows}))")
 
 
+def _exactly_unique(df: DataFrame, columns: list[str]) -> list[str]:
+    """Those of ``columns`` in which no value repeats."""
+    if not columns:
+        return []
+    types = {f.name: f.dataType for f in df.schema.fields}
+    cells = ", ".join(f"struct({i} AS ci, {cell_text_sql(c, types[c])} AS v)" for i, c in enumerate(columns))
+    values = df.selectExpr(f"inline(array({cells}))").where("v IS NOT NULL").groupBy("ci", "v").agg(F.count("*").alias("n"))
+    repeated = {r["ci"] for r in values.where("n > 1").select("ci").distinct().collect()}
+    return [c for i, c in enumerate(columns) if i not in repeated]
+
+
 def profile_anomalies(df: DataFrame, iqr_factor: float = 1.5) -> DataFrame:
     """Alerts per column, in the spirit of a profiler's warnings section.
 
@@ -278,18 +290,20 @@ def profile_anomalies(df: DataFrame, iqr_factor: float = 1.5) -> DataFrame:
     ``iqr_factor`` interquartile ranges of the approximate quartiles), ``padded`` (text
     with leading or trailing blanks), ``empty_text`` (text that is '' after trimming)
     and ``extreme_length`` (text over 1,000 characters). Columns: column_name, alert,
-    affected_rows, detail.
+    affected_rows, detail. The approximate profile is computed once; columns that look
+    unique by it are then tested exactly.
     """
-    prof = profile_columns(df, exact=False).alias("p")
+    rows = profile_columns(df, exact=False).collect()
+    prof = df.sparkSession.createDataFrame(rows, PROFILE_SCHEMA)
+    unique = _exactly_unique(df, [r["column_name"] for r in rows if r["distinct_count"] > 0.9 * (r["row_count"] - r["null_count"]) and r["distinct_count"] > 1])
     fields = df.schema.fields
     numeric = [f.name for f in fields if _numeric(f.dataType)]
     strings = [f.name for f in fields if isinstance(f.dataType, T.StringType)]
-    quart = prof.where(F.col("column_name").isin(numeric)).select("column_name", "q1", "q3").collect()
-    fences = {r["column_name"]: (r["q1"], r["q3"]) for r in quart if r["q1"] is not None}
+    fences = {r["column_name"]: (r["q1"], r["q3"]) for r in rows if r["column_name"] in numeric and r["q1"] is not None}
     aggs = [F.lit(0).alias("_dummy")]
     for i, c in enumerate(numeric):
         x = col(c).cast("double")
-        aggs.append(F.count_if(x == 0).alias(f"z{i}"))
+        aggs += [F.count_if(x == 0).alias(f"z{i}"), F.count(x).alias(f"n{i}")]
         if c in fences:
             q1, q3 = fences[c]
             span = (q3 - q1) * iqr_factor
@@ -304,7 +318,7 @@ def profile_anomalies(df: DataFrame, iqr_factor: float = 1.5) -> DataFrame:
     extra = df.agg(*aggs)
     alerts = []
     for i, c in enumerate(numeric):
-        alerts.append(F.struct(F.lit(c).alias("column_name"), F.lit("zeros").alias("alert"), F.col(f"z{i}").alias("affected_rows"), F.lit("value = 0").alias("detail"), (F.col(f"z{i}") > 0).alias("_frac")))
+        alerts.append(F.struct(F.lit(c).alias("column_name"), F.lit("zeros").alias("alert"), F.col(f"z{i}").alias("affected_rows"), F.lit("value = 0").alias("detail"), (F.col(f"z{i}") > 0.1 * F.col(f"n{i}")).alias("_frac")))
         if c in fences:
             q1, q3 = fences[c]
             alerts.append(F.struct(F.lit(c).alias("column_name"), F.lit("outliers").alias("alert"), F.col(f"o{i}").alias("affected_rows"), F.lit(f"outside [{q1} - {iqr_factor} IQR, {q3} + {iqr_factor} IQR]").alias("detail"), (F.col(f"o{i}") > 0).alias("_frac")))
@@ -317,8 +331,8 @@ def profile_anomalies(df: DataFrame, iqr_factor: float = 1.5) -> DataFrame:
     base = [
         ("missing", F.col("null_count") > rows * 0.2, F.col("null_count"), F.lit("over 20% NULL")),
         ("constant", F.col("distinct_count") == 1, rows - F.col("null_count"), F.lit("one distinct value")),
-        ("unique", (F.col("distinct_count") >= rows - F.col("null_count")) & (rows > 1), rows - F.col("null_count"), F.lit("every value distinct")),
-        ("high_cardinality", (F.col("data_type") == "string") & (F.col("distinct_count") > (rows - F.col("null_count")) * 0.5) & (F.col("distinct_count") < rows - F.col("null_count")), F.col("distinct_count"), F.lit("over half of the values distinct")),
+        ("unique", F.col("column_name").isin(unique), rows - F.col("null_count"), F.lit("every value distinct")),
+        ("high_cardinality", (F.col("data_type") == "string") & (F.col("distinct_count") > (rows - F.col("null_count")) * 0.5) & ~F.col("column_name").isin(unique), F.col("distinct_count"), F.lit("over half of the values distinct")),
     ]
     stat_alerts = p.select(
         "column_name",

@@ -9,6 +9,8 @@ from pyspark.sql import types as T
 from parity.functions.columns import col, quote, require
 
 PAIR_BASE = 1 << 16
+#: Rows in which column pairs are first looked for repeats.
+PROBE_ROWS = 2000
 
 
 def flatten_nested(df: DataFrame) -> DataFrame:
@@ -36,7 +38,7 @@ def flatten_nested(df: DataFrame) -> DataFrame:
         df = df.select(*cols)
 
 
-def _cell_text_sql(name: str, dtype: T.DataType) -> str:
+def cell_text_sql(name: str, dtype: T.DataType) -> str:
     """SQL text of a cell as text: -0.0 folded into 0.0, maps as sorted entries."""
     c = quote(name)
     if isinstance(dtype, (T.DoubleType, T.FloatType)):
@@ -46,6 +48,23 @@ def _cell_text_sql(name: str, dtype: T.DataType) -> str:
     return f"CAST({c} AS STRING)"
 
 
+def _repeated_pairs(values: DataFrame, pairs: list[tuple[int, int]]) -> set[tuple[int, int]]:
+    """The column pairs whose values some two rows share; ``values`` has all cells in one array ``_v``."""
+    # Pair (a, b) is coded as a * PAIR_BASE + b; the code array folds to one literal, and one
+    # transform emits each row's (pair, a value, b value) cells.
+    codes = F.expr(f"array({', '.join(str(a * PAIR_BASE + b) for a, b in pairs)})")
+    cells = F.transform(
+        codes,
+        lambda code: F.struct(
+            code.alias("pi"),
+            F.element_at("_v", F.floor(code / PAIR_BASE).cast("int") + 1).alias("a"),
+            F.element_at("_v", (code % PAIR_BASE).cast("int") + 1).alias("b"),
+        ),
+    )
+    groups = values.select(F.inline(cells)).groupBy("pi", "a", "b").agg(F.count(F.lit(1)).alias("n"))
+    return {divmod(r["pi"], PAIR_BASE) for r in groups.where(F.col("n") > 1).select("pi").distinct().collect()}
+
+
 def key_discovery(df: DataFrame, max_size: int = 2) -> DataFrame:
     """Every minimal column set of at most two columns that identifies the rows uniquely.
 
@@ -53,14 +72,15 @@ def key_discovery(df: DataFrame, max_size: int = 2) -> DataFrame:
     strings exact); it is minimal when no proper subset is unique. Single columns are
     tested first in one shuffle of (column, value) pairs; pairs are tested only among
     non-unique columns, in one shuffle of (pair, value, value) triples, after pruning
-    pairs whose distinct-count product is below the row count. Columns: key_columns
+    pairs whose distinct-count product is below the row count and those that already
+    repeat within a few rows. Columns: key_columns
     (table order), size.
     """
     if max_size not in (1, 2):
         raise ValueError("key discovery supports sets of one or two columns")
     spark = df.sparkSession
     fields = df.schema.fields
-    texts = {f.name: _cell_text_sql(f.name, f.dataType) for f in fields}
+    texts = {f.name: cell_text_sql(f.name, f.dataType) for f in fields}
     singles = df.selectExpr(f"inline(array({', '.join(f'struct({i} AS ci, {texts[f.name]} AS v)' for i, f in enumerate(fields))}))")
     per_value = singles.groupBy("ci", "v").agg(F.count(F.lit(1)).alias("n"))
     stats = per_value.groupBy("ci").agg(F.count(F.lit(1)).alias("distinct"), F.max("n").alias("most")).collect()
@@ -74,29 +94,12 @@ def key_discovery(df: DataFrame, max_size: int = 2) -> DataFrame:
         rest = [i for i in range(len(fields)) if i not in set(unique)]
         pairs = [(a, b) for x, a in enumerate(rest) for b in rest[x + 1 :] if distinct[a] * distinct[b] >= rows_total]
         if pairs:
-            # Pair k of columns (a, b) is coded as a * PAIR_BASE + b; the code array folds to
-            # one literal, and one transform emits each row's (pair, a value, b value) cells.
             values = df.selectExpr(f"array({', '.join(texts[f.name] for f in fields)}) AS _v")
-            codes = F.expr(f"array({', '.join(str(a * PAIR_BASE + b) for a, b in pairs)})")
-            cells = F.transform(
-                codes,
-                lambda code: F.struct(
-                    code.alias("pi"),
-                    F.element_at("_v", F.floor(code / PAIR_BASE).cast("int") + 1).alias("a"),
-                    F.element_at("_v", (code % PAIR_BASE).cast("int") + 1).alias("b"),
-                ),
-            )
-            repeats = (
-                values.select(F.inline(cells))
-                .groupBy("pi", "a", "b")
-                .agg(F.count(F.lit(1)).alias("n"))
-                .where(F.col("n") > 1)
-                .select("pi")
-                .distinct()
-                .collect()
-            )
-            bad = {r["pi"] for r in repeats}
-            found += [([fields[a].name, fields[b].name], 2) for a, b in pairs if a * PAIR_BASE + b not in bad]
+            # A pair that repeats within a few rows is no key: only the others are tested on all rows.
+            for rows in (values.limit(PROBE_ROWS), values):
+                repeated = _repeated_pairs(rows, pairs) if pairs else set()
+                pairs = [p for p in pairs if p not in repeated]
+            found += [([fields[a].name, fields[b].name], 2) for a, b in pairs]
     return spark.createDataFrame(found, "key_columns array<string>, size int")
 
 

@@ -37,7 +37,7 @@ from parity.operators.mapping import (
 from parity.plans import jobs
 from parity.sources.readers import exclude_columns, read, sql_dataset as run_sql_dataset
 from parity.sources.spec import DatasetSpec
-from parity.sources.sinks import RunContext, sample_extract, write_evidence
+from parity.sources.sinks import RunContext, sample_extract, write_evidence, written_evidence
 
 PATIENT_KEY = ["id"]
 INDICATOR_KEY = ["CountryCode", "IndicatorCode"]
@@ -340,9 +340,10 @@ def recon_cell_diffs(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def recon_cell_diff_table(spark: SparkSession, folder: str) -> DataFrame:
-    """Every differing cell of indicators against indicators_loaded, long form, no cap."""
+    """Every differing cell of indicators against indicators_loaded, kept per run for trend analysis."""
     s, t = _indicators(spark, folder)
-    return KeyedDiff(s, t, INDICATOR_KEY).differing_cells()
+    cells = KeyedDiff(s, t, INDICATOR_KEY).differing_cells()
+    return written_evidence(cells, RunContext.for_session(spark), "cell_diffs", "recon_cell_diff_table")
 
 
 def recon_key_samples(spark: SparkSession, folder: str) -> DataFrame:
@@ -591,52 +592,132 @@ def suite_run_job(spark: SparkSession, folder: str) -> DataFrame:
             "target": {"format": "parquet", "path": f"{folder.rstrip('/')}/no_such_table.parquet"},
         }
     )
-    return run_suite(spark, suite)
+    return run_suite(spark, suite).drop("checked", "failed")
+
+
+def signoff_suite(folder: str, rule_tables: list[str]) -> dict:
+    """Schema, quality, mapping and renamed-column checks that together sign off the migration."""
+
+    def spec(name, **options):
+        return {"format": "parquet", "path": f"{folder.rstrip('/')}/{name}.parquet", **options}
+
+    patients, rules, columns = spec("patients_loaded"), spec("mapping_rules"), spec("mapping_columns")
+    return {
+        "name": "signoff",
+        "cases": [
+            {"name": "patients_schema", "check_type": "schema", "target": patients, "schema": {"mapping_id": PATIENT_MAPPING, "columns": columns}},
+            *[
+                {"name": f"quality_{name}", "check_type": "quality", "target": spec(name), "quality": {"table_name": name, "rules": spec("quality_rules")}}
+                for name in rule_tables
+            ],
+            {
+                "name": "patients_mapping",
+                "check_type": "mapping",
+                "source": spec("patients"),
+                "target": spec("patients_loaded", exclude=["FIRST", "GENDER", "CITY"]),
+                "keys": PATIENT_KEY,
+                "mapping": {"mapping_id": PATIENT_MAPPING, "rules": rules, "columns": columns, "lookups": {"state_codes": spec("state_codes")}},
+            },
+            {
+                "name": "indicators_renamed",
+                "check_type": "content",
+                "source": spec("indicators"),
+                "target": spec("indicators_loaded"),
+                "keys": RENAMED_KEYS,
+                "column_pairs": RENAMED_COLUMNS,
+            },
+        ],
+    }
+
+
+def signoff_suite_job(spark: SparkSession, folder: str, check_type: str | None = None, names: list[str] | None = None) -> DataFrame:
+    """Sign off the migration: one verdict per case, with how much was checked and failed."""
+    from parity.plans.suite import run_suite
+
+    rule_tables = sorted(r[0] for r in table(spark, folder, "quality_rules").select("table_name").distinct().collect())
+    done = run_suite(spark, signoff_suite(folder, rule_tables), check_type, names)
+    return done.select("case_name", "check_type", "status", "checked", "failed")
+
+
+def migration_repair_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Every insert, update and delete that brings patients_loaded to what its mapping expects."""
+    actual = project_target(table(spark, folder, "patients_loaded"), _mapping(spark, folder, PATIENT_MAPPING))
+    changes = KeyedDiff(patient_expected(spark, folder), actual, PATIENT_KEY).changes()
+    return written_evidence(changes, RunContext.for_session(spark), "repairs", "migration_repair_job")
+
+
+def control_totals_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Row counts and price totals of delivered and stored listings per currency, region and property type."""
+    delivered = landed_listing_upsert_job(spark, folder)
+    return jobs.totals_check(spark, delivered, table(spark, folder, "listings"), ["currency", "l2", "property_type"], "price", "control_totals_job").result
+
+
+def rule_discovery_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality rules that patients_loaded and listings satisfy today, ready for checking later loads."""
+    from parity.operators.rule_discovery import RULE_SCHEMA, discover_rules
+
+    rules = [r for name in ("patients_loaded", "listings") for r in discover_rules(table(spark, folder, name), name)]
+    listed = spark.createDataFrame([(i, *r) for i, r in enumerate(rules, 1)], f"rule_id int, {RULE_SCHEMA}")
+    return written_evidence(listed, RunContext.for_session(spark), "quality_rules", "rule_discovery_job").drop("rule_id")
 
 
 # ----------------------------------------------------------------- streams
-def _stream_paths(spark, purpose):
+# Each stream takes an optional ``state`` folder for its checkpoint and output: called again
+# with the same folder, it reads only what has landed since. Without one it starts afresh.
+def _stream_paths(spark, purpose, state):
     from parity.session import scratch_dir
 
-    base = scratch_dir(spark, f"streams/{purpose}")
+    base = state.rstrip("/") if state else scratch_dir(spark, f"streams/{purpose}")
     return base, f"{base}/out", f"{base}/checkpoint"
 
 
-def stream_landing_file_counts(spark: SparkSession, folder: str) -> DataFrame:
-    """Streaming intake of landed listing files: per file, rows, missing ids and unparseable rows."""
+def _landing_intake(spark: SparkSession, folder: str, state: str | None) -> tuple[str, str]:
+    """Take in the landed listing files; returns the folders of file counts and of rejected rows."""
     from parity.streaming import monitors
 
     m = _mapping(spark, folder, LISTING_MAPPING)
     path = f"{folder.rstrip('/')}/listings_landed.parquet"
     stream = monitors.read_stream(spark, path, spark.read.parquet(path).schema)
-    base, out, checkpoint = _stream_paths(spark, "landing_file_counts")
+    base, out, checkpoint = _stream_paths(spark, "landing_file_counts", state)
     monitors.run_landing_intake(stream, m, out, f"{base}/quarantine", checkpoint)
-    return monitors.landing_file_counts(spark, out)
+    return out, f"{base}/quarantine"
+
+
+def stream_landing_file_counts(spark: SparkSession, folder: str, state: str | None = None) -> DataFrame:
+    """Streaming intake of landed listing files: per file, rows, missing ids and unparseable rows."""
+    from parity.streaming import monitors
+
+    return monitors.landing_file_counts(spark, _landing_intake(spark, folder, state)[0])
+
+
+def stream_landing_quarantine(spark: SparkSession, folder: str, state: str | None = None) -> DataFrame:
+    """Landed listing rows that the intake rejects, as they came, with the reasons for each."""
+    return spark.read.parquet(_landing_intake(spark, folder, state)[1]).drop("epoch")
 
 
-def stream_records_latest(spark: SparkSession, folder: str) -> DataFrame:
+def stream_records_latest(spark: SparkSession, folder: str, state: str | None = None) -> DataFrame:
     """The latest nested record per patient, kept up to date as records stream in."""
     from parity.streaming import monitors
 
     path = f"{folder.rstrip('/')}/patient_records.parquet"
     stream = monitors.read_stream(spark, path, spark.read.parquet(path).schema)
-    _, out, checkpoint = _stream_paths(spark, "records_latest")
+    _, out, checkpoint = _stream_paths(spark, "records_latest", state)
     monitors.run_partial_stream(stream, monitors.records_latest_stream, out, checkpoint)
     return monitors.records_latest(spark, out)
 
 
-def stream_history_daily(spark: SparkSession, folder: str) -> DataFrame:
+def stream_history_daily(spark: SparkSession, folder: str, state: str | None = None) -> DataFrame:
     """Streaming daily monitor of suite results with a one-week lateness limit."""
     from parity.streaming import monitors
 
     path = f"{folder.rstrip('/')}/run_history.parquet"
     stream = monitors.read_stream(spark, path, spark.read.parquet(path).schema)
-    _, out, checkpoint = _stream_paths(spark, "history_daily")
-    monitors.run_stream(monitors.history_daily_stream(stream), out, checkpoint, mode="complete")
-    return monitors.latest_per_key(spark, out, ["day"], "day date, runs bigint, cases bigint, failed bigint, late_cases bigint")
+    _, out, checkpoint = _stream_paths(spark, "history_daily", state)
+    monitors.run_partial_stream(stream, monitors.history_daily_stream, out, checkpoint)
+    return monitors.history_daily(spark, out)
 
 
-def stream_batch_reconcile(spark: SparkSession, folder: str) -> DataFrame:
+def stream_batch_reconcile(spark: SparkSession, folder: str, state: str | None = None) -> DataFrame:
     """Each loaded patient batch reconciled against the expected rows as batches arrive."""
     from parity.streaming import monitors
 
@@ -645,7 +726,7 @@ def stream_batch_reconcile(spark: SparkSession, folder: str) -> DataFrame:
     path = f"{folder.rstrip('/')}/patients_loaded.parquet"
     stream = monitors.read_stream(spark, path, spark.read.parquet(path).schema)
     compared = [c for c in expected.columns if c != "id"]
-    _, out, checkpoint = _stream_paths(spark, "batch_reconcile")
+    _, out, checkpoint = _stream_paths(spark, "batch_reconcile", state)
     try:
         monitors.run_partial_stream(stream, lambda batch: monitors.batch_reconcile_stream(batch, expected, compared, "id"), out, checkpoint)
     finally:
@@ -659,12 +740,12 @@ LISTING_COLUMNS = [
 ]
 
 
-def landed_listing_upsert_job(spark: SparkSession, folder: str) -> DataFrame:
+def landed_listing_upsert_job(spark: SparkSession, folder: str, state: str | None = None) -> DataFrame:
     """Landed listing files merged into a typed table keyed by id, latest ingest wins."""
     from parity.streaming.upsert import upsert_landed
 
     m = _mapping(spark, folder, LISTING_MAPPING)
-    base, _, checkpoint = _stream_paths(spark, "listing_upsert")
+    base, _, checkpoint = _stream_paths(spark, "listing_upsert", state)
     table_df = upsert_landed(spark, f"{folder.rstrip('/')}/listings_landed.parquet", m, f"{base}/table", f"{base}/quarantine", checkpoint)
     return table_df.select(*LISTING_COLUMNS, "_ingested_at")
 

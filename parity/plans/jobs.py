@@ -2,9 +2,8 @@
 
 Each job returns its (small) result as a DataFrame and, as side outputs, appends
 evidence tables and one history row per case under the run's work folder. A job is
-the only eager part of a check: the operator plans stay lazy, the job materialises
-the small summary, writes the evidence from the same persisted intermediate, and
-releases it.
+the only eager part of a check: the operator plans stay lazy, the job collects the
+small summary and writes the evidence.
 """
 
 from __future__ import annotations
@@ -14,19 +13,19 @@ import json
 import time
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from parity.functions.columns import resolve
-from parity.operators import compare, fingerprint, profile, quality, schema
+from parity.operators import balance, compare, fingerprint, profile, quality, schema
 from parity.operators.compare import CONTENT_SCHEMA, SOURCE_ONLY, TARGET_ONLY, KeyedDiff
 from parity.operators.mapping import Mapping, expected_definition, expected_target, map_target_projection
-from parity.sources.sinks import ERROR, FAILED, PASSED, RunContext, append_history, history_row, write_evidence
+from parity.sources.sinks import ERROR, FAILED, PASSED, RunContext, append_history, history_row, write_evidence, written_evidence
 
 COUNT_SCHEMA = "source_rows bigint, target_rows bigint, passed boolean"
 DUPLICATE_SCHEMA = "side string, row_count bigint, distinct_keys bigint, duplicate_rows bigint, passed boolean"
 NULL_SCHEMA = "column_name string, source_nulls bigint, target_nulls bigint, matched boolean"
+ROW_SCHEMA = "source_rows bigint, target_rows bigint, rows_matched bigint, rows_source_only bigint, rows_target_only bigint, passed boolean"
 FINGERPRINT_SCHEMA = "kpi int, kpi_name string, source_value bigint, target_value bigint, passed boolean"
 # The last layer of each hop a mapping can validate.
 HOPS = {"source_to_target": "target", "source_to_stage": "stage", "stage_to_target": "target"}
@@ -34,6 +33,11 @@ SCHEMA_SUMMARY = (
     "declared_columns bigint, actual_columns bigint, matched bigint, type_mismatch bigint, "
     "declared_only bigint, actual_only bigint, passed boolean"
 )
+# Counters of good and of bad keys or columns, for checks that return them in one row.
+TALLIES = [
+    ("rows_matched", ("rows_mismatched", "rows_source_only", "rows_target_only")),
+    ("matched", ("type_mismatch", "declared_only", "actual_only")),
+]
 
 
 @dataclass
@@ -47,6 +51,16 @@ class CheckResult:
     result: DataFrame
     evidence: dict
 
+    def tally(self) -> tuple[int, int]:
+        """How many keys, columns, rules or other things the check looked at, and how many failed."""
+        rows = [r.asDict() for r in self.result.collect()]
+        for good, bad in TALLIES:
+            if rows and bad[0] in rows[0]:
+                failed = sum(rows[0][c] for c in bad)
+                return rows[0][good] + failed, failed
+        verdicts = [r["matched"] if "matched" in r else r["passed"] for r in rows]
+        return len(verdicts), verdicts.count(False)
+
 
 def _verdict(passed: bool) -> str:
     return PASSED if passed else FAILED
@@ -78,25 +92,22 @@ def content_check(
 ) -> CheckResult:
     """Keyed content reconciliation with counters, verdict, evidence tables and a history row.
 
-    Evidence: the mismatched rows as one row per differing cell (key, column, both
-    values; narrow however wide the table, and proportional to the differences),
-    source-only keys, target-only keys and the per-column summary. All come from the
-    same keyed diff, persisted while they are written.
+    Evidence: the keys that differ with both sides' first rows, written in the pass that
+    counts; from that table, the mismatched rows as one row per differing cell (key,
+    column, both values), source-only keys, target-only keys and the per-column summary.
     """
     ctx = _ctx(spark, ctx)
     t0 = time.monotonic()
     diff = KeyedDiff(source, target, keys, column_pairs)
-    rel = diff.relation.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        rows = diff.summary().collect()
-        paths = {}
-        if evidence:
-            paths["mismatched_cells"] = write_evidence(diff.differing_cells(), ctx, "mismatched_cells", case_name)
-            paths["source_only_keys"] = write_evidence(diff.one_sided_keys(SOURCE_ONLY), ctx, "source_only_keys", case_name)
-            paths["target_only_keys"] = write_evidence(diff.one_sided_keys(TARGET_ONLY), ctx, "target_only_keys", case_name)
-            paths["column_summary"] = write_evidence(diff.column_summary(), ctx, "column_summary", case_name)
-    finally:
-        rel.unpersist()
+    paths = {}
+    if evidence:
+        paths["differences"] = ctx.evidence_path("differences")
+        diff.store_differences(ctx.partition_path("differences", case_name))
+        paths["mismatched_cells"] = write_evidence(diff.differing_cells(), ctx, "mismatched_cells", case_name)
+        paths["source_only_keys"] = write_evidence(diff.one_sided_keys(SOURCE_ONLY), ctx, "source_only_keys", case_name)
+        paths["target_only_keys"] = write_evidence(diff.one_sided_keys(TARGET_ONLY), ctx, "target_only_keys", case_name)
+        paths["column_summary"] = write_evidence(diff.column_summary(), ctx, "column_summary", case_name)
+    rows = diff.summary().collect()
     passed = bool(rows[0]["passed"])
     seconds = _record(spark, ctx, case_name, check_type, passed, t0, history)
     return CheckResult(case_name, check_type, passed, seconds, spark.createDataFrame(rows, CONTENT_SCHEMA), paths)
@@ -219,6 +230,37 @@ def mapping_check(
     return content_check(spark, expected, actual, keys, case_name, ctx, check_type="mapping", history=history)
 
 
+def totals_check(
+    spark: SparkSession, source: DataFrame, target: DataFrame, levels: list[str], amount: str, case_name: str = "totals_check", ctx=None, history: bool = True
+) -> CheckResult:
+    """Control totals per group with subtotals; passes when both sides balance in every group."""
+    ctx = _ctx(spark, ctx)
+    t0 = time.monotonic()
+    totals = written_evidence(balance.control_totals(source, target, levels, amount), ctx, "control_totals", case_name)
+    passed = totals.where("NOT matched").isEmpty()
+    seconds = _record(spark, ctx, case_name, "totals", passed, t0, history)
+    return CheckResult(case_name, "totals", passed, seconds, totals, {"control_totals": ctx.evidence_path("control_totals")})
+
+
+def row_check(spark: SparkSession, source: DataFrame, target: DataFrame, case_name: str = "row_check", ctx=None, history: bool = True) -> CheckResult:
+    """Whole rows with their repeats, without any key; unmatched rows are evidence.
+
+    A row found m times on one side and n times on the other matches min(m, n) times.
+    """
+    ctx = _ctx(spark, ctx)
+    t0 = time.monotonic()
+    seen, s, t = Observation(), F.col("source_count"), F.col("target_count")
+    counts = [F.sum(c) for c in (s, t, F.least(s, t))]
+    rows = balance.row_balance(source, target).observe(seen, *[c.alias(n) for c, n in zip(counts, ("source_rows", "target_rows", "rows_matched"), strict=True)])
+    write_evidence(rows.where(s != t), ctx, "unmatched_rows", case_name)
+    n = {k: v or 0 for k, v in seen.get.items()}
+    only = n["source_rows"] - n["rows_matched"], n["target_rows"] - n["rows_matched"]
+    passed = only == (0, 0)
+    seconds = _record(spark, ctx, case_name, "rows", passed, t0, history)
+    result = spark.createDataFrame([(n["source_rows"], n["target_rows"], n["rows_matched"], *only, passed)], ROW_SCHEMA)
+    return CheckResult(case_name, "rows", passed, seconds, result, {"unmatched_rows": ctx.evidence_path("unmatched_rows")})
+
+
 def schema_check(
     spark: SparkSession, declared: DataFrame, actual: DataFrame, case_name: str = "schema_check", ctx=None, history: bool = True
 ) -> CheckResult:

@@ -5,11 +5,12 @@ A suite is a dict (or a JSON / YAML file holding one)::
     name: nightly
     cases:
       - name: indicators_content
-        check_type: content          # content, count, duplicate, null, fingerprint, mapping
+        check_type: content          # or count, duplicate, null, fingerprint, mapping, schema, quality
         execute: true                # cases with execute false are skipped
         source: {format: parquet, path: /data/indicators.parquet}
         target: {format: parquet, path: /data/indicators_loaded.parquet}
-        keys: [CountryCode, IndicatorCode]
+        keys: [CountryCode, IndicatorCode]           # or [source, target] pairs of names
+        column_pairs: [[Y2020, y2020]]               # compares only these, if given
       - name: patients_mapping
         check_type: mapping
         source: {...}
@@ -22,6 +23,17 @@ A suite is a dict (or a JSON / YAML file holding one)::
           lookups: {state_codes: {format: parquet, path: /data/state_codes.parquet}}
           text_source: false
           hop: source_to_target      # or source_to_stage, stage_to_target
+      - name: patients_schema        # the target against its declared schema
+        check_type: schema
+        target: {...}
+        schema: {mapping_id: PAT_S2T, columns: {...}, layer: target}
+      - name: patients_quality       # the target's rules in a rule table
+        check_type: quality
+        target: {...}
+        quality: {table_name: patients, rules: {...}}
+
+Columns that the specs of a mapping case exclude are compared on neither side; expressions
+may still use them.
 
 Each case runs on its own, several at a time: an error fails that case as 'Execution
 Error' (with the error text) and the rest go on. Every finished case is appended to the run history
@@ -41,21 +53,26 @@ import datetime as dt
 import json
 import time
 from concurrent.futures import ThreadPoolExecutor
+from dataclasses import replace
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parity.operators.mapping import load_mapping
+from parity.operators.schema import declared_spark_types
 from parity.plans import jobs
 from parity.sources.readers import read
 from parity.session import path_exists
 from parity.sources.sinks import ERROR, FAILED, PASSED, RunContext, append_history, append_suite_record, history_row, read_history
 from parity.sources.spec import DatasetSpec
 
-CHECK_TYPES = ("content", "count", "duplicate", "null", "fingerprint", "mapping")
+CHECK_TYPES = ("content", "count", "duplicate", "null", "fingerprint", "mapping", "schema", "quality")
 NEEDS_KEYS = ("content", "duplicate", "fingerprint")
-RESULT_SCHEMA = "case_name string, check_type string, status string, reason string, seconds double"
+RESULT_SCHEMA = "case_name string, check_type string, status string, reason string, seconds double, checked bigint, failed bigint"
+#: What the section named like its check type must hold.
+SECTIONS = {"mapping": ("mapping_id", "rules", "columns"), "schema": ("mapping_id", "columns"), "quality": ("table_name", "rules")}
+ONE_SIDED = ("schema", "quality")
 
 
 def load_suite(suite) -> dict:
@@ -95,16 +112,14 @@ def validate_suite(data: dict) -> None:
         kind = case.get("check_type")
         if kind not in CHECK_TYPES:
             raise ValueError(f"case {name!r}: check_type must be one of {CHECK_TYPES}, not {kind!r}")
-        for side in ("source", "target"):
+        for side in ("target",) if kind in ONE_SIDED else ("source", "target"):
             if not isinstance(case.get(side), dict):
                 raise ValueError(f"case {name!r} needs a {side} spec")
         if kind in NEEDS_KEYS and not case.get("keys"):
             raise ValueError(f"case {name!r}: a {kind} check needs keys")
-        if kind == "mapping":
-            m = case.get("mapping") or {}
-            for field in ("mapping_id", "rules", "columns"):
-                if field not in m:
-                    raise ValueError(f"case {name!r}: the mapping needs {field!r}")
+        for field in SECTIONS.get(kind, ()):
+            if field not in (case.get(kind) or {}):
+                raise ValueError(f"case {name!r}: its {kind} section needs {field!r}")
 
 
 def select_cases(data: dict, check_type: str | None = None, names: list[str] | None = None) -> list[dict]:
@@ -129,20 +144,34 @@ def _spec(d: dict) -> DatasetSpec:
 def run_case(spark: SparkSession, case: dict, ctx: RunContext) -> jobs.CheckResult:
     """Run one case's check with evidence; history is written by the suite."""
     kind, name = case["check_type"], case["name"]
+    section = case.get(kind) or {}
+    if kind == "schema":
+        declared = declared_spark_types(read(spark, _spec(section["columns"])), section["mapping_id"], section.get("layer", "target"))
+        return jobs.schema_check(spark, declared, read(spark, _spec(case["target"])), name, ctx, history=False)
+    if kind == "quality":
+        rules = read(spark, _spec(section["rules"])).where(F.col("table_name") == section["table_name"])
+        return jobs.quality_suite(spark, {section["table_name"]: read(spark, _spec(case["target"]))}, rules, name, ctx, history=False)
+    keys = [k if isinstance(k, str) else tuple(k) for k in case.get("keys") or []]
+    if kind == "mapping":
+        return _run_mapping(spark, case, keys, ctx)
     source, target = read(spark, _spec(case["source"])), read(spark, _spec(case["target"]))
-    keys = case.get("keys") or []
     if kind == "content":
-        return jobs.content_check(spark, source, target, keys, name, ctx, history=False)
+        pairs = [tuple(p) for p in case.get("column_pairs") or []]
+        return jobs.content_check(spark, source, target, keys, name, ctx, pairs or None, history=False)
     if kind == "count":
         return jobs.count_check(spark, source, target, name, ctx, history=False)
     if kind == "duplicate":
         return jobs.duplicate_check(spark, source, target, keys, name, ctx, history=False)
     if kind == "null":
         return jobs.null_check(spark, source, target, name, ctx, history=False)
-    if kind == "fingerprint":
-        return jobs.fingerprint_check(spark, source, target, keys, name, ctx, history=False)
-    m = case["mapping"]
+    return jobs.fingerprint_check(spark, source, target, keys, name, ctx, history=False)
+
+
+def _run_mapping(spark: SparkSession, case: dict, keys: list, ctx: RunContext) -> jobs.CheckResult:
+    m, sides = case["mapping"], [_spec(case["source"]), _spec(case["target"])]
     mapping = load_mapping(read(spark, _spec(m["rules"])), read(spark, _spec(m["columns"])), m["mapping_id"])
+    mapping = mapping.without(*[side.exclude for side in sides])
+    source, target = [read(spark, replace(side, exclude=())) for side in sides]
     lookups = {k: read(spark, _spec(v)) for k, v in (m.get("lookups") or {}).items()}
     return jobs.mapping_check(
         spark,
@@ -151,7 +180,7 @@ def run_case(spark: SparkSession, case: dict, ctx: RunContext) -> jobs.CheckResu
         mapping,
         keys or None,
         lookups,
-        name,
+        case["name"],
         ctx,
         text_source=bool(m.get("text_source")),
         history=False,
@@ -193,7 +222,9 @@ def run_suite(
     ctx: RunContext | None = None,
     parallel: int = 4,
 ) -> DataFrame:
-    """Run a suite; one row per selected case: case_name, check_type, status, reason, seconds.
+    """Run a suite; one row per selected case (RESULT_SCHEMA).
+
+    ``checked`` and ``failed`` count keys, columns or rules, whatever the check looks at.
 
     Cases are independent, so up to ``parallel`` of them run at once, each in its own
     session (shared cluster, separate temporary views), and Spark schedules their jobs
@@ -211,16 +242,17 @@ def run_suite(
         name, kind = case["name"], case["check_type"]
         if name in done:
             result, runtime, _ = done[name]
-            return (name, kind, result, "recorded earlier in this run", _seconds(runtime))
+            return (name, kind, result, "recorded earlier in this run", _seconds(runtime), None, None)
         t0 = time.monotonic()
+        tally = (None, None)
         try:
             r = run_case(_own_session(spark), case, ctx)
-            status, reason = (PASSED if r.passed else FAILED), None
+            status, reason, tally = (PASSED if r.passed else FAILED), None, r.tally()
         except Exception as e:
             status, reason = ERROR, str(e).strip() or type(e).__name__
         seconds = time.monotonic() - t0
         append_history(spark, ctx, [history_row(ctx, name, status, seconds, kind, protocol_start=started)])
-        return (name, kind, status, reason, seconds)
+        return (name, kind, status, reason, seconds, *tally)
 
     cases = select_cases(data, check_type, names)
     with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:

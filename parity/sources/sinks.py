@@ -55,6 +55,10 @@ class RunContext:
     def evidence_path(self, kind: str) -> str:
         return f"{self.root}/evidence/{kind}"
 
+    def partition_path(self, kind: str, case_name: str) -> str:
+        """This run's and case's own folder of an evidence table."""
+        return f"{self.evidence_path(kind)}/run_id={self.run_id}/case_name={partition_value(case_name)}"
+
 
 def partition_value(value) -> str:
     """A value escaped for a ``name=value`` partition folder (as Spark's partition discovery reads it)."""
@@ -68,9 +72,14 @@ def write_evidence(df: DataFrame, ctx: RunContext, kind: str, case_name: str) ->
     a retried case replaces its evidence instead of adding to it, and cases of one run
     may write at the same time without sharing a folder.
     """
-    path = ctx.evidence_path(kind)
-    df.write.mode("overwrite").parquet(f"{path}/run_id={ctx.run_id}/case_name={partition_value(case_name)}")
-    return path
+    df.write.mode("overwrite").parquet(ctx.partition_path(kind, case_name))
+    return ctx.evidence_path(kind)
+
+
+def written_evidence(df: DataFrame, ctx: RunContext, kind: str, case_name: str) -> DataFrame:
+    """Write ``df`` as evidence and return the rows as written."""
+    write_evidence(df, ctx, kind, case_name)
+    return df.sparkSession.read.schema(df.schema).parquet(ctx.partition_path(kind, case_name))
 
 
 def history_row(

@@ -172,12 +172,16 @@ def landing_file_counts(spark: SparkSession, output: str) -> DataFrame:
 
 
 def rejected_rows(landed: DataFrame, mapping: Mapping) -> DataFrame:
-    """Landed rows with a missing id or a value that fails its declared type, with the reason."""
+    """Landed rows with a missing id or a value that fails its declared type, as they came.
+
+    ``reasons`` lists 'missing id', then 'unparseable <column>' in the table's column order.
+    """
     trimmed_id = F.trim(col("id"))
-    null_id = trimmed_id.isNull() | (trimmed_id == "")
-    failed = [F.when(f, F.lit(name)) for name, f in unparseable_flags(landed, mapping)]
-    reasons = F.concat_ws(",", F.when(null_id, F.lit("id")), *failed)
-    return landed.withColumn("_reject_reason", reasons).where(F.col("_reject_reason") != "")
+    missing = trimmed_id.isNull() | (trimmed_id == "")
+    place = {c.lower(): i for i, c in enumerate(landed.columns)}
+    flags = sorted(unparseable_flags(landed, mapping), key=lambda f: place.get(f[0].lower(), len(place)))
+    reasons = [F.when(missing, F.lit("missing id")), *[F.when(f, F.lit(f"unparseable {name}")) for name, f in flags]]
+    return landed.withColumn("reasons", F.array_compact(F.array(*reasons))).where(F.size("reasons") > 0)
 
 
 # ----------------------------------------------------------------- nested records
@@ -202,24 +206,33 @@ def utc_day(ts: Column) -> Column:
 
 
 def history_daily_stream(history: DataFrame, lateness: str = LATENESS) -> DataFrame:
+    """What the daily monitor needs of each distinct row: its day, digest, run and verdict.
+
+    A row is late when stored_at is more than the lateness limit after protocol_end. Each
+    micro-batch writes these few columns; :func:`history_daily` merges them, so no state is kept.
+    """
+    return history.select(
+        utc_day(F.col("protocol_start")).alias("day"),
+        F.unhex(row_hash(history)).alias("row"),
+        "run_id",
+        F.coalesce(F.col("stored_at") > F.col("protocol_end") + F.expr(lateness), F.lit(False)).alias("late"),
+        (~F.col("test_result").eqNullSafe(F.lit("Passed"))).alias("failed"),
+    ).distinct()
+
+
+def history_daily(spark: SparkSession, output: str) -> DataFrame:
     """Per UTC day of protocol_start: runs, cases and failures among on-time rows, and late rows.
 
-    Rows identical in every column count once: streaming de-duplication keys its state
-    on a 16-byte digest of the whole row (NULLs marked, values length-prefixed), so the
-    state holds one small key per distinct row rather than the row itself. A row is
-    late when stored_at is more than the lateness limit after protocol_end; late rows
-    are left out of the counts and counted in late_cases. Runs are counted from the
-    day's set of run ids, whose state is bounded by the runs of one day.
+    Rows identical in every column count once, in whichever batches they came.
     """
-    h = history.withColumn("_row", F.unhex(row_hash(history))).dropDuplicates(["_row"])
-    late = F.col("stored_at") > F.col("protocol_end") + F.expr(lateness)
-    on_time = ~late
-    return h.groupBy(utc_day(F.col("protocol_start")).alias("day")).agg(
-        F.collect_set(F.when(on_time, F.col("run_id"))).alias("_runs"),
+    rows = spark.read.parquet(output).drop("epoch").distinct()
+    on_time = ~F.col("late")
+    return rows.groupBy("day").agg(
+        F.count_distinct(F.when(on_time, F.col("run_id"))).alias("runs"),
         F.count_if(on_time).alias("cases"),
-        F.count_if(on_time & ~F.col("test_result").eqNullSafe(F.lit("Passed"))).alias("failed"),
-        F.count_if(late).alias("late_cases"),
-    ).select("day", F.size("_runs").cast("bigint").alias("runs"), "cases", "failed", "late_cases")
+        F.count_if(on_time & F.col("failed")).alias("failed"),
+        F.count_if("late").alias("late_cases"),
+    )
 
 
 # ----------------------------------------------------------------- loaded batches
