@@ -8,7 +8,7 @@ whole documents or just the repeated spans are removed.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -47,34 +47,35 @@ def _window_hashes(words: Words, hashes: np.ndarray, size: int) -> tuple[np.ndar
 
 @dataclass
 class NgramSet:
-    """Windows of test items: their hashes by length, and the items and words behind each."""
+    """Windows of test items: sorted hashes and first words by length, over the items' words.
 
-    sizes: dict[int, np.ndarray] = field(default_factory=dict)
-    sources: dict[int, list[tuple[str, tuple[bytes, ...]]]] = field(default_factory=dict)
+    Everything is kept in arrays, so a set takes about seven times the bytes of its texts.
+    """
+
+    item_ids: list[str]
+    words: Words
+    sizes: dict[int, tuple[np.ndarray, np.ndarray]]
 
     @staticmethod
     def build(items: list[Row], window: int) -> NgramSet:
-        found: dict[int, set[int]] = {}
-        out = NgramSet()
-        for item_id, text in items:
-            raw = np.frombuffer((text or "").encode(), dtype=np.uint8)
-            words = cut_words(raw, np.array([0, len(raw)]), "alnum")
-            count = len(words.start)
-            if not count or item_id is None:
-                continue
-            size = min(window, count)
-            at, hashes = _window_hashes(words, words.hashes(), size)
-            text_words = words.text(0, count)
-            for i, h in zip(at.tolist(), hashes.tolist(), strict=True):
-                found.setdefault(size, set()).add(h)
-                out.sources.setdefault(h, []).append((str(item_id), tuple(text_words[i : i + size])))
-        out.sizes = {k: np.sort(np.fromiter(v, np.uint64, len(v))) for k, v in found.items()}
-        return out
+        items = [(str(item_id), (text or "").encode()) for item_id, text in items if item_id is not None]
+        raw = np.frombuffer(b"".join(text for _, text in items), dtype=np.uint8)
+        words = cut_words(raw, np.cumsum([0, *[len(text) for _, text in items]]), "alnum")
+        hashes, count, sizes = words.hashes(), np.diff(words.first), {}
+        for size in np.unique(np.minimum(count[count > 0], window)).tolist():
+            at, found = _window_hashes(words, hashes, size)
+            item = np.searchsorted(words.first, at, side="right") - 1
+            own = np.flatnonzero(np.minimum(count[item], window) == size)
+            own = own[np.lexsort((item[own], found[own]))]
+            again = (found[own][1:] == found[own][:-1]) & (item[own][1:] == item[own][:-1])
+            own = own[np.concatenate([[True], ~again])]
+            sizes[size] = found[own], at[own]
+        return NgramSet([item_id for item_id, _ in items], words, sizes)
 
     def filters(self) -> dict[int, np.ndarray]:
         """For each length, which leading bits of a hash occur: most windows end here."""
         out = {}
-        for size, hashes in self.sizes.items():
+        for size, (hashes, _) in self.sizes.items():
             out[size] = np.zeros(1 << _FILTER_BITS, dtype=bool)
             out[size][hashes >> np.uint64(64 - _FILTER_BITS)] = True
         return out
@@ -82,15 +83,16 @@ class NgramSet:
     def matches(self, words: Words, filters: dict[int, np.ndarray]) -> Iterator[tuple[int, int, list[str]]]:
         """(first word, length, item ids) of each window of ``words`` that an item has."""
         hashes = words.hashes()
-        for size, known in self.sizes.items():
+        for size, (known, first_words) in self.sizes.items():
             at, window = _window_hashes(words, hashes, size)
             maybe = np.flatnonzero(filters[size][window >> np.uint64(64 - _FILTER_BITS)])
-            place = np.minimum(np.searchsorted(known, window[maybe]), len(known) - 1)
-            for i in maybe[known[place] == window[maybe]].tolist():
-                first = int(at[i])
-                text = tuple(words.text(first, size))
-                if items := [item for item, gram in self.sources[int(window[i])] if gram == text]:
-                    yield first, size, items
+            begin, end = (np.searchsorted(known, window[maybe], side=side) for side in ("left", "right"))
+            for i in np.flatnonzero(begin < end).tolist():
+                first = int(at[maybe[i]])
+                text = words.text(first, size)
+                same = [w for w in first_words[begin[i] : end[i]].tolist() if self.words.text(w, size) == text]
+                if same:
+                    yield first, size, [self.item_ids[k] for k in np.searchsorted(self.words.first, same, side="right") - 1]
 
 
 def _merge(runs: list[int], more: list[tuple[int, int]]) -> list[int]:
