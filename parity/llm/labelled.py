@@ -21,19 +21,22 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, usable: Colu
 
     ``labels`` (doc_id, ``label``) are taken in the order of a hash of the id, where ``usable``
     holds and neither is NULL; the texts stay on the executors. ``item`` is the SQL type of
-    a description's parts.
+    a description's parts. Rows that repeat an id and a label count once. The chosen ids are
+    broadcast: there are at most ``rows`` of them.
     """
     order = F.xxhash64("doc_id")
     known = labels.where(usable & F.col("doc_id").isNotNull() & F.col(label).isNotNull())
-    chosen = known.select("doc_id", F.col(label).cast("int").alias("label")).orderBy(order, "label").limit(rows)
+    known = known.select("doc_id", F.col(label).cast("int").alias("label")).distinct()
+    chosen = known.orderBy(order, "label").limit(rows)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for lo, hi, raw, offsets in text_chunks(batch.column(0)):
-                yield pa.record_batch([pa.array(describe(raw, offsets)), batch.column(1).slice(lo, hi - lo)], names=["x", "label"])
+                yield pa.record_batch([pa.array(describe(raw, offsets)), *[c.slice(lo, hi - lo) for c in batch.columns[1:]]], names=["x", "place", "label"])
 
-    texts = docs.select("doc_id", "text").join(chosen, "doc_id").select("text", "label")
-    found = texts.mapInArrow(read, f"x array<{item}>, label int").toArrow()
+    texts = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", order.alias("place"), "label")
+    each = texts.mapInArrow(read, f"x array<{item}>, place long, label int").groupBy("place", "label").agg(F.min("x").alias("x"))
+    found = each.toArrow().sort_by([("place", "ascending"), ("label", "ascending")])
     lists = found.column("x").combine_chunks()
     flat, at = lists.flatten().to_numpy(), lists.offsets.to_numpy()
     return [flat[a:b] for a, b in zip(at[:-1] - at[0], at[1:] - at[0], strict=True)], found.column("label").to_numpy()

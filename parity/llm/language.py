@@ -170,15 +170,17 @@ def fit_languages(docs: DataFrame, usable: Column, documents: int = TRAINING_DOC
     """Train on at most ``documents`` rows of (text, lang) for which ``usable`` holds.
 
     The sample is the rows with the least hash, so it does not depend on the order or the
-    partitions of ``docs``. None if no row has both a text and a language.
+    partitions of ``docs``. Rows that repeat an id and a language count once. None if no row
+    has both a text and a language.
     """
     labelled = docs.where(usable & F.col("lang").isNotNull() & (F.length("text") > 0))
     order = F.xxhash64(F.col("doc_id"), F.col("lang"))
-    chosen = labelled.select(order.alias("h"), "doc_id", "lang").orderBy("h", "doc_id", "lang").limit(documents)
+    chosen = labelled.select(order.alias("h")).distinct().orderBy("h").limit(documents)
     edge = chosen.agg(F.max("h")).first()[0]
     if edge is None:
         return None
-    rows = labelled.where(order <= edge).select("text", "lang").collect()
+    rows = labelled.where(order <= edge).groupBy(order.alias("h"), "lang").agg(F.min("text").alias("text")).collect()
+    rows.sort(key=lambda r: r.h)
     return train([r.text for r in rows], [r.lang for r in rows])
 
 
