@@ -26,7 +26,7 @@ SIMILARITY_PERCENT = 80
 #: A prime, so that an affine step through the registers is a permutation of them.
 REGISTERS = 127
 BANDS, BAND_ROWS = 25, 5
-#: Most documents and shingles in one block of a family whose groups are compared.
+#: Documents and shingles, about, in one block of a band whose groups are compared.
 BLOCK_DOCUMENTS, BLOCK_SHINGLES = 128, 200_000
 
 _EMPTY = np.uint64(0xFFFFFFFFFFFFFFFF)
@@ -128,24 +128,22 @@ def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
 
 def _links_between_groups(placed: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Links (a, b) that join groups which share bands but have not met.
+    """Links (a, b) that join groups which share a band but have not met.
 
-    ``placed`` has (band, id, n, component). Groups that share bands form a family, say the
-    pages of one template: most of them are too different, which only a comparison shows.
-    A family is dealt out in blocks and every two blocks meet in one task, which counts the
-    shared shingles of all its documents by matrix products and returns only what joins
-    groups, at most one row per document.
+    ``placed`` has (band, id, n, component). Where a band holds several groups, say pages of
+    one template, most of them are too different, which only a comparison shows. The band's
+    documents are dealt out in blocks and every two blocks meet in one task, which counts
+    their shared shingles by matrix products and returns only what joins groups, at most
+    one row per document. Bands with the same documents are compared once.
     """
-    ends = placed.groupBy("band").agg(F.min("component").alias("a"), F.max("component").alias("z")).where("a < z").select(own_exchange("band").alias("key"), "a")
-    met = placed.join(ends, F.col("band") == F.col("key")).select("a", F.col("component").alias("b")).distinct()
-    families = connected_components(met).select(F.col("node").alias("component"), F.col("component").alias("family"))
-    members = placed.select("id", "n", "component").distinct().join(families, "component").select("id", "n", "component", "family")
-    members = stored(members, "near-duplicates")
-    blocks = F.ceil(F.greatest(F.count("*") / BLOCK_DOCUMENTS, F.sum("n") / BLOCK_SHINGLES)).cast("int")
-    sizes = members.groupBy("family").agg(blocks.alias("blocks")).select(own_exchange("family").alias("key"), "blocks")
+    digest = F.bit_xor(F.xxhash64("id")).alias("digest")
+    mixed = placed.groupBy("band").agg(F.min("component").alias("a"), F.max("component").alias("z"), F.count("*").alias("members"), F.sum("n").alias("shingles"), digest)
+    mixed = mixed.where("a < z").groupBy("members", "shingles", "digest").agg(F.min("band").alias("one"))
+    blocks = F.ceil(F.greatest(F.col("members") / BLOCK_DOCUMENTS, F.col("shingles") / BLOCK_SHINGLES)).cast("int")
+    sizes = mixed.select(own_exchange("one").alias("key"), blocks.alias("blocks"))
     own = F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")
-    dealt = members.join(sizes, F.col("family") == F.col("key")).withColumn("own", own).withColumn("other", F.explode(F.expr("sequence(0, blocks - 1)")))
-    dealt = dealt.select("id", "component", "family", F.least("own", "other").alias("x"), F.greatest("own", "other").alias("y"))
+    dealt = placed.join(sizes, F.col("band") == F.col("key")).withColumn("own", own).withColumn("other", F.explode(F.expr("sequence(0, blocks - 1)")))
+    dealt = dealt.select("id", "component", "band", F.least("own", "other").alias("x"), F.greatest("own", "other").alias("y"))
 
     def link(rows: pa.Table) -> pa.Table:
         lists = rows.column("shingles").combine_chunks()
@@ -170,8 +168,8 @@ def _links_between_groups(placed: DataFrame, sets: DataFrame, percent: int) -> D
                 group[group == group[i]] = group[j]
         return pa.table({k: pa.array([f[i] for f in found], pa.int64()) for i, k in enumerate("ab")})
 
-    whole = dealt.join(sets, "id").select("id", "component", "family", "x", "y", "shingles")
-    return whole.groupBy("family", "x", "y").applyInArrow(link, "a long, b long")
+    whole = dealt.join(sets, "id").select("id", "component", "band", "x", "y", "shingles")
+    return whole.groupBy("band", "x", "y").applyInArrow(link, "a long, b long")
 
 
 def near_duplicate_groups(docs: DataFrame, words: int = SHINGLE_WORDS, percent: int = SIMILARITY_PERCENT) -> DataFrame:
@@ -181,7 +179,7 @@ def near_duplicate_groups(docs: DataFrame, words: int = SHINGLE_WORDS, percent:
     times the shingles of both. ``component_id`` is the least doc_id reachable over links.
     Texts with equal shingle sets are grouped first and compared as one. Of the others,
     those sharing a band are compared with the band's most typical member; then the groups
-    that share bands but were not joined are compared with each other in blocks.
+    in one band that were not joined are compared with each other in blocks.
     A NULL or empty text has no shingles and no links. Rows with the same doc_id are one
     document; a NULL doc_id is in no group and kept.
     """
