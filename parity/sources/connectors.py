@@ -9,13 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from parity.sources import readers
-
-# Spark source names of the warehouse connectors.
-WAREHOUSE_FORMATS = {
-    "snowflake": "net.snowflake.spark.snowflake",
-    "bigquery": "bigquery",
-    "redshift": "io.github.spark_redshift_community.spark.redshift",
-}
+from parity.sources.spec import WAREHOUSE_FORMATS
 
 
 def read_delta(spark: SparkSession, path: str, predicate: str | None = None, version: int | None = None) -> DataFrame:

@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from parity.functions.columns import col, resolve
-from parity.sources.spec import DatasetSpec
+from parity.operators.shape import flatten_nested
+from parity.sources.spec import WAREHOUSE_FORMATS, DatasetSpec
 
 # What the CSV parser reports for an unquoted empty field; no written value can hold it.
 UNQUOTED_EMPTY = "\u0000null\u0000"
@@ -98,6 +99,10 @@ def load(spark: SparkSession, spec: DatasetSpec) -> DataFrame:
         from parity.sources.jdbc import read_jdbc
 
         return read_jdbc(spark, table=spec.table, query=spec.query, **opts)
+    if fmt in WAREHOUSE_FORMATS:
+        from parity.sources.connectors import read_warehouse
+
+        return read_warehouse(spark, fmt, spec.table, spec.query, **opts)
     reader = spark.read.format(fmt).options(**opts)
     if spec.schema is not None:
         reader = reader.schema(spec.schema)
@@ -105,9 +110,11 @@ def load(spark: SparkSession, spec: DatasetSpec) -> DataFrame:
 
 
 def read(spark: SparkSession, spec: DatasetSpec) -> DataFrame:
-    """One side of a check: load, then the side's SQL, filter and column exclusion."""
+    """One side of a check: load, flatten, then the side's SQL, filter and column exclusion."""
     df = load(spark, spec)
-    if spec.query and spec.format.lower() != "jdbc":
+    if spec.flatten:
+        df = flatten_nested(df)
+    if spec.query and not spec.queried_at_source:
         df = sql_dataset(df, spec.alias or "src", spec.query)
     if spec.filter:
         df = df.where(spec.filter)

@@ -5,17 +5,26 @@ from __future__ import annotations
 from dataclasses import dataclass, field
 from typing import Any
 
+# Spark source names of the warehouse connectors.
+WAREHOUSE_FORMATS = {
+    "snowflake": "net.snowflake.spark.snowflake",
+    "bigquery": "bigquery",
+    "redshift": "io.github.spark_redshift_community.spark.redshift",
+}
+
 
 @dataclass(frozen=True)
 class DatasetSpec:
     """One side of a check.
 
     format       parquet, delimited (csv), json, avro, orc, table (catalog), jdbc,
-                 delta, or any other Spark source name
+                 snowflake, bigquery, redshift, delta, or any other Spark source name
     path         file or folder (or URI) for file formats
-    table        catalog table name (format "table") or database table (jdbc)
+    table        catalog table name (format "table"), database or warehouse table
     alias        view name under which ``query`` sees the dataset
-    query        hand-written Spark SQL over ``alias`` that defines the side
+    query        hand-written Spark SQL over ``alias`` that defines the side; a database or
+                 warehouse runs it itself, in its own dialect
+    flatten      expand structs and explode arrays of nested records, before ``query`` and ``filter``
     delimiter    field separator for delimited text; ``header`` says if a header row is present
     schema       DDL string or StructType to read untyped files under
     exclude      columns to drop (unknown names are ignored)
@@ -37,8 +46,14 @@ class DatasetSpec:
     order_by_name: bool = False
     filter: str | None = None
     multiline: bool = False
+    flatten: bool = False
     options: dict[str, str] = field(default_factory=dict)
 
+    @property
+    def queried_at_source(self) -> bool:
+        """Whether the source runs ``query`` itself and only its result is read."""
+        return self.format.lower() in ("jdbc", *WAREHOUSE_FORMATS)
+
     @staticmethod
     def from_dict(d: dict) -> "DatasetSpec":
         d = dict(d)

@@ -29,6 +29,19 @@ def test_round_trip_keeps_odd_values(spark):
         assert out[fmt]["rows_read"] == 4 and out[fmt]["rows_differing"] == 0, fmt
 
 
+def test_spec_flattens_nested_json(spark, tmp_path):
+    (tmp_path / "orders.json").write_text('{"id": 1, "buyer": {"name": "Ann"}, "items": [{"sku": "a"}, {"sku": "b"}]}\n{"id": 2, "buyer": null, "items": []}\n')
+    df = read(spark, DatasetSpec(format="json", path=str(tmp_path), flatten=True, query="SELECT id, buyer_name, items_sku FROM src"))
+    assert sorted(map(tuple, df.collect()), key=str) == [(1, "Ann", "a"), (1, "Ann", "b"), (2, None, None)]
+
+
+def test_spec_names_a_warehouse_connector(spark):
+    with pytest.raises(Exception, match="net.snowflake.spark.snowflake"):
+        read(spark, DatasetSpec(format="Snowflake", query="SELECT 1", options={"sfURL": "example"}))
+    with pytest.raises(ValueError, match="exactly one"):
+        read(spark, DatasetSpec(format="bigquery"))
+
+
 def test_spec_filter_uses_excluded_column(spark):
     path = scratch() + "/t"
     spark.createDataFrame([("a", 1, "x"), ("b", 2, "y")], "k string, n int, secret string").write.parquet(path)
