@@ -7,7 +7,21 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from parity.llm import contamination, language, near_duplicates, personal_data, quality, similar_vectors, source_mix, token_files, toxicity, url_policy
+from parity.llm import (
+    collocations,
+    contamination,
+    exact_search,
+    language,
+    near_duplicates,
+    personal_data,
+    quality,
+    similar_vectors,
+    source_divergence,
+    source_mix,
+    token_files,
+    toxicity,
+    url_policy,
+)
 from parity.session import scratch_dir
 
 
@@ -100,3 +114,19 @@ def document_personal_data(spark: SparkSession, folder: str) -> DataFrame:
     counts = [personal_data.count_kind(F.col("spans"), k).alias(f"n_{k}") for k in base]
     matched = F.filter("spans", lambda s: s["kind"] < len(base))
     return found.select("row.doc_id", *counts, F.sha2(personal_data.listed(matched), 256).alias("base_sha256"), personal_data.listed(F.col("spans")).alias("spans"))
+
+
+def source_differences(spark: SparkSession, folder: str) -> DataFrame:
+    """How the sources of each language differ from one another, and the terms that mark each."""
+    return source_divergence.compare_sources(_table(spark, folder, "documents"))
+
+
+def document_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2,000 most closely bound phrases of each language."""
+    return collocations.collocations(_table(spark, folder, "documents"))
+
+
+def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 best matches of every twentieth embedding among all embeddings."""
+    vectors = _table(spark, folder, "embeddings")
+    return exact_search.best_matches(vectors, vectors.where(F.col("vec_id") % 20 == 0), 20)

@@ -24,9 +24,17 @@ _ALNUM = np.zeros(256, dtype=bool)
 _ALNUM[48:58] = _ALNUM[65:91] = _ALNUM[97:123] = _ALNUM[128:] = True
 _BLACK = np.ones(256, dtype=bool)
 _BLACK[[9, 10, 11, 12, 13, 32]] = False
-#: alnum: runs of ASCII letters and digits and of anything beyond ASCII; black: runs of
-#: anything but ASCII white space.
-WORD_BYTES = {"alnum": _ALNUM, "black": _BLACK}
+_LETTERS = _ALNUM.copy()
+_LETTERS[48:58] = False
+#: Bytes that end a phrase: . , ; : ! ? and line ends.
+BREAKS = np.zeros(256, dtype=bool)
+BREAKS[[10, 11, 12, 13, 33, 44, 46, 58, 59, 63]] = True
+_PHRASE = ~BREAKS
+_PHRASE[[9, 32]] = False
+#: alnum: runs of ASCII letters and digits and of anything beyond ASCII; letters: the same
+#: without digits; black: runs of anything but ASCII white space; phrase: runs of anything but
+#: space, tab and what ends a phrase.
+WORD_BYTES = {"alnum": _ALNUM, "letters": _LETTERS, "black": _BLACK, "phrase": _PHRASE}
 
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _BASE_INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
@@ -83,6 +91,14 @@ class Words:
     def hashes(self) -> np.ndarray:
         return run_hashes(_BYTE_VALUES[self.data], self.start, self.end)
 
+    def texts(self) -> pa.Array:
+        """Every word as a string, in order."""
+        size = self.end - self.start
+        ends = np.cumsum(size)
+        offsets = np.concatenate([[0], ends]).astype(np.int32)
+        letters = self.data[np.repeat(self.start - (ends - size), size) + np.arange(offsets[-1])]
+        return pa.StringArray.from_buffers(len(size), pa.py_buffer(offsets), pa.py_buffer(letters))
+
     def text(self, word: int, count: int) -> list[bytes]:
         return [self.data[self.start[i] : self.end[i]].tobytes() for i in range(word, word + count)]
 
