@@ -27,7 +27,7 @@ from parity.llm.words import _BYTE_VALUES, BREAKS, cut_words, mix, run_hashes, t
 
 LONGEST = 4
 #: Texts gathered before the shards of a task are built.
-SHARD_BYTES = 24 << 20
+SHARD_BYTES = 8 << 20
 SHARD_SCHEMA = "lang string, words array<string>, before array<int>"
 #: The bit map has 16 bits for each frequent pair, within these bounds (2**28 bits are 32 MB).
 FILTER_BITS = (16, 28)
