@@ -74,3 +74,9 @@ def row_hash_sql(df: DataFrame, columns: list[str] | None = None, order_by_name:
         names = sorted(names, key=lambda n: (n.lower(), n))
     tokens = ", ".join(value_token_sql(quote(n), fields[n]) for n in names)
     return f"md5(concat_ws('{SEPARATOR}', {tokens}))"
+
+
+def row_digest(df: DataFrame, seed: int) -> Column:
+    """A 64-bit hash of a whole row; NULL = NULL, NaN = NaN, 0.0 = -0.0, strings exact."""
+    cells = [_normalised(col(f.name), f.dataType) for f in df.schema.fields]
+    return F.xxhash64(F.lit(seed), *[col(c).isNull() for c in df.columns], *cells)

@@ -16,7 +16,8 @@ cannot be skewed.
 
 Repeated keys. A key's rows reduce to the first row ordered by all compared columns
 ascending with NULLs first (``min`` over a struct orders exactly so); the surplus rows
-are reported as duplicates.
+are reported as duplicates. Columns of different types are ordered by their values in a
+common type, so both sides keep the same row.
 
 Equality. Cells are equal when both are NULL or equal exactly, with NaN equal to NaN and
 0.0 equal to -0.0 (see :mod:`parity.functions.equality`).
@@ -31,7 +32,7 @@ from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
 from parity.functions.columns import Pairing, col, pair_columns, quote, require, sql_literal
-from parity.functions.equality import cells_equal_sql, orderable_sql
+from parity.functions.equality import NUMERIC, cells_equal_sql, orderable_sql
 from parity.functions.labels import key_label
 
 MATCHED, MISMATCHED, SOURCE_ONLY, TARGET_ONLY = "matched", "mismatched", "source_only", "target_only"
@@ -147,13 +148,38 @@ class KeyedDiff:
     def _reduce(self, df: DataFrame, types: dict, names: list[str], key_names: list[str], tag: str) -> DataFrame:
         exprs = _key_parts_sql(df, key_names)
         if names:
-            fields = ", ".join(f"{orderable_sql(quote(c), types[c])} AS c{i}" for i, c in enumerate(names))
-            exprs.append(f"struct({fields}) AS _r")
+            fields = [f"{self._ordering(tag, i)} AS c{i}" for i in range(len(names))]
+            fields += [f"{quote(c)} AS r{i}" for i, c in enumerate(names) if self._common_type(i) is not None]
+            exprs.append(f"struct({', '.join(fields)}) AS _r")
         aggs = [F.count(F.lit(1)).alias(f"_{tag}_rows")]
         if names:
             aggs.append(F.min("_r").alias(f"_{tag}"))
         return df.selectExpr(*exprs).groupBy(*key_columns(len(key_names))).agg(*aggs)
 
+    def _common_type(self, i: int) -> T.DataType | None:
+        """The type in which column ``i`` is ordered where the sides' types differ, else None."""
+        s, t = self.pairing.compared[i]
+        types = self._source_types[s], self._target_types[t]
+        if types[0] == types[1]:
+            return None
+        if all(isinstance(x, NUMERIC) for x in types):
+            return T.DoubleType()
+        texts = [isinstance(x, T.StringType) for x in types]
+        typed = types[texts.index(False)] if True in texts else T.StringType()
+        return T.StringType() if isinstance(typed, (T.MapType, T.ArrayType, T.StructType)) else typed
+
+    def _ordering(self, side: str, i: int) -> str:
+        name = self.pairing.compared[i][0 if side == "s" else 1]
+        dtype = (self._source_types if side == "s" else self._target_types)[name]
+        common = self._common_type(i)
+        if common is None:
+            return orderable_sql(quote(name), dtype)
+        return quote(name) if dtype == common else f"TRY_CAST({quote(name)} AS {common.simpleString()})"
+
+    def cell(self, side: str, i: int) -> tuple[str, T.DataType]:
+        """SQL text and type of compared cell ``i`` of the first row on ``side`` (s or t)."""
+        return f"_{side}.{'c' if self._common_type(i) is None else 'r'}{i}", self._field_type(side, i)
+
     def _field_type(self, side: str, i: int) -> T.DataType:
         s, t = self.pairing.compared[i]
         dtype = self._source_types[s] if side == "s" else self._target_types[t]
@@ -175,7 +201,7 @@ class KeyedDiff:
             if not p.compared:
                 joined = joined.selectExpr("*", "CAST(NULL AS STRUCT<>) AS _s", "CAST(NULL AS STRUCT<>) AS _t")
             flags = [
-                cells_equal_sql(f"_s.c{i}", self._field_type("s", i), f"_t.c{i}", self._field_type("t", i))
+                cells_equal_sql(*self.cell("s", i), *self.cell("t", i))
                 for i in range(len(p.compared))
             ]
             # The flags live in one array column: a status predicate over it stays one small
@@ -308,8 +334,8 @@ class KeyedDiff:
                 "*", "CAST(NULL AS STRING) AS column_name", "CAST(NULL AS STRING) AS source_value", "CAST(NULL AS STRING) AS target_value"
             )
         cells = ", ".join(
-            f"struct({_lit(s)} AS column_name, CAST(_s.c{i} AS STRING) AS source_value, "
-            f"CAST(_t.c{i} AS STRING) AS target_value, _m[{i}] AS eq)"
+            f"struct({_lit(s)} AS column_name, CAST({self.cell('s', i)[0]} AS STRING) AS source_value, "
+            f"CAST({self.cell('t', i)[0]} AS STRING) AS target_value, _m[{i}] AS eq)"
             for i, (s, _) in enumerate(p.compared)
         )
         return (
@@ -329,7 +355,7 @@ class KeyedDiff:
         action = f"CASE _status WHEN '{SOURCE_ONLY}' THEN 'insert' WHEN '{TARGET_ONLY}' THEN 'delete' ELSE 'update' END AS action"
         cells = ", ".join(f"CASE WHEN _status = '{MISMATCHED}' AND NOT _m[{i}] THEN {_lit(n)} END" for i, n in enumerate(names))
         changed = f"filter(CAST(array({cells}) AS ARRAY<STRING>), c -> c IS NOT NULL) AS changed_columns"
-        row = [f"_s.c{i} AS {quote(n)}" for i, n in enumerate(names)]
+        row = [f"{self.cell('s', i)[0]} AS {quote(n)}" for i, n in enumerate(names)]
         return self.relation.where(F.col("_status") != MATCHED).selectExpr(action, changed, *self.key_values_sql(), *row)
 
     def cell_diffs(self, limit: int = 10) -> DataFrame:
@@ -364,7 +390,7 @@ class KeyedDiff:
         """Keys on both sides with each compared column's two values and match flag."""
         cols = []
         for i, (s, _) in enumerate(self.pairing.compared):
-            cols += [f"_s.c{i} AS {quote(s + '_source')}", f"_t.c{i} AS {quote(s + '_target')}", f"_m[{i}] AS {quote(s + '_match')}"]
+            cols += [f"{self.cell('s', i)[0]} AS {quote(s + '_source')}", f"{self.cell('t', i)[0]} AS {quote(s + '_target')}", f"_m[{i}] AS {quote(s + '_match')}"]
         return self._common().selectExpr(*self.key_values_sql(), *cols, "_status AS status")
 
     def mismatched_rows(self) -> DataFrame:
@@ -383,7 +409,7 @@ class KeyedDiff:
         rows_mismatched, rows_source_only and rows_target_only.
         """
         index = [s.lower() for s, _ in self.pairing.compared].index(column.lower())
-        value = F.when(F.col("_s_rows").isNotNull(), F.col(f"_s.c{index}")).otherwise(F.col(f"_t.c{index}"))
+        value = F.when(F.col("_s_rows").isNotNull(), F.col(self.cell("s", index)[0])).otherwise(F.col(self.cell("t", index)[0]))
         st = F.col("_status")
         return self.relation.groupBy(value.alias(column)).agg(
             F.count_if(st == MATCHED).alias("rows_matched"),

@@ -66,6 +66,8 @@ class Mapping:
     layers: dict[str, list[DeclaredColumn]] = field(default_factory=dict)
     trim_strings: bool = False
     default_case: str | None = None
+    #: Names that source columns have in the layer read, where they differ from the rules' names.
+    source_names: dict[str, str] = field(default_factory=dict)
 
     def declared(self, layer: str, name: str | None) -> DeclaredColumn | None:
         if name is None:
@@ -157,6 +159,14 @@ def load_mapping(rules: DataFrame, columns: DataFrame, mapping_id: str) -> Mappi
     return Mapping(mapping_id, parsed, layers, trim_strings=any(_flag(r["trim_strings"]) for r in rule_rows))
 
 
+def copying_mapping(mapping_id: str, source: DataFrame, renamed: dict[str, str], keys: list[str]) -> Mapping:
+    """A mapping into the stage that copies every column of ``source``, some under another name."""
+    names = [(f.name, renamed.get(f.name, f.name), f.dataType) for f in source.schema.fields]
+    rules = [Rule(i, old, new, DIRECT) for i, (old, new, _) in enumerate(names, 1)]
+    declared = [DeclaredColumn(new, dtype.simpleString(), primary_key=old in keys) for old, new, dtype in names]
+    return Mapping(mapping_id, rules, {"stage": declared})
+
+
 def map_resolve_types(rules: DataFrame, columns: DataFrame) -> DataFrame:
     """Attach declared source and target types to every rule, as joins of the spec tables.
 
@@ -266,6 +276,7 @@ def expected_target(
     """
     mapping.validate(target_layer)
     lookups = lookups or {}
+    source = source.withColumnsRenamed({there: name for name, there in mapping.source_names.items()})
     src_cols = source.columns
     src_types = {f.name: f.dataType for f in source.schema.fields}
     rules = mapping.compared_rules

@@ -230,6 +230,36 @@ def mapping_check(
     return content_check(spark, expected, actual, keys, case_name, ctx, check_type="mapping", history=history)
 
 
+HOP_SCHEMA = (
+    "hop string, source_rows bigint, target_rows bigint, rows_matched bigint, rows_mismatched bigint, "
+    "rows_source_only bigint, rows_target_only bigint, passed boolean"
+)
+
+
+def hop_checks(
+    spark: SparkSession,
+    layers: dict[str, DataFrame],
+    mappings: dict[str, Mapping],
+    keys: list[str],
+    lookups: dict[str, DataFrame] | None = None,
+    case_name: str = "hop_checks",
+    ctx=None,
+) -> DataFrame:
+    """Validate a load through several layers hop by hop, each hop under its own mapping.
+
+    ``layers`` holds source, stage and target, ``mappings`` the rules and declared schema of each hop to
+    check. Every hop writes its own evidence and history row; the result has one row per hop.
+    """
+    ctx = _ctx(spark, ctx)
+    out = []
+    for hop, mapping in mappings.items():
+        first, last = hop.split("_to_")
+        done = mapping_check(spark, layers[first], layers[last], mapping, keys, lookups, f"{case_name}_{hop}", ctx, hop=hop)
+        counts = done.result.first().asDict()
+        out.append((hop, *[counts[c.split()[0]] for c in HOP_SCHEMA.split(", ")[1:]]))
+    return spark.createDataFrame(out, HOP_SCHEMA)
+
+
 def totals_check(
     spark: SparkSession, source: DataFrame, target: DataFrame, levels: list[str], amount: str, case_name: str = "totals_check", ctx=None, history: bool = True
 ) -> CheckResult:
