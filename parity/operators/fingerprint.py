@@ -30,6 +30,7 @@ from parity.functions.columns import col, pair_columns, quote, require, sql_lite
 from parity.functions.equality import NUMERIC
 from parity.functions.hashing import row_hash, value_token_sql
 from parity.operators.compare import _key_parts, combine_rows, key_columns
+from parity.operators.shape import cell_text_sql
 
 KPI_NAMES = {
     1: "row_count",
@@ -165,17 +166,9 @@ def fp_checksum_diff(source: DataFrame, target: DataFrame, show: list[str] = ())
 
 
 def _long_values(df: DataFrame, names: list[str], column_label=lambda c: c) -> DataFrame:
-    """Unpivot ``names`` into (column_name, value) with values as normalised text.
-
-    -0.0 is folded into 0.0 first, so the text form keeps Spark's value equality.
-    """
+    """Unpivot ``names`` into (column_name, value) with values as text that differs where they do."""
     types = {f.name: f.dataType for f in df.schema.fields}
-    cells = []
-    for n in names:
-        expr = quote(n)
-        if isinstance(types[n], (T.DoubleType, T.FloatType)):
-            expr = f"CASE WHEN {expr} = 0 THEN CAST(0.0 AS {types[n].simpleString()}) ELSE {expr} END"
-        cells.append(f"struct({sql_literal(column_label(n))} AS column_name, CAST({expr} AS STRING) AS value)")
+    cells = [f"struct({sql_literal(column_label(n))} AS column_name, {cell_text_sql(n, types[n])} AS value)" for n in names]
     return df.selectExpr(f"inline(array({', '.join(cells)}))")
 
 

@@ -118,7 +118,11 @@ def _text(v) -> str | None:
 
 
 def load_mapping(rules: DataFrame, columns: DataFrame, mapping_id: str) -> Mapping:
-    """Parse one mapping out of the rule and column specification tables."""
+    """Parse one mapping out of the rule and column specification tables.
+
+    An optional column ``default_case`` (U or L, the same on all rules of a mapping) re-cases the text
+    columns whose rule has no ``convertcase`` of its own.
+    """
     rule_rows = sorted(rules.where(F.col("mapping_id") == mapping_id).collect(), key=lambda r: r["rule_id"])
     if not rule_rows:
         raise ValueError(f"mapping {mapping_id!r} has no rules")
@@ -156,7 +160,10 @@ def load_mapping(rules: DataFrame, columns: DataFrame, mapping_id: str) -> Mappi
                 primary_key=_flag(r["primarykey"]),
             )
         )
-    return Mapping(mapping_id, parsed, layers, trim_strings=any(_flag(r["trim_strings"]) for r in rule_rows))
+    cases = {(_text(r["default_case"]) or "").upper() for r in rule_rows} - {""} if "default_case" in rules.columns else set()
+    if len(cases) > 1 or cases - {"U", "L"}:
+        raise ValueError(f"mapping {mapping_id}: default_case must be U or L on every rule, not {sorted(cases)}")
+    return Mapping(mapping_id, parsed, layers, trim_strings=any(_flag(r["trim_strings"]) for r in rule_rows), default_case=next(iter(cases), None))
 
 
 def copying_mapping(mapping_id: str, source: DataFrame, renamed: dict[str, str], keys: list[str]) -> Mapping:

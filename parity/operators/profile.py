@@ -43,14 +43,6 @@ def _orderable(dtype: T.DataType) -> bool:
     return not isinstance(dtype, (T.MapType, T.ArrayType, T.StructType, T.BinaryType))
 
 
-def _normalised_text_sql(name: str, dtype: T.DataType) -> str:
-    """SQL text of a value as text, with -0.0 folded into 0.0."""
-    c = quote(name)
-    if isinstance(dtype, (T.DoubleType, T.FloatType)):
-        c = f"CASE WHEN {c} = 0 THEN CAST(0.0 AS {dtype.simpleString()}) ELSE {c} END"
-    return f"CAST({c} AS STRING)"
-
-
 def _basic_stats(df: DataFrame) -> DataFrame:
     """Per column: rows, NULLs, min, max, mean and sample deviation, from one aggregate."""
     fields = df.schema.fields
@@ -77,7 +69,7 @@ def _basic_stats(df: DataFrame) -> DataFrame:
 
 def distinct_counts(df: DataFrame) -> DataFrame:
     """Exact distinct non-NULL values per column: (ci, distinct_count)."""
-    cells = ", ".join(f"struct({i} AS ci, {_normalised_text_sql(f.name, f.dataType)} AS v)" for i, f in enumerate(df.schema.fields))
+    cells = ", ".join(f"struct({i} AS ci, {cell_text_sql(f.name, f.dataType)} AS v)" for i, f in enumerate(df.schema.fields))
     long = df.selectExpr(f"inline(array({cells}))").where(F.col("v").isNotNull())
     return long.distinct().groupBy("ci").agg(F.count(F.lit(1)).alias("distinct_count"))
 
@@ -146,7 +138,7 @@ def profile_columns(df: DataFrame, exact: bool = True, lg_k: int = 12) -> DataFr
             q = None
     else:
         aggs = [
-            F.expr(f"hll_sketch_agg({_normalised_text_sql(f.name, f.dataType)}, {lg_k}) AS d{i}")
+            F.expr(f"hll_sketch_agg({cell_text_sql(f.name, f.dataType)}, {lg_k}) AS d{i}")
             for i, f in enumerate(fields)
             if _orderable(f.dataType)
         ]

@@ -39,8 +39,13 @@ def flatten_nested(df: DataFrame) -> DataFrame:
 
 
 def cell_text_sql(name: str, dtype: T.DataType) -> str:
-    """SQL text of a cell as text: -0.0 folded into 0.0, maps as sorted entries."""
+    """SQL text of a cell as text: -0.0 folded into 0.0, maps as sorted entries.
+
+    Timestamps carry their offset, since two instants of a clock change look alike without it.
+    """
     c = quote(name)
+    if isinstance(dtype, T.TimestampType):
+        return f"date_format({c}, 'yyyy-MM-dd HH:mm:ss.SSSSSSXXX')"
     if isinstance(dtype, (T.DoubleType, T.FloatType)):
         c = f"CASE WHEN {c} = 0 THEN CAST(0.0 AS {dtype.simpleString()}) ELSE {c} END"
     if isinstance(dtype, T.MapType):
@@ -96,7 +101,9 @@ def key_discovery(df: DataFrame, max_size: int = 2) -> DataFrame:
         if pairs:
             values = df.selectExpr(f"array({', '.join(texts[f.name] for f in fields)}) AS _v")
             # A pair that repeats within a few rows is no key: only the others are tested on all rows.
-            for rows in (values.limit(PROBE_ROWS), values):
+            # Each row gives a cell per pair, so even few rows are worth spreading over the cores.
+            few = values.limit(PROBE_ROWS).repartition(spark.sparkContext.defaultParallelism)
+            for rows in (few, values) if rows_total > PROBE_ROWS else (few,):
                 repeated = _repeated_pairs(rows, pairs) if pairs else set()
                 pairs = [p for p in pairs if p not in repeated]
             found += [([fields[a].name, fields[b].name], 2) for a, b in pairs]

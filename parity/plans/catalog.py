@@ -136,7 +136,7 @@ def duplicate_check_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def null_check_job(spark: SparkSession, folder: str) -> DataFrame:
     """Per-column NULL counts of patients and patients_loaded, paired by name."""
-    return jobs.null_check(spark, side(spark, folder, "patients"), side(spark, folder, "patients_loaded"), "null_check_job").result
+    return jobs.null_check(spark, table_spec(folder, "patients"), table_spec(folder, "patients_loaded"), "null_check_job").result
 
 
 def recon_column_overlap(spark: SparkSession, folder: str) -> DataFrame:
@@ -579,8 +579,11 @@ def migration_suite(folder: str) -> dict:
     }
 
 
-def suite_run_job(spark: SparkSession, folder: str) -> DataFrame:
-    """The migration suite plus a case whose target table is missing; one verdict per case."""
+def suite_run_job(spark: SparkSession, folder: str, run_id: int | None = None) -> DataFrame:
+    """The migration suite plus a case whose target table is missing; one verdict per case.
+
+    With the ``run_id`` of a stopped run, only the cases it has not recorded are run.
+    """
     from parity.plans.suite import run_suite
 
     suite = migration_suite(folder)
@@ -592,7 +595,7 @@ def suite_run_job(spark: SparkSession, folder: str) -> DataFrame:
             "target": {"format": "parquet", "path": f"{folder.rstrip('/')}/no_such_table.parquet"},
         }
     )
-    return run_suite(spark, suite).drop("checked", "failed")
+    return run_suite(spark, suite, run_id=run_id).drop("checked", "failed")
 
 
 def signoff_suite(folder: str, rule_tables: list[str]) -> dict:
@@ -696,14 +699,13 @@ def stream_landing_quarantine(spark: SparkSession, folder: str, state: str | Non
 
 
 def stream_records_latest(spark: SparkSession, folder: str, state: str | None = None) -> DataFrame:
-    """The latest nested record per patient, kept up to date as records stream in."""
-    from parity.streaming import monitors
+    """The latest nested record per patient, upserted into a table as records stream in."""
+    from parity.streaming import monitors, upsert
 
     path = f"{folder.rstrip('/')}/patient_records.parquet"
     stream = monitors.read_stream(spark, path, spark.read.parquet(path).schema)
     _, out, checkpoint = _stream_paths(spark, "records_latest", state)
-    monitors.run_partial_stream(stream, monitors.records_latest_stream, out, checkpoint)
-    return monitors.records_latest(spark, out)
+    return upsert.upsert_aggregates(stream, monitors.records_latest_stream, monitors.merge_latest, out, checkpoint)
 
 
 def stream_history_daily(spark: SparkSession, folder: str, state: str | None = None) -> DataFrame:

@@ -20,6 +20,8 @@ from parity.functions.columns import resolve
 from parity.operators import balance, compare, fingerprint, profile, quality, schema
 from parity.operators.compare import CONTENT_SCHEMA, SOURCE_ONLY, TARGET_ONLY, KeyedDiff
 from parity.operators.mapping import Mapping, expected_definition, expected_target, map_target_projection
+from parity.sources.readers import read
+from parity.sources.spec import DatasetSpec
 from parity.sources.sinks import ERROR, FAILED, PASSED, RunContext, append_history, history_row, write_evidence, written_evidence
 
 COUNT_SCHEMA = "source_rows bigint, target_rows bigint, passed boolean"
@@ -53,24 +55,31 @@ class CheckResult:
 
     def tally(self) -> tuple[int, int]:
         """How many keys, columns, rules or other things the check looked at, and how many failed."""
-        rows = [r.asDict() for r in self.result.collect()]
-        for good, bad in TALLIES:
-            if rows and bad[0] in rows[0]:
-                failed = sum(rows[0][c] for c in bad)
-                return rows[0][good] + failed, failed
-        verdicts = [r["matched"] if "matched" in r else r["passed"] for r in rows]
-        return len(verdicts), verdicts.count(False)
+        return count_verdicts(self.result.collect())
+
+
+def count_verdicts(rows: list) -> tuple[int, int]:
+    """How many things the result ``rows`` of a check cover, and how many of them failed."""
+    rows = [r.asDict() for r in rows]
+    for good, bad in TALLIES:
+        if rows and bad[0] in rows[0]:
+            failed = sum(rows[0][c] for c in bad)
+            return rows[0][good] + failed, failed
+    verdicts = [r["matched"] if "matched" in r else r["passed"] for r in rows]
+    return len(verdicts), verdicts.count(False)
 
 
 def _verdict(passed: bool) -> str:
     return PASSED if passed else FAILED
 
 
-def _record(spark, ctx: RunContext, case_name: str, check_type: str, passed: bool | None, t0: float, history: bool) -> float:
+def _record(spark, ctx: RunContext, case_name: str, check_type: str, passed: bool | None, t0: float, history: bool, rows: list | None = None) -> float:
+    """Append the case's verdict and totals to the history; ``passed`` is None if it could not run."""
     seconds = time.monotonic() - t0
     if history:
         result = ERROR if passed is None else _verdict(passed)
-        append_history(spark, ctx, [history_row(ctx, case_name, result, seconds, check_type)])
+        tally = (None, None) if rows is None else count_verdicts(rows)
+        append_history(spark, ctx, [history_row(ctx, case_name, result, seconds, check_type, tally=tally)])
     return seconds
 
 
@@ -109,7 +118,7 @@ def content_check(
         paths["column_summary"] = write_evidence(diff.column_summary(), ctx, "column_summary", case_name)
     rows = diff.summary().collect()
     passed = bool(rows[0]["passed"])
-    seconds = _record(spark, ctx, case_name, check_type, passed, t0, history)
+    seconds = _record(spark, ctx, case_name, check_type, passed, t0, history, rows)
     return CheckResult(case_name, check_type, passed, seconds, spark.createDataFrame(rows, CONTENT_SCHEMA), paths)
 
 
@@ -121,7 +130,7 @@ def count_check(
     t0 = time.monotonic()
     rows = compare.recon_count(source, target).collect()
     passed = bool(rows[0]["passed"])
-    seconds = _record(spark, ctx, case_name, "count", passed, t0, history)
+    seconds = _record(spark, ctx, case_name, "count", passed, t0, history, rows)
     return CheckResult(case_name, "count", passed, seconds, spark.createDataFrame(rows, COUNT_SCHEMA), {})
 
 
@@ -152,28 +161,30 @@ def duplicate_check(
         )
         paths["repeated_keys"] = write_evidence(repeated, ctx, "repeated_keys", case_name)
     passed = all(r["passed"] for r in rows)
-    seconds = _record(spark, ctx, case_name, "duplicate", passed, t0, history)
+    seconds = _record(spark, ctx, case_name, "duplicate", passed, t0, history, rows)
     return CheckResult(case_name, "duplicate", passed, seconds, spark.createDataFrame(rows, DUPLICATE_SCHEMA), paths)
 
 
 def null_check(
-    spark: SparkSession, source: DataFrame, target: DataFrame, case_name: str = "null_check", ctx=None, history: bool = True
+    spark: SparkSession, source: DataFrame | DatasetSpec, target: DataFrame | DatasetSpec, case_name: str = "null_check", ctx=None, history: bool = True
 ) -> CheckResult:
     """NULL counts per shared column; passes when every listed pair matches.
 
-    The verdict is recorded in the history also when the check errors.
+    The verdict is recorded in the history also when the check errors, or when a side that is given by
+    its spec cannot be opened.
     """
     ctx = _ctx(spark, ctx)
     t0 = time.monotonic()
     try:
-        rows = compare.recon_nulls(source, target).collect()
+        sides = [read(spark, side) if isinstance(side, DatasetSpec) else side for side in (source, target)]
+        rows = compare.recon_nulls(*sides).collect()
     except Exception:
         _record(spark, ctx, case_name, "null", None, t0, history)
         raise
     passed = all(r["matched"] for r in rows)
     result = spark.createDataFrame(rows, NULL_SCHEMA)
     write_evidence(result, ctx, "null_counts", case_name)
-    seconds = _record(spark, ctx, case_name, "null", passed, t0, history)
+    seconds = _record(spark, ctx, case_name, "null", passed, t0, history, rows)
     return CheckResult(case_name, "null", passed, seconds, result, {})
 
 
@@ -185,7 +196,7 @@ def fingerprint_check(
     t0 = time.monotonic()
     rows = fingerprint.fp_scorecard(source, target, keys).collect()
     passed = all(r["passed"] for r in rows)
-    seconds = _record(spark, ctx, case_name, "fingerprint", passed, t0, history)
+    seconds = _record(spark, ctx, case_name, "fingerprint", passed, t0, history, rows)
     return CheckResult(case_name, "fingerprint", passed, seconds, spark.createDataFrame(rows, FINGERPRINT_SCHEMA), {})
 
 
@@ -305,7 +316,7 @@ def schema_check(
     write_evidence(diff, ctx, "schema_diff", case_name)
     diff.unpersist()
     passed = bool(rows[0]["passed"])
-    seconds = _record(spark, ctx, case_name, "schema", passed, t0, history)
+    seconds = _record(spark, ctx, case_name, "schema", passed, t0, history, rows)
     return CheckResult(case_name, "schema", passed, seconds, spark.createDataFrame(rows, SCHEMA_SUMMARY), {})
 
 
@@ -326,7 +337,7 @@ def quality_suite(
     passed = all(r["passed"] for r in rows)
     totals = [(len(rows), sum(1 for r in rows if r["passed"]), sum(1 for r in rows if not r["passed"]))]
     write_evidence(spark.createDataFrame(totals, "rules bigint, passed bigint, failed bigint"), ctx, "quality_totals", case_name)
-    seconds = _record(spark, ctx, case_name, "quality", passed, t0, history)
+    seconds = _record(spark, ctx, case_name, "quality", passed, t0, history, rows)
     return CheckResult(case_name, "quality", passed, seconds, result, {})
 
 

@@ -41,7 +41,7 @@ at once, so a stopped run resumes with the same run id and skips the cases alrea
 recorded. A finished run also appends its start, end, duration and totals to the
 suite table. The case summaries are the only data that reach the driver.
 
-Command line (``spark-submit -m parity.plans.suite`` or ``python -m parity.plans.suite``)::
+Command line (``python -m parity.plans.suite``, or this file given to ``spark-submit``)::
 
     --suite PATH [--check-type TYPE] [--cases a,b] [--run-id N]
 """
@@ -251,7 +251,7 @@ def run_suite(
         except Exception as e:
             status, reason = ERROR, str(e).strip() or type(e).__name__
         seconds = time.monotonic() - t0
-        append_history(spark, ctx, [history_row(ctx, name, status, seconds, kind, protocol_start=started)])
+        append_history(spark, ctx, [history_row(ctx, name, status, seconds, kind, protocol_start=started, tally=tally)])
         return (name, kind, status, reason, seconds, *tally)
 
     cases = select_cases(data, check_type, names)

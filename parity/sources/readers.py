@@ -24,17 +24,17 @@ def read_parquet(spark: SparkSession, path: str, **options) -> DataFrame:
 
 
 def read_delimited(
-    spark: SparkSession, path: str, schema=None, delimiter: str = ",", header: bool = True, **options
+    spark: SparkSession, path: str, schema=None, delimiter: str = ",", header: bool = True, multiline: bool = False, **options
 ) -> DataFrame:
     """Delimited text with a header. Without a schema every column is a string.
 
-    Quoted fields may hold the delimiter, doubled quotes and line breaks. Quoted empty
-    fields read back as empty strings and unquoted ones as NULL, so a file written with
-    ``write_delimited`` comes back as it was. Where no field holds a line break, the option
-    ``multiLine="false"`` lets Spark split large files.
+    Quoted fields may hold the delimiter and doubled quotes. Quoted empty fields read back as empty
+    strings and unquoted ones as NULL, so a file written with ``write_delimited`` comes back as it
+    was. Fields may hold line breaks only with ``multiline``; a file is then read by one task,
+    while otherwise Spark splits large files.
     """
     reader = spark.read.option("header", str(header).lower()).option("sep", delimiter)
-    reader = reader.option("emptyValue", "").option("nullValue", UNQUOTED_EMPTY).option("escape", '"').option("multiLine", "true")
+    reader = reader.option("emptyValue", "").option("nullValue", UNQUOTED_EMPTY).option("escape", '"').option("multiLine", str(multiline).lower())
     reader = reader.option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
     if schema is not None:
         reader = reader.schema(schema)
@@ -88,7 +88,7 @@ def load(spark: SparkSession, spec: DatasetSpec) -> DataFrame:
     if fmt == "parquet":
         return read_parquet(spark, spec.path, **opts)
     if fmt in ("delimited", "csv"):
-        return read_delimited(spark, spec.path, spec.schema, spec.delimiter, spec.header, **opts)
+        return read_delimited(spark, spec.path, spec.schema, spec.delimiter, spec.header, spec.multiline, **opts)
     if fmt == "json":
         return read_json(spark, spec.path, spec.schema, spec.multiline, **opts)
     if fmt == "avro":

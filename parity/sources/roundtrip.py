@@ -55,7 +55,7 @@ def round_trip(df: DataFrame) -> DataFrame:
         path = f"{base}/{fmt}"
         if fmt == "delimited":
             write_delimited(df, path)
-            back = readers.read_delimited(spark, path, schema)
+            back = readers.read_delimited(spark, path, schema, multiline=True)
         elif fmt == "json":
             df.write.mode("overwrite").option("ignoreNullFields", "false").json(path)
             back = spark.read.schema(schema).json(path)

@@ -22,7 +22,7 @@ from parity.session import new_run_id, work_dir
 HISTORY_SCHEMA = (
     "run_id bigint, case_name string, test_result string, runtime string, check_type string, "
     "run_created string, protocol_start timestamp, protocol_end timestamp, protocol_runtime string, "
-    "stored_at timestamp, run_date date"
+    "stored_at timestamp, checked bigint, failed bigint, run_date date"
 )
 
 PASSED, FAILED, ERROR = "Passed", "Failed", "Execution Error"
@@ -90,7 +90,9 @@ def history_row(
     check_type: str | None,
     protocol_start: dt.datetime | None = None,
     protocol_end: dt.datetime | None = None,
+    tally: tuple[int | None, int | None] = (None, None),
 ) -> dict:
+    """One case of a run. ``tally`` says how many keys, columns or rules it checked, and how many failed."""
     now = dt.datetime.now(dt.timezone.utc)
     start = protocol_start or ctx.started
     end = protocol_end or now
@@ -105,6 +107,8 @@ def history_row(
         "protocol_end": end,
         "protocol_runtime": format_runtime((end - start).total_seconds()),
         "stored_at": now,
+        "checked": tally[0],
+        "failed": tally[1],
         "run_date": start.date(),
     }
 

@@ -30,7 +30,7 @@ class DatasetSpec:
     exclude      columns to drop (unknown names are ignored)
     order_by_name  order the remaining columns by name, as an exclusion list does
     filter       a SQL predicate applied before the exclusion, so it may use excluded columns
-    multiline    JSON documents spanning several lines
+    multiline    JSON documents, or fields of delimited text, that span several lines; such files are not split
     options      extra reader options passed through to Spark
     """
 

@@ -143,7 +143,11 @@ def run_partial_stream(stream: DataFrame, partial, output: str, checkpoint: str)
 
 def records_latest(spark: SparkSession, output: str) -> DataFrame:
     """Merge the per-batch partials of :func:`records_latest_stream`."""
-    parts = spark.read.parquet(output)
+    return merge_latest(spark.read.parquet(output))
+
+
+def merge_latest(parts: DataFrame) -> DataFrame:
+    """One row per patient from rows that each cover some of its records."""
     latest = F.max(F.struct("received_at", "record_id")).alias("_latest")
     return parts.groupBy("patient_id").agg(latest, F.sum("records").cast("bigint").alias("records")).select(
         "patient_id", F.col("_latest.record_id").alias("record_id"), F.col("_latest.received_at").alias("received_at"), "records"

@@ -22,6 +22,8 @@ every ``compact_every`` batches.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,6 +32,8 @@ from parity.operators.mapping import Mapping
 from parity.streaming.monitors import read_stream, typed_listing_batch, winners
 
 COMMITTED = "_COMMITTED"
+#: Reduces rows of several change sets to one row per key.
+Merge = Callable[[DataFrame], DataFrame]
 
 
 def _fs(spark: SparkSession, path: str):
@@ -54,8 +58,8 @@ def _epochs(spark: SparkSession, folder: str, committed: bool) -> list[int]:
     return sorted(out)
 
 
-def read_table(spark: SparkSession, table_path: str, upto: int | None = None) -> DataFrame | None:
-    """The table: the newest committed base plus later change sets, one winner per id."""
+def read_table(spark: SparkSession, table_path: str, upto: int | None = None, merge: Merge = winners) -> DataFrame | None:
+    """The table: the newest committed base plus later change sets, which ``merge`` reduces to a row per key."""
     bases = [e for e in _epochs(spark, f"{table_path}/base", committed=True) if upto is None or e <= upto]
     base_epoch = bases[-1] if bases else -1
     changes = [e for e in _epochs(spark, f"{table_path}/changes", committed=False) if e > base_epoch and (upto is None or e <= upto)]
@@ -67,17 +71,17 @@ def read_table(spark: SparkSession, table_path: str, upto: int | None = None) ->
     if not parts:
         return None
     rows = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
-    return winners(rows) if changes else rows
+    return merge(rows) if changes else rows
 
 
-def compact(spark: SparkSession, table_path: str, upto: int) -> None:
+def compact(spark: SparkSession, table_path: str, upto: int, merge: Merge = winners) -> None:
     """Write the table as of change set ``upto`` as a new committed base.
 
     A replayed batch finds its base committed and leaves it alone.
     """
     if upto in _epochs(spark, f"{table_path}/base", committed=True):
         return
-    current = read_table(spark, table_path, upto)
+    current = read_table(spark, table_path, upto, merge)
     if current is None:
         return
     target = f"{table_path}/base/epoch={upto}"
@@ -113,16 +117,35 @@ def upsert_landed(
     """Merge every landed file not yet merged, then return the current table."""
     schema = spark.read.parquet(landed_path).schema
     stream = read_stream(spark, landed_path, schema, files_per_batch)
-    query = (
-        stream.writeStream.option("checkpointLocation", checkpoint)
-        .foreachBatch(_merge_batch(spark, mapping, table_path, quarantine_path, compact_every))
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
-    if query.exception() is not None:
-        raise RuntimeError(str(query.exception()))
+    _run(stream, _merge_batch(spark, mapping, table_path, quarantine_path, compact_every), checkpoint)
     current = read_table(spark, table_path)
     if current is None:
         raise RuntimeError("no landed rows were merged")
     return current.drop("_file_name")
+
+
+def _run(stream: DataFrame, merge_batch: Callable[[DataFrame, int], None], checkpoint: str) -> None:
+    """Take in everything that has landed since the last run."""
+    query = stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(merge_batch).trigger(availableNow=True).start()
+    query.awaitTermination()
+    if query.exception() is not None:
+        raise RuntimeError(str(query.exception()))
+
+
+def upsert_aggregates(stream: DataFrame, summarise: Merge, merge: Merge, table_path: str, checkpoint: str) -> DataFrame:
+    """Keep a table of one row per key up to date as rows stream in, and return it.
+
+    ``summarise`` reduces a micro-batch to a row per key, ``merge`` such rows of several batches. Each run
+    ends with the changes folded into the table's base.
+    """
+    spark = stream.sparkSession
+
+    def merge_batch(batch: DataFrame, epoch: int) -> None:
+        summarise(batch).write.mode("overwrite").parquet(f"{table_path}/changes/epoch={epoch}")
+
+    _run(stream, merge_batch, checkpoint)
+    epochs = _epochs(spark, f"{table_path}/changes", committed=False)
+    if not epochs:
+        raise RuntimeError("no rows have landed")
+    compact(spark, table_path, epochs[-1], merge)
+    return read_table(spark, table_path, merge=merge)
