@@ -23,6 +23,8 @@ SEGMENT = 64
 HIDDEN = 8
 #: At most so many labelled documents train the network.
 TRAINING_DOCUMENTS = 3000
+#: A long text gives so many pieces of so many characters to training.
+EXCERPTS, EXCERPT_LENGTH = 64, 300
 UNKNOWN = "und"
 
 _LETTER = np.zeros(256, dtype=bool)
@@ -166,12 +168,20 @@ def train(texts: list[str], labels: list[str], steps: int = 320, batch: int = 38
     return model
 
 
+def _excerpt(text: Column) -> Column:
+    """EXCERPTS evenly spaced pieces of a text that is longer than they are together, else the text."""
+    length = F.length(text)
+    pieces = F.transform(F.sequence(F.lit(0), F.lit(EXCERPTS - 1)), lambda i: F.substring(text, (i * (length / EXCERPTS)).cast("int") + 1, F.lit(EXCERPT_LENGTH)))
+    return F.when(length <= EXCERPTS * EXCERPT_LENGTH, text).otherwise(F.array_join(pieces, " "))
+
+
 def fit_languages(docs: DataFrame, usable: Column, documents: int = TRAINING_DOCUMENTS) -> ByteGru | None:
     """Train on at most ``documents`` rows of (text, lang) for which ``usable`` holds.
 
     The sample is the rows with the least hash, so it does not depend on the order or the
-    partitions of ``docs``. Rows that repeat an id and a language count once. None if no row
-    has both a text and a language.
+    partitions of ``docs``. Of a long text the executors take evenly spaced pieces, some 19,000
+    characters in all, so what the driver holds is bounded. Rows that repeat an id and a language count
+    once. None if no row has both a text and a language.
     """
     labelled = docs.where(usable & F.col("lang").isNotNull() & (F.length("text") > 0))
     order = F.xxhash64(F.col("doc_id"), F.col("lang"))
@@ -179,7 +189,7 @@ def fit_languages(docs: DataFrame, usable: Column, documents: int = TRAINING_DOC
     edge = chosen.agg(F.max("h")).first()[0]
     if edge is None:
         return None
-    rows = labelled.where(order <= edge).groupBy(order.alias("h"), "lang").agg(F.min("text").alias("text")).collect()
+    rows = labelled.where(order <= edge).groupBy(order.alias("h"), "lang").agg(F.min(_excerpt(F.col("text"))).alias("text")).collect()
     rows.sort(key=lambda r: r.h)
     return train([r.text for r in rows], [r.lang for r in rows])
 

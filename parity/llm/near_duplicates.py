@@ -217,4 +217,5 @@ def near_duplicate_groups(docs: DataFrame, words: int = SHINGLE_WORDS, percent:
 def remove_near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, percent: int = SIMILARITY_PERCENT) -> DataFrame:
     """``docs`` with one document of each near-duplicate group, the one with the least doc_id."""
     dropped = near_duplicate_groups(docs, words, percent).where("NOT kept").select(F.col("doc_id").alias("dropped_id")).distinct()
-    return docs.join(stored(dropped, "near-duplicates"), docs["doc_id"] == F.col("dropped_id"), "left_anti")
+    dropped = stored(dropped, "near-duplicates")
+    return docs.join(dropped, docs["doc_id"] == dropped["dropped_id"], "left_anti")

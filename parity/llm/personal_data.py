@@ -9,6 +9,7 @@ Everything on texts is SQL functions; only counts of vote patterns reach the dri
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -32,6 +33,11 @@ KEY_BEGINNINGS = ["AKIA", "ASIA", "AIza", "ghp_", "gho_", "glpat-", "sk-", "xoxb
 NEARBY = r"(?i)(password|passwd|pwd|token|secret|api[_-]?key|credential|auth)[\"']?\s*[=:]?\s*[\"']?$"
 
 
+def _with(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with the value computed once however often it is used."""
+    return F.element_at(F.transform(F.array(value), use), 1)
+
+
 def _spans(text: Column, pattern: str, only_if: Column) -> Column:
     """(start, end, text, before) of each match, in characters; ``before`` ends where it begins."""
     text = F.when(only_if, text).otherwise("")
@@ -45,8 +51,23 @@ def _spans(text: Column, pattern: str, only_if: Column) -> Column:
         found = F.struct(start.alias("start"), end.alias("end"), piece["m"].alias("text"), F.right(piece["g"], F.lit(CONTEXT)).alias("before"))
         return F.struct(end.alias("at"), F.concat(done["found"], F.array(found)).alias("found"))
 
+    # Growing one array match by match would copy it each time. Places are therefore counted within
+    # groups of about the root of the number of matches, and then moved by where each group begins.
+    def grouped(matched: Column) -> Column:
+        size = F.ceil(F.sqrt(F.size(matched) + 1)).cast("int")
+        groups = F.transform(F.sequence(F.lit(0), size - 1), lambda i: F.slice(matched, i * size + 1, size))
+        return F.transform(groups, lambda g: F.aggregate(g, F.struct(F.lit(0).alias("at"), none.alias("found")), add))
+
+    def moved(groups: Column) -> Column:
+        first = F.aggregate(groups, F.array(F.lit(0)), lambda ends, g: F.concat(ends, F.array(F.element_at(ends, -1) + g["at"])))
+
+        def shift(group: Column, by: Column) -> Column:
+            return F.transform(group["found"], lambda f: F.struct((f["start"] + by).alias("start"), (f["end"] + by).alias("end"), f["text"].alias("text"), f["before"].alias("before")))
+
+        return F.flatten(F.zip_with(groups, F.slice(first, 1, F.size(groups)), shift))
+
     matched = F.filter(pieces, lambda p: p["m"].isNotNull())
-    return F.aggregate(matched, F.struct(F.lit(0).alias("at"), none.alias("found")), add, lambda done: done["found"])
+    return _with(_with(matched, grouped), moved)
 
 
 def _is_ip(text: Column) -> Column:

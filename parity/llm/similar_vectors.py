@@ -22,32 +22,37 @@ from parity.llm.storage import stored
 from parity.llm.words import mix
 
 COSINE = 0.9
-ROTATIONS = 3
+#: Blocks have about eight dimensions; short vectors are rotated more often to fill as many blocks.
 BLOCK_DIMENSIONS = 8
+BLOCKS = 32
 #: Cell width, in root mean square differences of one coordinate of a pair at the threshold.
-#: Such a pair shares a cell in one of 24 blocks with probability 0.996, a pair at 0.95 with 0.99995.
+#: Such a pair shares a cell in one of 32 blocks with probability 0.997 or more at any length.
 CELL_WIDTH = 4.5
 #: Vectors of one cell that are compared in one task; a larger cell takes several tasks.
 CELL_VECTORS = 1024
 
 
 @lru_cache(maxsize=4)
-def _rotations(dimensions: int, cosine: float) -> tuple[np.ndarray, np.ndarray]:
-    """Orthogonal maps side by side, scaled so that cells have width 1, and the cells' offsets."""
+def _rotations(dimensions: int, cosine: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Orthogonal maps side by side, scaled so that cells have width 1, the cells' offsets, and where blocks begin."""
     rng = np.random.default_rng(11)
-    maps = [np.linalg.qr(rng.normal(size=(dimensions, dimensions)))[0] for _ in range(ROTATIONS)]
+    in_each = -(-dimensions // BLOCK_DIMENSIONS)
+    rotations = -(-BLOCKS // in_each)
+    maps = [np.linalg.qr(rng.normal(size=(dimensions, dimensions)))[0] for _ in range(rotations)]
     width = CELL_WIDTH * np.sqrt((2 - 2 * cosine) / dimensions)
-    return np.hstack(maps) / width, rng.random(dimensions * ROTATIONS)
+    edges = np.arange(in_each) * dimensions // in_each
+    starts = (np.arange(rotations)[:, None] * dimensions + edges).ravel()
+    return np.hstack(maps) / width, rng.random(dimensions * rotations), np.append(starts, dimensions * rotations)
 
 
 def cells(unit: np.ndarray, cosine: float) -> np.ndarray:
     """Hash of the cell of each vector in each block, [vectors, blocks]."""
-    turn, offset = _rotations(unit.shape[1], cosine)
+    turn, offset, edges = _rotations(unit.shape[1], cosine)
     places = np.floor(unit @ turn + offset).astype(np.int64).view(np.uint64)
-    starts = np.arange(0, places.shape[1], BLOCK_DIMENSIONS)
+    starts, ends = edges[:-1], edges[1:]
     keys = np.broadcast_to(starts.astype(np.uint64), (len(unit), len(starts))).copy()
     for i in range(BLOCK_DIMENSIONS):
-        use = starts + i < places.shape[1]
+        use = starts + i < ends
         keys[:, use] = mix(keys[:, use] * np.uint64(0x9E3779B97F4A7C15) + places[:, starts[use] + i])
     return keys
 

@@ -221,11 +221,11 @@ def _encoder(path: str) -> PieceEncoder:
     return PieceEncoder(path)
 
 
-def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int = 0, length: int = SEQUENCE_LENGTH) -> None:
-    """Encode ``docs`` (doc_id, text) into token files under ``path``, in order of doc_id.
+def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int = 0, length: int = SEQUENCE_LENGTH, order: tuple[str, ...] = ("doc_id",)) -> None:
+    """Encode ``docs`` (doc_id, text) into token files under ``path``, in the order of the columns ``order``.
 
-    Rows are range-partitioned by doc_id, so file names sort like the ids in them. NULL
-    texts are empty documents (their end id alone), a NULL doc_id comes first, repeated
+    Rows are range-partitioned by these, so file names sort like the rows in them. NULL
+    texts are empty documents (their end id alone), NULLs come first in the order, repeated
     rows are documents of their own, and other columns are ignored. An empty table gives
     an empty index. ``tokenizer`` is a byte-level BPE file that every executor can read.
     """
@@ -247,8 +247,9 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int =
         if writer:
             writer.close()
 
-    rows = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    ordered = rows.repartitionByRange("doc_id").sortWithinPartitions("doc_id")
+    places = [f"_place{i}" for i in range(len(order))]
+    rows = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"), *[F.col(c).alias(p) for c, p in zip(order, places, strict=True)])
+    ordered = rows.repartitionByRange(*places).sortWithinPartitions(*places)
     ordered.mapInArrow(encode, INDEX_SCHEMA).write.parquet(f"{path}/index")
 
 

@@ -72,10 +72,13 @@ def _target(html: Column, tag: str, value: str, url: Column) -> Column:
 
 
 def page_links(pages: DataFrame) -> DataFrame:
-    """(url, alias): canonical links and redirects in each page, and its url's usual form."""
+    """(url, alias): canonical links and redirects in each page, and its url's usual form.
+
+    A tag ends at the next angle bracket, so tags that are never closed cost no more than others.
+    """
     url, html = F.col("url"), F.col("html")
-    canonical = _target(html, r"(?i)<link\b[^>]*\brel\s*=\s*[\"']?canonical\b[^>]*>", r"(?i)\bhref\s*=\s*[\"']?([^\"'\s>]+)", url)
-    refresh = _target(html, r"(?i)<meta\b[^>]*\bhttp-equiv\s*=\s*[\"']?refresh\b[^>]*>", r"(?i)\burl\s*=\s*[\"']?([^\"'\s>]+)", url)
+    canonical = _target(html, r"(?i)<link\b[^<>]*\brel\s*=\s*[\"']?canonical\b[^<>]*>", r"(?i)\bhref\s*=\s*[\"']?([^\"'\s>]+)", url)
+    refresh = _target(html, r"(?i)<meta\b[^<>]*\bhttp-equiv\s*=\s*[\"']?refresh\b[^<>]*>", r"(?i)\burl\s*=\s*[\"']?([^\"'\s>]+)", url)
     aliases = F.filter(F.array(usual_form(url), canonical, refresh), lambda x: x.isNotNull())
     return pages.where(url.contains("://")).select("url", F.explode(aliases).alias("alias"))
 

@@ -2,13 +2,15 @@
 
 import random
 import re
+import time
 from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from parity.llm import collocations, exact_search, queries, source_divergence
+from parity.llm import collocations, exact_search, personal_data, queries, similar_vectors, source_divergence, url_policy
+from parity.llm.storage import stored
 from tests.llm.brute_force import low
 
 SCHEMA = "doc_id long, text string, lang string, source string"
@@ -143,3 +145,55 @@ def test_queries_on_tables(spark, rows, tmp_path):
     assert {tuple(r) for r in found.collect()} == collocated([r[:2] for r in rows], 2000, 30)
     found = queries.nearest_embeddings(spark, str(tmp_path)).where("query_id = 20").orderBy("rank").collect()
     assert [r.vec_id for r in found] == list(range(59, 39, -1)) and found[0].score == 59 * 64 * 20 * 64 + 4096
+
+
+@pytest.mark.parametrize("dimensions", [2, 8, 12, 24, 100, 384])
+def test_close_vectors_meet_at_any_length(dimensions):
+    """Pairs at a cosine of exactly 0.9 share a cell nearly always."""
+    rng = np.random.default_rng(dimensions)
+    a, b = rng.normal(size=(2, 2000, dimensions))
+    a /= np.linalg.norm(a, axis=1, keepdims=True)
+    b -= (a * b).sum(axis=1, keepdims=True) * a
+    b /= np.linalg.norm(b, axis=1, keepdims=True)
+    met = similar_vectors.cells(a, 0.9) == similar_vectors.cells(0.9 * a + np.sqrt(0.19) * b, 0.9)
+    assert met.any(axis=1).mean() >= 0.99
+
+
+def test_short_vectors_are_linked(spark):
+    rng = np.random.default_rng(4)
+    base = rng.normal(size=(150, 8))
+    near = base + rng.normal(size=base.shape) * 0.25
+    vectors = np.concatenate([base, near])
+    unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    links = (unit @ unit.T >= 0.9).sum(axis=1) - 1
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    found = {r.vec_id: r.n_links for r in similar_vectors.similar_vectors(table).collect()}
+    assert sum(found.values()) >= 0.99 * links.sum() and all(found[i] <= n for i, n in enumerate(links))
+
+
+def test_texts_full_of_matches_take_seconds(spark):
+    """Made-up addresses and tags that are never closed, far more than real pages hold."""
+    addresses = " ".join(f"u{i}@ex.org" for i in range(60_000))
+    docs = spark.createDataFrame([(1, addresses)], "doc_id long, text string")
+    started = time.monotonic()
+    spans = personal_data.find_personal_data(docs, None).first().spans
+    assert len(spans) == 60_000 and all(addresses[s.start : s.end].startswith("u") and addresses[s.end - 1] == "g" for s in spans[::997])
+    page = spark.createDataFrame([("https://a.org/x", "<link rel=canonical " * 50_000 + "<link rel='canonical' href='/y'>")], "url string, html string")
+    assert "https://a.org/y" in {r.alias for r in url_policy.page_links(page).collect()}
+    assert time.monotonic() - started < 60
+
+
+def test_mixed_order_reaches_the_token_files(spark, tmp_path):
+    """Sources stay interleaved at their weights in the stored sequences."""
+    pytest.importorskip("corpus_pipeline")
+    import corpus_pipeline
+
+    rows = [(i, f"word{i} and some more of it", "en", "abc"[i % 3]) for i in range(900)]
+    docs = spark.createDataFrame(rows, SCHEMA)
+    mixed = stored(corpus_pipeline.mix_to_weights(spark, docs, ""), "mix-test")
+    found = corpus_pipeline.write_tokens(spark, mixed, "", str(tmp_path / "files")).orderBy("start").collect()
+    sources = ["abc"[r.doc_id % 3] for r in found]
+    assert len(found) == mixed.count()
+    for lo in range(0, len(found) - 120, 120):  # sources weigh 1, 2 and 3
+        part = Counter(sources[lo : lo + 120])
+        assert abs(part["a"] - 20) <= 3 and abs(part["b"] - 40) <= 3 and abs(part["c"] - 60) <= 3
