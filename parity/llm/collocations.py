@@ -9,7 +9,8 @@ are summed over the shards.
 
 A phrase is only as frequent as its parts. Word pairs are therefore counted first, by hash, and
 longer phrases are listed only where all their pairs may be frequent; the pairs are shared as a
-bit map of limited size, in which a chance hit costs time but changes no result.
+bit map of limited size, in which a chance hit costs time but changes no result. Both passes build
+their shards from the texts: an index lives only as long as its task needs it.
 """
 
 from __future__ import annotations
@@ -28,7 +29,6 @@ from parity.llm.words import _BYTE_VALUES, BREAKS, cut_words, mix, run_hashes, t
 LONGEST = 4
 #: Texts gathered before the shards of a task are built.
 SHARD_BYTES = 8 << 20
-SHARD_SCHEMA = "lang string, words array<string>, before array<int>"
 #: The bit map has 16 bits for each frequent pair, within these bounds (2**28 bits are 32 MB).
 FILTER_BITS = (16, 28)
 UNKNOWN = "und"
@@ -93,17 +93,15 @@ def phrases(before: np.ndarray, keep=None) -> Iterator[tuple[np.ndarray, np.ndar
             yield first[new] - 1, rest, count
 
 
-def _shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """An index for each language of about SHARD_BYTES of texts (lang, text)."""
+def _shards(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, pa.Array, np.ndarray]]:
+    """An index (lang, words, word before each place) for each language of about SHARD_BYTES of texts (lang, text)."""
     held: dict[str, list] = {}
     size = 0
 
-    def build() -> Iterator[pa.RecordBatch]:
-        for lang, parts in held.items():
-            words, before = build_index(pa.chunked_array([w for w, _ in parts], pa.string()), np.concatenate([b for _, b in parts]))
-            lists = [pa.ListArray.from_arrays(pa.array([0, len(x)], pa.int32()), x) for x in (words, pa.array(before))]
-            yield pa.record_batch([pa.array([lang]), *lists], names=["lang", "words", "before"])
-        held.clear()
+    def build() -> Iterator[tuple[str, pa.Array, np.ndarray]]:
+        while held:
+            lang, parts = held.popitem()
+            yield lang, *build_index(pa.chunked_array([w for w, _ in parts], pa.string()), np.concatenate([b for _, b in parts]))
 
     for batch in batches:
         for lang in pc.unique(batch.column(0)):
@@ -127,23 +125,17 @@ def _pair_hash(lang: str, words: pa.Array):
     return lambda a, b: mix(mix(values[0] + values[a + 1]) * np.uint64(3) + values[b + 1])
 
 
-def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, pa.Array, np.ndarray]]:
-    for batch in batches:
-        for i in range(batch.num_rows):
-            yield batch.column(0)[i].as_py(), batch.column(1)[i].values, batch.column(2)[i].values.to_numpy()
-
-
 def _count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for lang, words, before in _rows(batches):
+    for lang, words, before in _shards(batches):
         levels = phrases(before)
         next(levels)
         a, b, count = next(levels)
         yield pa.record_batch([pa.array(_pair_hash(lang, words)(a, b).view(np.int64)), pa.array(count)], names=["pair", "n"])
 
 
-def _frequent_pairs(shards: DataFrame, least: int) -> np.ndarray:
+def _frequent_pairs(texts: DataFrame, least: int) -> np.ndarray:
     """A bit map in which the hash of every pair that occurs ``least`` times is set."""
-    pairs = stored(shards.mapInArrow(_count_pairs, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")).where(F.col("n") >= least).select("pair"), "collocations")
+    pairs = stored(texts.mapInArrow(_count_pairs, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")).where(F.col("n") >= least).select("pair"), "collocations")
     bits = min(max(FILTER_BITS[0], (16 * pairs.count()).bit_length()), FILTER_BITS[1])
     slot = F.shiftrightunsigned("pair", 64 - bits)
     bytes_ = pairs.groupBy(F.shiftrightunsigned(slot, 3).alias("at")).agg(F.bit_or(F.expr(f"shiftleft(1, cast(shiftrightunsigned(pair, {64 - bits}) & 7 as int))")).alias("bits")).toArrow()
@@ -154,13 +146,13 @@ def _frequent_pairs(shards: DataFrame, least: int) -> np.ndarray:
 
 def count_phrases(docs: DataFrame, least: int) -> DataFrame:
     """(lang, words, phrase, n) for the phrases that occur ``least`` times, and all words as one row with phrase NULL."""
-    shards = stored(docs.select(F.coalesce("lang", F.lit(UNKNOWN)).alias("lang"), "text").mapInArrow(_shards, SHARD_SCHEMA), "collocations")
-    shared = docs.sparkSession.sparkContext.broadcast(_frequent_pairs(shards, least))
+    texts = docs.select(F.coalesce("lang", F.lit(UNKNOWN)).alias("lang"), "text")
+    shared = docs.sparkSession.sparkContext.broadcast(_frequent_pairs(texts, least))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         frequent = shared.value
         drop = np.uint64(64 - (len(frequent) * 8).bit_length() + 1)
-        for lang, words, before in _rows(batches):
+        for lang, words, before in _shards(batches):
             pair = _pair_hash(lang, words)
 
             def keep(a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -177,7 +169,7 @@ def count_phrases(docs: DataFrame, least: int) -> DataFrame:
                     same = [pa.repeat(lang, len(texts)), pa.repeat(pa.scalar(length, pa.int32()), len(texts))]
                     yield pa.record_batch([*same, texts, pa.array(count)], names=["lang", "words", "phrase", "n"])
 
-    listed = shards.mapInArrow(run, "lang string, words int, phrase string, n long")
+    listed = texts.mapInArrow(run, "lang string, words int, phrase string, n long")
     counted = listed.groupBy("lang", "words", "phrase").agg(F.sum("n").alias("n"))
     return stored(counted.where((F.col("n") >= least) | F.col("phrase").isNull()), "collocations")
 
