@@ -148,7 +148,7 @@ class KeyedDiff:
     def _reduce(self, df: DataFrame, types: dict, names: list[str], key_names: list[str], tag: str) -> DataFrame:
         exprs = _key_parts_sql(df, key_names)
         if names:
-            fields = [f"{self._ordering(tag, i)} AS c{i}" for i in range(len(names))]
+            fields = [f"{self.comparable_cell(tag, i)} AS c{i}" for i in range(len(names))]
             fields += [f"{quote(c)} AS r{i}" for i, c in enumerate(names) if self._common_type(i) is not None]
             exprs.append(f"struct({', '.join(fields)}) AS _r")
         aggs = [F.count(F.lit(1)).alias(f"_{tag}_rows")]
@@ -168,7 +168,8 @@ class KeyedDiff:
         typed = types[texts.index(False)] if True in texts else T.StringType()
         return T.StringType() if isinstance(typed, (T.MapType, T.ArrayType, T.StructType)) else typed
 
-    def _ordering(self, side: str, i: int) -> str:
+    def comparable_cell(self, side: str, i: int) -> str:
+        """SQL text of compared cell ``i`` of any row on ``side`` (s or t), in the type both sides share."""
         name = self.pairing.compared[i][0 if side == "s" else 1]
         dtype = (self._source_types if side == "s" else self._target_types)[name]
         common = self._common_type(i)

@@ -11,11 +11,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from parity.functions.runtime import runtime_seconds
-from parity.operators import as_of, causes, change_points, dependencies, drift, patterns, references
+from parity.operators import as_of, causes, change_points, dependencies, drift, frequent, located, patterns, references
 from parity.operators.compare import KeyedDiff
 from parity.operators.history import distinct_history
 from parity.operators.mapping import load_mapping, map_target_projection, typed_landing
-from parity.plans.catalog import LISTING_MAPPING, PATIENT_KEY, PATIENT_MAPPING, patient_expected, table
+from parity.plans.catalog import INDICATOR_KEY, LISTING_MAPPING, PATIENT_KEY, PATIENT_MAPPING, patient_expected, table
 from parity.sources.sinks import PASSED, RunContext, write_evidence, written_evidence
 from parity.streaming.monitors import utc_day
 
@@ -30,6 +30,22 @@ def difference_causes_job(spark: SparkSession, folder: str) -> DataFrame:
     return written_evidence(causes.difference_causes(diff, "id"), RunContext.for_session(spark), "difference_causes", "difference_causes_job")
 
 
+def located_differences_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Content check of indicators that compares in full only key ranges whose digests differ.
+
+    The ranges, which show where in the table the faults lie, and the differing cells are kept as evidence.
+    """
+    found, ctx = located.locate_differences(table(spark, folder, "indicators"), table(spark, folder, "indicators_loaded"), INDICATOR_KEY), RunContext.for_session(spark)
+    write_evidence(found.ranges, ctx, "key_ranges", "located_differences_job")
+    write_evidence(found.diff.differing_cells(), ctx, "differing_cells", "located_differences_job")
+    return found.summary
+
+
+def frequent_values_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The values that fill at least a hundredth of any listing column, such as placeholders and defaults."""
+    return frequent.frequent_values(table(spark, folder, "listings"))
+
+
 def reference_discovery_job(spark: SparkSession, folder: str) -> DataFrame:
     """Which columns of the order tables refer to which keys; rows without a parent are kept as evidence."""
     tables = {name: table(spark, folder, name) for name in ORDER_TABLES}
