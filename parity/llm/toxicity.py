@@ -20,6 +20,10 @@ TRAINING_DOCUMENTS = 12_000
 TERM_BITS = 20
 #: Terms whose presence goes with the label most clearly; the others weigh nothing.
 TERMS = 2048
+#: So many terms, those that split the texts most evenly, are also tried in pairs.
+PAIRED_TERMS = 2048
+#: A pair counts if it goes with the label beyond this many standard deviations; chance stays below it.
+PAIR_STRENGTH = 7
 FACTORS = 4
 BEGINNINGS = (4, 5, 6)
 
@@ -60,8 +64,39 @@ class FactorizationMachine:
         return 1 / (1 + np.exp(-np.clip(total, -30, 30)))
 
 
+def telling_pairs(text: np.ndarray, term: np.ndarray, label: np.ndarray, error: np.ndarray, seen: np.ndarray) -> np.ndarray:
+    """Terms that in pairs explain the ``error`` of a model of single terms; the clearest TERMS of them.
+
+    A pair's strength is the sum of the errors times the presence of both terms, each less its
+    mean, in standard deviations of the label.
+    """
+    texts = len(label)
+    share = seen / texts
+    spread = share * (1 - share)
+    tried = np.argsort(-spread, kind="stable")[:PAIRED_TERMS]
+    tried = tried[texts * spread[tried] > PAIR_STRENGTH]
+    place = np.full(len(seen), -1, dtype=np.int32)
+    place[tried] = np.arange(len(tried))
+    column = place[term]
+    text, column = text[column >= 0], column[column >= 0]
+    mean, scale = share[tried].astype(np.float32), np.sqrt(spread[tried]).astype(np.float32)
+    off = (error - error.mean()).astype(np.float32)
+    strength = np.zeros((len(tried), len(tried)), dtype=np.float32)
+    for start in range(0, texts, 2000):
+        lo, hi = np.searchsorted(text, [start, start + 2000])
+        present = np.zeros((min(2000, texts - start), len(tried)), dtype=np.float32)
+        present[text[lo:hi] - start, column[lo:hi]] = 1
+        present = (present - mean) / scale
+        strength += present.T @ (present * off[start : start + 2000, None])
+    strength = np.abs(strength) / np.sqrt(texts * label.mean() * (1 - label.mean()))
+    np.fill_diagonal(strength, 0)
+    best = strength.max(axis=1, initial=0)
+    order = np.argsort(-best, kind="stable")[:TERMS]
+    return tried[order[best[order] > PAIR_STRENGTH]]
+
+
 def train(terms: list[np.ndarray], label: np.ndarray, steps: int = 250, seed: int = 3) -> FactorizationMachine:
-    """Fit to the terms of each text by gradient steps over all of them."""
+    """Fit to the terms of each text: first those that tell by themselves, then also those that tell in pairs."""
     texts, positive = len(label), int(label.sum())
     share = (positive + 0.5) / (texts + 1)
     model = FactorizationMachine(float(np.log(share / (1 - share))), np.full(1 << TERM_BITS, -1, dtype=np.int32), np.zeros(0), np.zeros((0, FACTORS)))
@@ -74,6 +109,17 @@ def train(terms: list[np.ndarray], label: np.ndarray, steps: int = 250, seed: in
     strength = np.abs(with_label - seen * share) / spread
     chosen = np.argsort(-strength, kind="stable")[:TERMS]
     chosen = chosen[strength[chosen] > 2]
+    error = fit(model, text, term, chosen, label, steps, seed)
+    more = np.setdiff1d(telling_pairs(text, term, label, error, seen), chosen)
+    if len(more):
+        model.base = float(np.log(share / (1 - share)))
+        fit(model, text, term, np.concatenate([chosen, more]), label, steps, seed)
+    return model
+
+
+def fit(model: FactorizationMachine, text: np.ndarray, term: np.ndarray, chosen: np.ndarray, label: np.ndarray, steps: int, seed: int) -> np.ndarray:
+    """Fit ``model`` to the ``chosen`` terms by gradient steps over all texts; the last errors of its scores."""
+    texts = len(label)
     model.place[chosen] = np.arange(len(chosen))
     rng = np.random.default_rng(seed)
     model.weight, model.vectors = np.zeros(len(chosen)), rng.normal(0, 0.05, (len(chosen), FACTORS))
@@ -92,7 +138,7 @@ def train(terms: list[np.ndarray], label: np.ndarray, steps: int = 250, seed: in
             m += 0.1 * (g - m)
             s += 0.01 * (g * g - s)
             x -= 0.05 * (m / (1 - 0.9**step)) / (np.sqrt(s / (1 - 0.99**step)) + 1e-6)
-    return model
+    return error
 
 
 def _describe(raw: np.ndarray, offsets: np.ndarray) -> list[np.ndarray]:
