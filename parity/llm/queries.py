@@ -109,11 +109,11 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
 def document_personal_data(spark: SparkSession, folder: str) -> DataFrame:
     """Where each whole text has personal data, by kind, and a digest of the pattern matches."""
     docs = _table(spark, folder, "documents").select("doc_id", "text")
-    found = personal_data.find_personal_data(docs, personal_data.train_span_classifier(docs))
-    base = personal_data.KINDS[:4]
+    found = personal_data.find_personal_data(docs, personal_data.train_span_classifiers(docs))
+    base = personal_data.MATCHED
     counts = [personal_data.count_kind(F.col("spans"), k).alias(f"n_{k}") for k in base]
     matched = F.filter("spans", lambda s: s["kind"] < len(base))
-    return found.select("row.doc_id", *counts, F.sha2(personal_data.listed(matched), 256).alias("base_sha256"), personal_data.listed(F.col("spans")).alias("spans"))
+    return found.select("row.doc_id", *counts, F.sha2(personal_data.listed(matched), 256).alias("base_sha256"), personal_data.listed(F.col("spans")).alias("spans"), F.size("spans").cast("long").alias("n_spans"))
 
 
 def source_differences(spark: SparkSession, folder: str) -> DataFrame:

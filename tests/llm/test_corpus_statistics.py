@@ -176,7 +176,7 @@ def test_texts_full_of_matches_take_seconds(spark):
     addresses = " ".join(f"u{i}@ex.org" for i in range(60_000))
     docs = spark.createDataFrame([(1, addresses)], "doc_id long, text string")
     started = time.monotonic()
-    spans = personal_data.find_personal_data(docs, None).first().spans
+    spans = personal_data.find_personal_data(docs, {}).first().spans
     assert len(spans) == 60_000 and all(addresses[s.start : s.end].startswith("u") and addresses[s.end - 1] == "g" for s in spans[::997])
     page = spark.createDataFrame([("https://a.org/x", "<link rel=canonical " * 50_000 + "<link rel='canonical' href='/y'>")], "url string, html string")
     assert "https://a.org/y" in {r.alias for r in url_policy.page_links(page).collect()}
