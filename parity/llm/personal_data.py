@@ -30,15 +30,16 @@ PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
 #: How many characters before a span its labelers see.
 CONTEXT = 32
 
-# Candidates of the learned kinds.
+# Candidates of the learned kinds. Where a match can begin is tested by its first character before anything else.
 TOKEN = r"(?<![A-Za-z0-9_-])(?=[A-Za-z_-]*+[0-9])(?=[0-9_-]*+[A-Za-z])[A-Za-z0-9_-]{16,}+(?![@.])"
 SIGNED_TOKEN = r"(?<![A-Za-z0-9_-])eyJ[A-Za-z0-9_-]++\.[A-Za-z0-9_-]++\.[A-Za-z0-9_-]++"
 PRIVATE_KEY = r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----[A-Za-z0-9+/=\s]*+(?:-----END [A-Z ]{0,20}PRIVATE KEY-----)?"
-NAME = r"(?<![\p{L}\p{N}_])(?!(?:Contact|Dear|Name|Patient|Mrs?|Ms|Dr|Prof|Herr|Frau|Madame|Monsieur|Sr|Sra)\b)\p{Lu}\p{Ll}++(?:[\x20-]\p{Lu}\p{Ll}++){1,3}+"
+TWO_CAPITALS = r"\p{Lu}\p{Ll}++[\x20-]\p{Lu}\p{Ll}"
+NAME = r"(?=\p{Lu})(?<![\p{L}\p{N}_])(?!(?:Contact|Dear|Name|Patient|Mrs?|Ms|Dr|Prof|Herr|Frau|Madame|Monsieur|Sr|Sra)\b)\p{Lu}\p{Ll}++(?:[\x20-]\p{Lu}\p{Ll}++){1,3}+"
 MONTH = r"(?:Jan|Feb|Mar|Apr|May|Jun|Jul|Aug|Sep|Oct|Nov|Dec)[a-z]{0,6}"
-DATE = rf"(?<![0-9./-])(?:[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}|[0-9]{{1,2}}[./-][0-9]{{1,2}}[./-][0-9]{{4}}|[0-9]{{1,2}}\.? {MONTH},? [0-9]{{4}}|{MONTH} [0-9]{{1,2}},? [0-9]{{4}})(?![0-9])"
+DATE = rf"(?=[0-9A-Z])(?<![0-9./-])(?:[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}|[0-9]{{1,2}}[./-][0-9]{{1,2}}[./-][0-9]{{4}}|[0-9]{{1,2}}\.? {MONTH},? [0-9]{{4}}|{MONTH} [0-9]{{1,2}},? [0-9]{{4}})(?![0-9])"
 ACCOUNT = r"[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?"
-IDENTITY = rf"(?<![A-Za-z0-9.+-])(?:[0-9]{{3}}-[0-9]{{2}}-[0-9]{{4}}|{ACCOUNT}|[A-Z]{{1,2}}[0-9]{{6,9}}|[0-9]{{9}})(?![A-Za-z0-9-])"
+IDENTITY = rf"(?=[0-9A-Z])(?<![A-Za-z0-9.+-])(?:[0-9]{{3}}-[0-9]{{2}}-[0-9]{{4}}|{ACCOUNT}|[A-Z]{{1,2}}[0-9]{{6,9}}|[0-9]{{9}})(?![A-Za-z0-9-])"
 
 #: Well-known beginnings of access keys.
 KEY_BEGINNINGS = ["-----BEGIN", "AKIA", "AIza", "ASIA", "eyJ", "gho_", "ghp_", "github_pat_", "glpat-", "hf_", "sk-", "sk_live_", "xoxb-", "xoxp-"]
@@ -68,9 +69,12 @@ def _with(value: Column, use: Callable[[Column], Column]) -> Column:
 
 def _spans(text: Column, pattern: str, only_if: Column) -> Column:
     """(start, end, text, before) of each match, in characters; ``before`` ends where it begins."""
-    text = F.when(only_if, text).otherwise("")
-    between = F.split(text, pattern, -1)
-    pieces = F.zip_with(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), between, lambda m, g: F.struct(m.alias("m"), g.alias("g")))
+
+    def matches(read: Column) -> Column:
+        found = F.regexp_extract_all(read, F.lit(pattern), F.lit(0))
+        pieces = F.zip_with(found, F.split(read, pattern, -1), lambda m, g: F.struct(m.alias("m"), g.alias("g")))
+        return F.filter(pieces, lambda p: p["m"].isNotNull())
+
     none = F.expr("cast(array() as array<struct<start:int,end:int,text:string,before:string>>)")
 
     def add(done: Column, piece: Column) -> Column:
@@ -94,8 +98,7 @@ def _spans(text: Column, pattern: str, only_if: Column) -> Column:
 
         return F.flatten(F.zip_with(groups, F.slice(first, 1, F.size(groups)), shift))
 
-    matched = F.filter(pieces, lambda p: p["m"].isNotNull())
-    return _with(_with(matched, grouped), moved)
+    return _with(_with(_with(F.when(only_if, text).otherwise(""), matches), grouped), moved)
 
 
 def _is_ip(text: Column) -> Column:
@@ -194,7 +197,7 @@ def _candidates(text: Column, kind: str) -> Column:
         votes, shape = judge(s["text"], s["before"])
         return F.struct(s["start"].alias("start"), s["end"].alias("end"), F.array(*votes).alias("votes"), F.array(*[x.cast("int") for x in shape]).alias("shape"))
 
-    return F.transform(_spans(text, pattern, F.lit(True) if kind == "name" else text.rlike("[0-9]|-----BEGIN")), judged)
+    return F.transform(_spans(text, pattern, text.rlike(TWO_CAPITALS if kind == "name" else "[0-9]|-----BEGIN")), judged)
 
 
 @dataclass
