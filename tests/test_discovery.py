@@ -202,6 +202,28 @@ def test_differing_rows_of_distant_copies(spark):
     assert same.count() == 0 and report.count() == 1
 
 
+def test_distant_copies_are_compared_where_they_are(spark, capsys):
+    """Equal rows are neither shuffled nor sorted, and cells are added up once per core."""
+    source = spark.range(4000).selectExpr("id % 1500 AS a", "if(id % 2 = 0, 'x', NULL) AS b").repartition(40)
+    target = source.where("a <> 7").union(spark.createDataFrame([(8, "x")] * 3 + [(-1, None)], "a long, b string"))
+    setting = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, -1)
+    try:
+        found, _ = distant.differing_rows(source, target)
+        found.explain()
+        rows = {tuple(r) for r in found.collect()}
+    finally:
+        spark.conf.set(setting, before)
+    assert rows == {(7, None, 3, 0), (8, "x", 3, 6), (-1, None, 0, 1)}
+    plan = capsys.readouterr().out
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+    many = spark.range(0, 1000, 1, 200).withColumnRenamed("id", "number")
+    few = distant.summarise(many, 0, None)
+    few.explain()
+    assert f"Coalesce {spark.sparkContext.defaultParallelism}" in capsys.readouterr().out
+
+
 def test_linked_records_are_found(spark):
     """People under changed keys; names and faults are made up."""
     rng = random.Random(8)
