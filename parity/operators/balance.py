@@ -39,12 +39,16 @@ def control_totals(source: DataFrame, target: DataFrame, levels: list[str], amou
     return totals.select("level", *levels, "source_rows", "target_rows", f"source_{amount}", f"target_{amount}", matched.alias("matched"))
 
 
-def row_balance(source: DataFrame, target: DataFrame) -> DataFrame:
+def row_balance(source: DataFrame, target: DataFrame, gather: list[str] | None = None) -> DataFrame:
     """Each distinct row with how often either side has it (source_count, target_count).
 
     Columns pair by name. Grouping takes NULL as equal to NULL, NaN to NaN and 0.0 to -0.0;
-    repeats are combined before the shuffle.
+    repeats are combined before the shuffle. Where rows hardly repeat, that only fills memory
+    and then disks: name in ``gather`` columns with many values, none of them frequent, and
+    rows are shuffled by these as they are read and combined afterwards.
     """
     both = source.withColumn("_s", F.lit(1)).unionByName(target.withColumn("_s", F.lit(0)))
+    if gather:
+        both = both.repartition(*[col(c) for c in gather])
     counts = [F.sum("_s").alias("source_count"), F.sum(1 - F.col("_s")).alias("target_count")]
     return both.groupBy(*[col(c) for c in source.columns]).agg(*counts)

@@ -283,16 +283,19 @@ def totals_check(
     return CheckResult(case_name, "totals", passed, seconds, totals, {"control_totals": ctx.evidence_path("control_totals")})
 
 
-def row_check(spark: SparkSession, source: DataFrame, target: DataFrame, case_name: str = "row_check", ctx=None, history: bool = True) -> CheckResult:
+def row_check(
+    spark: SparkSession, source: DataFrame, target: DataFrame, case_name: str = "row_check", ctx=None, history: bool = True, gather: list[str] | None = None
+) -> CheckResult:
     """Whole rows with their repeats, without any key; unmatched rows are evidence.
 
     A row found m times on one side and n times on the other matches min(m, n) times.
+    ``gather`` is that of :func:`parity.operators.balance.row_balance`.
     """
     ctx = _ctx(spark, ctx)
     t0 = time.monotonic()
     seen, s, t = Observation(), F.col("source_count"), F.col("target_count")
     counts = [F.sum(c) for c in (s, t, F.least(s, t))]
-    rows = balance.row_balance(source, target).observe(seen, *[c.alias(n) for c, n in zip(counts, ("source_rows", "target_rows", "rows_matched"), strict=True)])
+    rows = balance.row_balance(source, target, gather).observe(seen, *[c.alias(n) for c, n in zip(counts, ("source_rows", "target_rows", "rows_matched"), strict=True)])
     write_evidence(rows.where(s != t), ctx, "unmatched_rows", case_name)
     n = {k: v or 0 for k, v in seen.get.items()}
     only = n["source_rows"] - n["rows_matched"], n["target_rows"] - n["rows_matched"]

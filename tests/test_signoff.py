@@ -60,6 +60,8 @@ def test_whole_rows_match_as_often_as_both_sides_have_them(spark):
     row = jobs.row_check(spark, source, target).result.first()
     assert tuple(row) == (4, 4, 3, 1, 1, False)
     assert tuple(jobs.row_check(spark, source.limit(0), target.limit(0)).result.first()) == (0, 0, 0, 0, 0, True)
+    for gather in (["a"], ["b"], ["a", "b"]):
+        assert tuple(jobs.row_check(spark, source, target, gather=gather).result.first()) == (4, 4, 3, 1, 1, False)
 
 
 def test_proposed_rules_pass_on_their_table(spark):
